@@ -58,3 +58,34 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for ``job``, used where a rerun must find earlier output."""
     return f"{work_dir(spark)}/{job}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run Python on executors (decoders, chunk packing, model
+    calls) call this first.  The package is zipped once per application and
+    handed to ``addPyFile``, which distributes it with the job; where the
+    package is installed on the workers already, this is harmless.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    path = os.path.join(tempfile.mkdtemp(prefix="sheetwise-pyfiles-"), "sheetwise.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _shipped.add(sc.applicationId)
