@@ -117,11 +117,17 @@ def review_answers(spark: SparkSession, base: str) -> DataFrame:
     return qa.review(answers)
 
 
-def answer_questions_routed(spark: SparkSession, base: str) -> DataFrame:
-    """Route each question; gather SQL results or retrieved passages; attach the recorded answer."""
-    q = _questions(spark, base).select("question_id", "question", "embedding",
-                                       route("question").alias("route"))
-    sql_side = qa.final_attempts(_attempts_for(spark, base, q.where(F.col("route") == "sql")))
+def answer_routed(spark: SparkSession, base: str, questions: DataFrame, attempts_dir: str) -> DataFrame:
+    """Routed answers for the given questions (``question_id, question, embedding``).
+
+    SQL-routed questions get up to three stored attempts; vector-routed ones
+    get the seven nearest passages as context; the recorded answer is attached
+    to vector rows and to successful SQL rows.
+    """
+    register_tables(spark, base)
+    q = questions.select("question_id", "question", "embedding", route("question").alias("route"))
+    sql_side = qa.final_attempts(qa.sql_attempts(spark, q.where(F.col("route") == "sql"),
+                                                 _replies(spark, base, "sql"), attempts_dir))
     vector_q = q.where((F.col("route") == "vector") & has_width("embedding")).select(
         F.col("question_id").alias("query_id"), F.col("embedding").alias("vector"))
     passages = read_table(spark, base, "passages")
@@ -139,6 +145,12 @@ def answer_questions_routed(spark: SparkSession, base: str) -> DataFrame:
                       F.when(answered, F.col("recorded_answer")).alias("answer"))
 
 
+def answer_questions_routed(spark: SparkSession, base: str) -> DataFrame:
+    """Route each question; gather SQL results or retrieved passages; attach the recorded answer."""
+    attempts_dir = new_run_dir(spark, "answer_questions_routed") + "/attempts"
+    return answer_routed(spark, base, _questions(spark, base), attempts_dir)
+
+
 def run_sql(spark: SparkSession, base: str) -> DataFrame:
     """Free SQL written by a person over the loaded tables, run through the query guard."""
     register_tables(spark, base, QUERY_TABLES + ["products"])

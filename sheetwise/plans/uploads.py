@@ -18,8 +18,9 @@ from sheetwise.operators import documents as docs
 from sheetwise.session import new_run_dir
 from sheetwise.sources import csv_files
 from sheetwise.sources.tables import read_table
+from sheetwise.operators.ingest import resolve_status, upload_facts
 from sheetwise.sources.uploads import (
-    SPREADSHEET_TYPES, current_of_type, current_uploads, discover_files as list_files, with_file_facts,
+    current_ids, current_of_type, discover_files as list_files, with_file_facts,
 )
 from sheetwise.sources.workbooks import workbook_rows
 
@@ -88,43 +89,17 @@ def read_workbook_sheets(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def _load_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Per current spreadsheet upload: whether it loads, its data rows and header width."""
-    uploads = _uploads(spark, base)
-    csv_all = current_of_type(uploads, "csv")
-    csv_facts = csv_files.csv_file_facts(csv_all, csv_files.LOSSY).select(
-        "upload_id", (F.col("status") == "ok").alias("readable"), F.col("rows").cast("long").alias("rows"),
-        F.size("header").cast("int").alias("columns"), F.col("header"))
-    sheets = workbook_rows(current_of_type(uploads, "xlsx"), first_only=True).where(F.col("row_index") == -1)
-    xlsx_facts = sheets.select("upload_id", F.lit(True).alias("readable"), F.col("sheet_rows").alias("rows"),
-                               F.size("header").cast("int").alias("columns"), F.col("header"))
-    return csv_facts.unionByName(xlsx_facts)
-
-
 def ingest_status(spark: SparkSession, base: str) -> DataFrame:
     """Per upload: ``upload_id, path, table_name, status, row_count, column_count, header``."""
-    manifest = with_file_facts(_uploads(spark, base).select("upload_id", "path", "modified_at", "size_bytes"))
-    current = current_uploads(manifest).select("upload_id", F.lit(True).alias("is_current"))
-    facts = _load_facts(spark, base)
-    rows = (manifest.join(current, "upload_id", "left").join(facts, "upload_id", "left")
-            .withColumn("is_current", F.coalesce("is_current", F.lit(False))))
-    base_status = (F.when(~F.col("is_current"), "superseded")
-                   .when(~F.col("file_type").isin(SPREADSHEET_TYPES), "ignored")
-                   .when((F.col("size_bytes") == 0) | (F.col("file_type") == "xls")
-                         | ~F.coalesce(F.col("readable"), F.lit(False)), "skipped")
-                   .otherwise("loaded"))
-    rows = rows.withColumn("status", base_status)
-    winners = (rows.where(F.col("status") == "loaded").groupBy("table_name")
-               .agg(F.max(F.struct("path", "upload_id")).alias("w"))
-               .select(F.col("w.upload_id").alias("upload_id"), F.lit(True).alias("winner")))
-    rows = rows.join(winners, "upload_id", "left").withColumn(
-        "status", F.when((F.col("status") == "loaded") & F.col("winner").isNull(), "replaced")
-        .otherwise(F.col("status")))
-    loaded = F.col("status").isin("loaded", "replaced")
-    return rows.select("upload_id", "path", "table_name", "status",
-                       F.when(loaded, F.col("rows")).alias("row_count"),
-                       F.when(loaded, F.col("columns")).alias("column_count"),
-                       F.when(loaded, F.col("header")).alias("header"))
+    uploads = _uploads(spark, base)
+    current = current_ids(uploads.select("path", "modified_at", "upload_id"))
+    candidates = uploads.join(current, "upload_id", "left_semi")
+    facts = upload_facts(candidates)
+    others = with_file_facts(uploads.drop("content").join(current, "upload_id", "left_anti")).select(
+        "upload_id", "path", "modified_at", "table_name", "file_type", F.lit("superseded").alias("base_status"),
+        F.lit(None).cast("long").alias("rows"), F.lit(None).cast("int").alias("columns"),
+        F.lit(None).cast("array<string>").alias("header"))
+    return resolve_status(facts.unionByName(others), current)
 
 
 def ingest_upload_folder(spark: SparkSession, base: str) -> DataFrame:
