@@ -56,7 +56,7 @@ KEYWORD_SEARCH_SQL = """
 SELECT movie_id, title,
        list_filter([CASE WHEN contains(title, 'lighthouse') THEN 'title' END,
                     CASE WHEN contains(description, 'lighthouse') THEN 'description' END,
-                    CASE WHEN contains(genre, 'lighthouse') THEN 'genre' END], x -> x IS NOT NULL) AS matched_in
+                    CASE WHEN contains(genre, 'lighthouse') THEN 'genre' END], lambda x: x IS NOT NULL) AS matched_in
 FROM movies
 WHERE contains(title, 'lighthouse') OR contains(description, 'lighthouse') OR contains(genre, 'lighthouse')
 """
@@ -69,7 +69,7 @@ def tag_filter(spark: SparkSession, base: str) -> DataFrame:
 
 TAG_FILTER_SQL = """
 SELECT count(*) FILTER (WHERE contains(genre, 'Sci-Fi')) AS substring_count,
-       count(*) FILTER (WHERE list_contains(list_transform(string_split(genre, ','), x -> lower(trim(x))), 'sci-fi')) AS tag_count
+       count(*) FILTER (WHERE list_contains(list_transform(string_split(genre, ','), lambda x: lower(trim(x))), 'sci-fi')) AS tag_count
 FROM movies
 """
 
@@ -454,3 +454,103 @@ def missing_values(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the sales table that repeat an earlier row in every column."""
     return profile.duplicate_rows(read_table(spark, base, "order_lines"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+def _money_sql(col: str) -> str:
+    """DuckDB text of ``parse_money`` for one column."""
+    s = f"regexp_replace({col}, '[$₹€£¥%,\\s]', '', 'g')"
+    body = f"(CASE WHEN {s} LIKE '(%)' THEN '-' || substr({s}, 2, length({s}) - 2) ELSE {s} END)"
+    return (f"(CASE WHEN regexp_full_match({body}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?') "
+            f"THEN TRY_CAST({body} AS DOUBLE) END)")
+
+
+LINES_ONCE_SQL = "(SELECT DISTINCT * FROM order_lines)"
+
+CONVERT_FLOAT_SQL = f"""
+SELECT line_id, {_money_sql('unit_price')} AS unit_price_value, {_money_sql('revenue')} AS revenue_value,
+       {_money_sql('cost')} AS cost_value
+FROM {LINES_ONCE_SQL}
+"""
+
+TOTAL_REVENUE_SQL = f"""
+SELECT sum(v) AS total_revenue, count(v) AS lines_counted, count(*) - count(v) AS lines_skipped
+FROM (SELECT {_money_sql('revenue')} AS v FROM {LINES_ONCE_SQL})
+"""
+
+AVERAGE_UNIT_PRICE_SQL = f"""
+SELECT avg(v) AS avg_unit_price, count(v) AS priced_lines
+FROM (SELECT {_money_sql('unit_price')} AS v FROM {LINES_ONCE_SQL})
+"""
+
+REVENUE_BY_CATEGORY_SQL = f"""
+SELECT category, revenue, lines,
+       CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, category) AS INTEGER) AS rank
+FROM (SELECT lower(trim(category, ' ' || chr(9) || chr(10) || chr(13))) AS category,
+             sum({_money_sql('revenue')}) AS revenue, count({_money_sql('revenue')}) AS lines
+      FROM {LINES_ONCE_SQL} WHERE category IS NOT NULL GROUP BY 1)
+"""
+
+REVENUE_BY_PRODUCT_SQL = f"""
+SELECT l.product_id, p.product, l.lines, l.units, l.revenue
+FROM (SELECT product_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+             sum({_money_sql('revenue')}) AS revenue
+      FROM {LINES_ONCE_SQL} WHERE product_id IS NOT NULL GROUP BY product_id) l
+LEFT JOIN products p USING (product_id)
+"""
+
+_MARGINS_SQL = f"""
+(SELECT product_id, revenue, cost, CASE WHEN revenue <> 0 THEN (revenue - cost) / revenue END AS margin
+ FROM (SELECT product_id, sum(r) AS revenue, sum(c) AS cost
+       FROM (SELECT product_id, {_money_sql('revenue')} AS r, {_money_sql('cost')} AS c
+             FROM {LINES_ONCE_SQL} WHERE product_id IS NOT NULL)
+       WHERE r IS NOT NULL AND c IS NOT NULL GROUP BY product_id))
+"""
+
+DERIVED_RATIO_SQL = f"""
+SELECT product_id, revenue, cost, margin,
+       CAST(row_number() OVER (ORDER BY margin DESC NULLS LAST, product_id) AS INTEGER) AS rank
+FROM {_MARGINS_SQL}
+"""
+
+TOP_PRODUCTS_BY_MARGIN_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, m.product_id, p.product, m.margin
+FROM (SELECT product_id, margin, row_number() OVER (ORDER BY margin DESC, product_id) AS rank
+      FROM {_MARGINS_SQL} WHERE margin IS NOT NULL) m
+LEFT JOIN products p USING (product_id)
+WHERE rank <= 10
+"""
+
+EQUI_JOIN_SQL = f"""
+SELECT l.line_id, l.product_id, p.product AS catalog_product, p.category AS catalog_category,
+       p.price AS list_price, {_money_sql('l.unit_price')} AS unit_price_value
+FROM {LINES_ONCE_SQL} l JOIN products p ON l.product_id = p.product_id
+"""
+
+FILL_NUMERIC_NULLS_SQL = f"""
+SELECT line_id, coalesce(quantity, 0) AS quantity, coalesce(u, 0.0) AS unit_price, coalesce(r, 0.0) AS revenue,
+       coalesce(c, 0.0) AS cost,
+       CAST((quantity IS NULL)::INT + (u IS NULL)::INT + (r IS NULL)::INT + (c IS NULL)::INT AS INTEGER) AS filled
+FROM (SELECT line_id, quantity, {_money_sql('unit_price')} AS u, {_money_sql('revenue')} AS r,
+             {_money_sql('cost')} AS c FROM {LINES_ONCE_SQL})
+"""
+
+COUNT_DISTINCT_SQL = """
+SELECT count(DISTINCT product_id) AS by_id,
+       count(DISTINCT lower(trim(product, ' ' || chr(9) || chr(10) || chr(13)))) AS by_name
+FROM order_lines
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT count(*) AS rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)) AS duplicate_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)) AS distinct_rows
+FROM order_lines
+"""
+
+RESULT_PREVIEW_SQL = """
+SELECT line_id, product, revenue, (SELECT count(*) FROM order_lines WHERE region = 'North') AS total,
+       greatest((SELECT count(*) FROM order_lines WHERE region = 'North') - 20, 0) AS omitted
+FROM order_lines WHERE region = 'North' ORDER BY line_id LIMIT 20
+"""

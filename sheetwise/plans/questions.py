@@ -227,3 +227,33 @@ def generate_answers(spark: SparkSession, base: str, model_factory=ContextEchoMo
                                 F.lit("\n\nContext:\n"), F.coalesce("context", F.lit("")),
                                 F.lit("\n\nQuestion: "), strip_ws("question")).alias("prompt"))
     return qa.call_model(prompts, "prompt", model_factory).select("question_id", F.col("reply").alias("answer"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_BLANK_SQL = "(question IS NULL OR trim(question, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '')"
+_KEYWORDS_SQL = ["count", "total", "sum", "average", "avg", "max", "min", "top", "highest", "lowest",
+                 "how many", "all", "most", "least"]
+
+ROUTE_QUESTIONS_SQL = f"""
+SELECT question_id,
+       CASE WHEN {_BLANK_SQL} THEN 'invalid'
+            WHEN {' OR '.join(f"contains(lower(question), '{k}')" for k in _KEYWORDS_SQL)} THEN 'sql'
+            ELSE 'vector' END AS route,
+       CASE WHEN {_BLANK_SQL} THEN NULL
+            {' '.join(f"WHEN contains(lower(question), '{k}') THEN '{k}'" for k in _KEYWORDS_SQL)} END AS keyword
+FROM questions
+"""
+
+REVIEW_ANSWERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM model_replies),
+a1 AS (SELECT question_id, arg_min(reply, reply_id) AS answer1 FROM r WHERE kind = 'answer' AND attempt = 1 GROUP BY 1),
+v1 AS (SELECT question_id, arg_min(reply, reply_id) AS verdict1 FROM r WHERE kind = 'verdict' AND attempt = 1 GROUP BY 1),
+a2 AS (SELECT question_id, arg_min(reply, reply_id) AS answer2 FROM r WHERE kind = 'answer' AND attempt = 2 GROUP BY 1),
+j AS (SELECT a1.question_id, answer1, verdict1, answer2,
+             (verdict1 IS NULL OR contains(lower(verdict1), 'good')) AS acc
+      FROM a1 LEFT JOIN v1 USING (question_id) LEFT JOIN a2 USING (question_id))
+SELECT question_id, CAST(CASE WHEN acc THEN 1 ELSE 2 END AS INTEGER) AS rounds, acc AS accepted,
+       CASE WHEN acc THEN answer1 ELSE coalesce(answer2, answer1) END AS final_answer
+FROM j
+"""

@@ -323,3 +323,17 @@ def clean_uploads_on_load(spark: SparkSession, base: str) -> DataFrame:
      .write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/tables"))
     return spark.read.parquet(f"{out}/report").select(
         "upload_id", "seq", "column", "from_type", "to_type", "action")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+DISCOVER_FILES_SQL = """
+WITH cur AS (
+  SELECT upload_id, path, size_bytes, lower(regexp_extract(path, '\\.([^./]*)$', 1)) AS file_type
+  FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, upload_id DESC) AS rn
+        FROM uploads) WHERE rn = 1)
+SELECT upload_id, path, file_type, size_bytes,
+       CAST(row_number() OVER (ORDER BY CASE file_type WHEN 'csv' THEN 1 WHEN 'xlsx' THEN 2 ELSE 3 END,
+                                        path, upload_id) AS INTEGER) AS position
+FROM cur WHERE file_type IN ('csv', 'xlsx', 'xls')
+"""

@@ -220,3 +220,44 @@ def embed_text(spark: SparkSession, base: str) -> DataFrame:
     questions = vec.embed(read_table(spark, base, "questions").select(
         F.lit("question").alias("kind"), F.col("question_id").alias("id"), F.col("question").alias("text")), "text")
     return passages.unionByName(questions).select("kind", "id", "embedding")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_NON_FINITE_SQL = "list_bool_or(list_transform(embedding, lambda x: isnan(x) OR isinf(x)))"
+
+VALIDATE_COLLECTION_VECTORS_SQL = f"""
+SELECT passage_id, collection, reason IS NULL AS valid, reason
+FROM (SELECT passage_id, collection,
+             CASE WHEN embedding IS NULL THEN 'missing'
+                  WHEN len(embedding) <> {DIM} THEN 'width ' || CAST(len(embedding) AS VARCHAR)
+                  WHEN {_NON_FINITE_SQL} THEN 'non-finite' END AS reason
+      FROM passages)
+"""
+
+COLLECTION_STATS_SQL = f"""
+SELECT collection, count(*) AS rows,
+       count(*) FILTER (WHERE embedding IS NOT NULL AND len(embedding) = {DIM} AND NOT {_NON_FINITE_SQL}) AS valid,
+       CAST(max(len(embedding)) AS INTEGER) AS dim, count(DISTINCT text) AS distinct_texts,
+       count(extra_json) AS with_extra
+FROM passages GROUP BY collection
+"""
+
+# Brute force over every (question, passage) pair: a test oracle for the exact search.
+KNN_L2_SQL = f"""
+WITH q AS (SELECT question_id, embedding::DOUBLE[] AS v FROM questions WHERE len(embedding) = {DIM}),
+     p AS (SELECT passage_id, embedding::DOUBLE[] AS v FROM passages WHERE len(embedding) = {DIM}),
+     d AS (SELECT question_id, passage_id, pow(list_distance(q.v, p.v), 2) AS distance FROM q, p)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, passage_id, distance
+FROM (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY distance, passage_id) AS rank FROM d)
+WHERE rank <= {RETRIEVAL_K}
+"""
+
+KNN_COSINE_SQL = f"""
+WITH q AS (SELECT question_id, embedding::DOUBLE[] AS v FROM questions WHERE len(embedding) = {DIM}),
+     p AS (SELECT passage_id, embedding::DOUBLE[] AS v FROM passages WHERE len(embedding) = {DIM}),
+     d AS (SELECT question_id, passage_id, list_cosine_similarity(q.v, p.v) AS score FROM q, p)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, passage_id, score
+FROM (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, passage_id) AS rank FROM d)
+WHERE rank <= 3
+"""
