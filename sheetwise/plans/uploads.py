@@ -271,19 +271,32 @@ def export_records_json(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def export_table_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Write the sales table as one CSV file with a header; return its lines read back."""
+CSV_OPTIONS = {"escape": '"', "quoteAll": "false", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""',
+               "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def export_table_csv(spark: SparkSession, base: str, single_file: bool = True) -> DataFrame:
+    """Write the sales table as CSV with a header and no index; return its records read back.
+
+    With ``single_file`` the table is written by one task into one file, as a
+    spreadsheet user expects; for very large tables pass ``False`` to write
+    one part per task.  The read-back is CSV-aware, so a quoted field holding
+    a newline stays inside its record; each record is re-rendered with the
+    writer's options and compared with the header.
+    """
     lines = read_table(spark, base, "order_lines")
     path = new_run_dir(spark, "export_table_csv")
-    (lines.coalesce(1).write.mode("overwrite")
-     .option("header", True).option("escape", '"').option("quoteAll", False)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", "").option("emptyValue", '""')
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-     .csv(path))
+    out = lines.coalesce(1) if single_file else lines
+    out.write.mode("overwrite").options(header="true", **CSV_OPTIONS).csv(path)
+    names = [f"c{i}" for i in range(len(lines.columns))]
+    back = (spark.read.options(header="false", multiLine="true", escape='"', inferSchema="false",
+                               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+            .schema(", ".join(f"{n} string" for n in names)).csv(path))
     header = ",".join(lines.columns)
-    text = spark.read.option("lineSep", "\n").text(path)
-    return text.select((F.col("value") == header).alias("is_header"), F.col("value").alias("line"))
+    rendered = F.to_csv(F.struct(*names), {k: v for k, v in CSV_OPTIONS.items() if "Format" not in k})
+    return back.select((rendered == header).alias("is_header"), rendered.alias("line"))
 
 
 # ---------------------------------------------------------------- cleaning on load
