@@ -11,8 +11,9 @@ large query tables use the cell index (``assign_cells`` and ``probe``).
 The cell index clusters candidates with MLlib k-means, polishes the cells
 until each centroid is the mean of its members and every member's nearest
 centroid, and stores vectors partitioned by cell.  A search probes the
-``nprobe`` nearest cells: (query, cell) pairs equi-join the stored vectors on
-``cell``, exact distances are computed there, and the top-k is taken.
+``nprobe`` nearest cells: queries and vectors meet in a cogroup keyed by
+(cell, sub-block), exact distances are computed there with NumPy, and the
+top-k is taken.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetwise.functions.vectors import DIM, HashingEmbedder, squared_l2
+from sheetwise.functions.vectors import DIM, HashingEmbedder
 from sheetwise.session import ship_package
 
 L2, COSINE = "l2", "cosine"
@@ -170,13 +172,13 @@ def assign_cells(vectors: DataFrame, cells: int = 64, seed: int = 7, polish_roun
     for _ in range(polish_rounds):
         nearest = F.pandas_udf(_nearest_cells(centers, 1), "array<int>")
         current = data.withColumn("cell", nearest(F.col("vector"))[0]).persist()
-        means = current.groupBy("cell").agg(
-            F.array(*[F.avg(F.col("vector")[i].cast("double")) for i in range(centers.shape[1])]).alias("m"))
+        means = current.withColumn("features", array_to_vector("vector")).groupBy("cell").agg(
+            Summarizer.mean(F.col("features")).alias("m"))
         rows = means.collect()
         new_centers = np.zeros_like(centers)
         kept = np.zeros(len(centers), dtype=bool)
         for r in rows:
-            new_centers[r["cell"]] = np.array(r["m"], dtype=np.float64)
+            new_centers[r["cell"]] = r["m"].toArray()
             kept[r["cell"]] = True
         moved = not np.allclose(new_centers[kept], centers[kept], rtol=0, atol=1e-9) or not kept.all()
         if assigned is not None:
@@ -193,20 +195,60 @@ def assign_cells(vectors: DataFrame, cells: int = 64, seed: int = 7, polish_roun
     return assigned.select("id", "vector", "cell"), centers
 
 
-def probe(queries: DataFrame, cell_vectors: DataFrame, centers: np.ndarray, k: int, nprobe: int) -> DataFrame:
+MAX_BLOCK_VECTORS = 20_000
+
+
+def _block_top(k: int):
+    """Cogroup body: exact squared L2 of one block's queries against one block's vectors, local top-k."""
+    def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or vectors.empty:
+            return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
+                {"query_id": "int64", "id": "int64", "score": "float64"})
+        qid = queries["query_id"].to_numpy(dtype=np.int64)
+        qm = _stack(queries["qv"])
+        vid = vectors["id"].to_numpy(dtype=np.int64)
+        vm = _stack(vectors["vector"])
+        approx = (np.einsum("ij,ij->i", qm, qm)[:, None] + np.einsum("ij,ij->i", vm, vm)[None, :]
+                  - 2.0 * qm @ vm.T)
+        take = min(k + CANDIDATE_MARGIN, len(vid))
+        part = (np.argpartition(approx, take - 1, axis=1)[:, :take] if take < len(vid)
+                else np.tile(np.arange(len(vid)), (len(qid), 1)))
+        rows = np.repeat(np.arange(len(qid)), part.shape[1])
+        cols = part.reshape(-1)
+        diff = qm[rows] - vm[cols]
+        score = np.einsum("ij,ij->i", diff, diff)
+        frame = pd.DataFrame({"query_id": qid[rows], "id": vid[cols], "score": score})
+        return frame.sort_values(["query_id", "score", "id"]).groupby("query_id", sort=False).head(k)
+    return run
+
+
+def probe(queries: DataFrame, cell_vectors: DataFrame, centers: np.ndarray, k: int, nprobe: int,
+          max_block: int = MAX_BLOCK_VECTORS) -> DataFrame:
     """Approximate top ``k`` by squared L2, probing the ``nprobe`` nearest cells.
 
     ``queries``: ``query_id, vector``; ``cell_vectors``: ``id, vector, cell``.
-    The centroid matrix is broadcast inside the UDF closure (bounded by the
-    number of cells).  Returns ``query_id, rank, id, score``.
+    Each cell is split into sub-blocks of at most ``max_block`` vectors (a
+    hot cell becomes many tasks, never one); every query is sent to each
+    sub-block of the cells it probes, and a cogroup scores a block's queries
+    against its vectors with one matrix product.  The centroid matrix travels
+    in the UDF closure (bounded by the number of cells).  Returns
+    ``query_id, rank, id, score``.
     """
-    ship_package(queries.sparkSession)
+    spark = queries.sparkSession
+    ship_package(spark)
     n = min(nprobe, len(centers))
+    sizes = {r["cell"]: r["count"] for r in cell_vectors.groupBy("cell").count().collect()}
+    subs = {int(c): max(1, -(-int(m) // max_block)) for c, m in sizes.items()}
+    sub_map = F.create_map(*[x for c, m in subs.items() for x in (F.lit(c), F.lit(m))])
     nearest = F.pandas_udf(_nearest_cells(centers, n), "array<int>")
-    pairs = queries.select("query_id", F.col("vector").alias("qv"),
-                           F.explode(nearest(F.col("vector"))).alias("cell"))
-    scored = pairs.join(cell_vectors.select("id", F.col("vector").alias("cv"), "cell"), "cell").select(
-        "query_id", "id", squared_l2("qv", "cv").alias("score"))
+    pairs = (queries.select("query_id", F.col("vector").alias("qv"),
+                            F.explode(nearest(F.col("vector"))).alias("cell"))
+             .withColumn("sub", F.explode(F.sequence(F.lit(0), F.coalesce(F.element_at(sub_map, F.col("cell")),
+                                                                          F.lit(1)) - 1))))
+    blocks = cell_vectors.select("id", "vector", "cell").withColumn(
+        "sub", F.pmod(F.xxhash64("id"), F.coalesce(F.element_at(sub_map, F.col("cell")), F.lit(1))).cast("int"))
+    local = (pairs.groupBy("cell", "sub").cogroup(blocks.groupBy("cell", "sub"))
+             .applyInPandas(_block_top(k), "query_id long, id long, score double"))
     w = Window.partitionBy("query_id").orderBy(F.col("score").asc(), F.col("id").asc())
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int"), "id", "score"))
