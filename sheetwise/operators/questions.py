@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from sheetwise.session import ship_package
 
 MAX_ATTEMPTS = 3
 PREVIEW_ROWS = 20
+CONCURRENT_STATEMENTS = 8
 _FORBIDDEN = re.compile(r"\b(reflect|try_reflect|java_method|transform\s*\()", re.IGNORECASE)
 _SETTINGS = {"spark.sql.ansi.doubleQuotedIdentifiers": "true", "spark.sql.runSQLOnFiles": "false"}
 
@@ -48,18 +50,18 @@ def _with_settings(spark: SparkSession, fn):
                 spark.conf.set(k, v)
 
 
-def check_query(spark: SparkSession, statement: str) -> DataFrame:
-    """The analysed DataFrame of a single read-only query, or ``RejectedStatement``."""
+def _parse(spark: SparkSession, statement: str) -> DataFrame:
     if statement is None or not statement.strip():
         raise RejectedStatement("empty statement")
     if _FORBIDDEN.search(statement):
         raise RejectedStatement("reflection and script transforms are not allowed")
+    spark.sql(f"WITH _checked AS (\n{statement}\n) SELECT * FROM _checked")
+    return spark.sql(statement)
 
-    def parse() -> DataFrame:
-        spark.sql(f"WITH _checked AS (\n{statement}\n) SELECT * FROM _checked")
-        return spark.sql(statement)
 
-    return _with_settings(spark, parse)
+def check_query(spark: SparkSession, statement: str) -> DataFrame:
+    """The analysed DataFrame of a single read-only query, or ``RejectedStatement``."""
+    return _with_settings(spark, lambda: _parse(spark, statement))
 
 
 def run_sql(spark: SparkSession, statement: str) -> DataFrame:
@@ -82,17 +84,31 @@ def evaluate_rows(df: DataFrame) -> int:
     return row["n"]
 
 
-def run_statements(spark: SparkSession, statements: list[str]) -> DataFrame:
-    """``sql, ok, error, result_rows, columns`` for each distinct statement, each run once."""
-    rows = []
-    for stmt in dict.fromkeys(s for s in statements if s is not None):
-        try:
-            df = check_query(spark, stmt)
-            n = _with_settings(spark, lambda: evaluate_rows(df))
-            rows.append((stmt, True, None, int(n), list(df.columns)))
-        except Exception as exc:  # every failure of untrusted SQL becomes an error value
-            message = f"{type(exc).__name__}: {str(exc).strip().splitlines()[0] if str(exc).strip() else ''}"
-            rows.append((stmt, False, message[:1000], None, None))
+def _run_one(spark: SparkSession, stmt: str) -> tuple:
+    try:
+        df = _parse(spark, stmt)
+        return stmt, True, None, int(evaluate_rows(df)), list(df.columns)
+    except Exception as exc:  # every failure of untrusted SQL becomes an error value
+        text = str(exc).strip()
+        message = f"{type(exc).__name__}: {text.splitlines()[0] if text else ''}"
+        return stmt, False, message[:1000], None, None
+
+
+def run_statements(spark: SparkSession, statements: list[str], parallel: int = CONCURRENT_STATEMENTS) -> DataFrame:
+    """``sql, ok, error, result_rows, columns`` for each distinct statement, each run once.
+
+    Statements run as concurrent Spark jobs from a few driver threads; the
+    parser settings are set once around the whole set.
+    """
+    distinct = list(dict.fromkeys(s for s in statements if s is not None))
+
+    def run_all() -> list[tuple]:
+        if len(distinct) <= 1 or parallel <= 1:
+            return [_run_one(spark, s) for s in distinct]
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            return list(pool.map(lambda s: _run_one(spark, s), distinct))
+
+    rows = _with_settings(spark, run_all)
     return spark.createDataFrame(rows, "sql string, ok boolean, error string, result_rows long, "
                                        "columns array<string>")
 
