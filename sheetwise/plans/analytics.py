@@ -202,10 +202,10 @@ def employees_by_industry(spark: SparkSession, base: str) -> DataFrame:
     """Average head count per industry after parsing the employee text."""
     orgs = keep_one_copy(read_table(spark, base, "organizations").select("org_key", "industry", "employees"),
                          "org_key")
-    value = parse_digits_integer("employees")
-    return orgs.groupBy("industry").agg(
-        F.count(F.lit(1)).alias("organizations"), F.count(value).alias("counted"),
-        F.avg(value).alias("avg_employees"))
+    parsed = orgs.select("industry", parse_digits_integer("employees").alias("v"))
+    return parsed.groupBy("industry").agg(
+        F.count(F.lit(1)).alias("organizations"), F.count("v").alias("counted"),
+        F.avg("v").alias("avg_employees"))
 
 
 EMPLOYEES_BY_INDUSTRY_SQL = """
@@ -332,25 +332,22 @@ def fill_numeric_nulls(spark: SparkSession, base: str) -> DataFrame:
 
 def total_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Total revenue over sales lines, re-sent lines counted once."""
-    revenue = parse_money("revenue")
-    return _lines(spark, base, "revenue").agg(
-        F.sum(revenue).alias("total_revenue"), F.count(revenue).alias("lines_counted"),
-        F.count_if(revenue.isNull()).alias("lines_skipped"))
+    parsed = _lines(spark, base, "revenue").select(parse_money("revenue").alias("v"))
+    return parsed.agg(F.sum("v").alias("total_revenue"), F.count("v").alias("lines_counted"),
+                      F.count_if(F.col("v").isNull()).alias("lines_skipped"))
 
 
 def average_unit_price(spark: SparkSession, base: str) -> DataFrame:
     """Mean of the parsed unit prices; unparsed prices are left out, not zeroed."""
-    price = parse_money("unit_price")
-    return _lines(spark, base, "unit_price").agg(F.avg(price).alias("avg_unit_price"),
-                                                  F.count(price).alias("priced_lines"))
+    parsed = _lines(spark, base, "unit_price").select(parse_money("unit_price").alias("v"))
+    return parsed.agg(F.avg("v").alias("avg_unit_price"), F.count("v").alias("priced_lines"))
 
 
 def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per normalised category, ranked: which category sells the most."""
     lines = _lines(spark, base, "category", "revenue").where(F.col("category").isNotNull())
-    revenue = parse_money("revenue")
-    per = lines.groupBy(F.lower(strip_ws("category")).alias("category")).agg(
-        F.sum(revenue).alias("revenue"), F.count(revenue).alias("lines"))
+    parsed = lines.select(F.lower(strip_ws("category")).alias("category"), parse_money("revenue").alias("v"))
+    per = parsed.groupBy("category").agg(F.sum("v").alias("revenue"), F.count("v").alias("lines"))
     # One row per category: the ranking window runs over a result bounded by the category list.
     w = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc())
     return per.withColumn("rank", F.row_number().over(w))
@@ -364,9 +361,9 @@ def revenue_by_product(spark: SparkSession, base: str) -> DataFrame:
     when its measured size is under the broadcast threshold.
     """
     lines = _lines(spark, base, "product_id", "quantity", "revenue").where(F.col("product_id").isNotNull())
-    per = lines.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
-        F.sum(parse_money("revenue")).alias("revenue"))
+    parsed = lines.select("product_id", "quantity", parse_money("revenue").alias("v"))
+    per = parsed.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("v").alias("revenue"))
     catalog = read_table(spark, base, "products").select("product_id", "product")
     return per.join(catalog, "product_id", "left").select("product_id", "product", "lines", "units", "revenue")
 

@@ -43,8 +43,12 @@ def data_columns(df: DataFrame) -> list[str]:
 def keep_one_copy(df: DataFrame, key: str) -> DataFrame:
     """Rows repeated under one key are identical copies: keep one per key.
 
-    Project the columns a job needs before calling this; the shuffle then
-    carries only those columns, and map-side aggregation merges copies that
-    share a partition before anything moves.
+    Because copies are identical, a ``distinct`` over the projected columns
+    keeps exactly one row per key and plans as a hash aggregate that merges
+    copies map-side.  Project the columns a job needs before calling this, so
+    the shuffle carries only those columns.  ``key`` names the copy key the
+    table promises; it must be among the columns.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} must be kept to de-duplicate on it")
+    return df.distinct()
