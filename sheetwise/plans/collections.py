@@ -64,9 +64,14 @@ def build_document_collection(spark: SparkSession, base: str, model_factory=None
     return _publish(spark, home, _documents(spark, base, model_factory), base).select(*DOCUMENT_COLUMNS)
 
 
-def reuse_or_build_collection(spark: SparkSession, base: str, model_factory=None) -> DataFrame:
-    """Return the stored document collection when one exists; build and store it only when missing."""
-    home = job_dir(spark, "document_collection_" + hashlib.md5(base.encode()).hexdigest()[:8])
+def reuse_or_build_collection(spark: SparkSession, base: str, model_factory=None,
+                              home: str | None = None) -> DataFrame:
+    """Return the stored document collection when one exists; build and store it only when missing.
+
+    ``home`` is where the collection lives; by default a stable folder per
+    data folder below the session's work folder, so restarts find it.
+    """
+    home = home or job_dir(spark, "document_collection_" + hashlib.md5(base.encode()).hexdigest()[:8])
     stored = published(spark, home)
     if stored is None:
         stored = _publish(spark, home, _documents(spark, base, model_factory), base)

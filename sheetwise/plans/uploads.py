@@ -9,7 +9,7 @@ arrays keep the header's width; everything after that is built-in Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.functions.parsing import NA_TOKENS, strip_ws, to_boolean
@@ -19,6 +19,7 @@ from sheetwise.session import new_run_dir
 from sheetwise.sources import csv_files
 from sheetwise.sources.tables import read_table
 from sheetwise.operators.ingest import resolve_status, upload_facts
+from sheetwise.operators.ordering import running_offsets
 from sheetwise.sources.uploads import (
     current_ids, current_of_type, discover_files as list_files, with_file_facts,
 )
@@ -225,11 +226,20 @@ def union_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _numbered_records(spark: SparkSession, base: str) -> DataFrame:
-    """CSV records with 1-based row numbers and a dense position over all files in path order."""
-    recs = _csv_records_with_paths(spark, base)
+    """CSV records with 1-based row numbers and a dense position over all files in path order.
+
+    The decoded records are written once to the run folder and read back:
+    numbering needs every file's record count before any position is known,
+    and chunk packing reads the records three times, so materialising them
+    decodes each file once and cuts the lineage.
+    """
+    recs = _csv_records_with_paths(spark, base).select("upload_id", "file_name", "row_index", "header", "cells")
+    stored = new_run_dir(spark, "csv_records")
+    recs.write.mode("overwrite").parquet(stored)
+    recs = spark.read.parquet(stored)
     counts = recs.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n"))
     files = _current_csv(spark, base).select("upload_id", "path").join(counts, "upload_id")
-    offsets = docs.file_offsets(files, [F.col("path"), F.col("upload_id")]).select("upload_id", "offset")
+    offsets = running_offsets(files, [F.col("path"), F.col("upload_id")], "n").select("upload_id", "offset")
     return recs.join(offsets, "upload_id").select(
         "upload_id", F.col("file_name").alias("source_file"),
         (F.col("row_index") + 1).alias("row_number"),

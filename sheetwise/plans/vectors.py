@@ -261,3 +261,36 @@ SELECT question_id, CAST(rank AS INTEGER) AS rank, passage_id, score
 FROM (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, passage_id) AS rank FROM d)
 WHERE rank <= 3
 """
+
+
+COLLECTIONS_NAMESPACE = "collections"
+
+
+def publish_collections(spark: SparkSession, base: str) -> DataFrame:
+    """Store each passage collection as its own table in the ``collections`` namespace.
+
+    Any older table of the same name is dropped first.  Returns one row per
+    published table with its row count and vector width, read from the
+    stored tables.  The number of collections is a handful of names, so the
+    loop over them runs on the driver; every write is a distributed job.
+    """
+    from sheetwise.sources.catalog import create_namespace, save_table
+
+    valid = _declared(_passages(spark, base).where(is_valid_vector("embedding")))
+    names = [r["collection"] for r in valid.select("collection").distinct().orderBy("collection").collect()]
+    create_namespace(spark, COLLECTIONS_NAMESPACE)
+    home = new_run_dir(spark, "publish_collections")
+    parts = []
+    for name in names:
+        table = "".join(ch if ch.isalnum() else "_" for ch in name)
+        stored = save_table(valid.where(F.col("collection") == name), table, f"{home}/{table}",
+                            COLLECTIONS_NAMESPACE)
+        parts.append(stored.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("embedding")).alias("dim"))
+                     .select(F.lit(COLLECTIONS_NAMESPACE).alias("namespace"), F.lit(table).alias("table_name"),
+                             F.lit(name).alias("collection"), "rows", F.col("dim").cast("int")))
+    if not parts:
+        return spark.createDataFrame([], "namespace string, table_name string, collection string, rows long, dim int")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

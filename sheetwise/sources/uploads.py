@@ -7,7 +7,7 @@ joined back by id only for the files that will be decoded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spreadsheet suffixes in listing order: CSV first, then XLSX, then XLS.
@@ -61,12 +61,16 @@ def current_of_type(uploads: DataFrame, *types: str) -> DataFrame:
 def discover_files(uploads: DataFrame) -> DataFrame:
     """Current spreadsheet files, numbered CSV first, then XLSX, then XLS, each by path.
 
-    The numbering window runs over the file manifest (one row per file),
-    never over file contents.
+    Positions come from a range-partitioned running count, so no single task
+    numbers the whole manifest.
     """
+    from sheetwise.operators.ordering import running_offsets
+
     manifest = current_of_type(uploads.select("upload_id", "path", "size_bytes", "modified_at"),
                                *SPREADSHEET_TYPES)
     type_rank = F.array_position(F.array(*[F.lit(t) for t in SPREADSHEET_TYPES]), F.col("file_type"))
-    w = Window.orderBy(type_rank, F.col("path"), F.col("upload_id"))
-    return manifest.select("upload_id", "path", "file_type", "size_bytes",
-                           F.row_number().over(w).cast("int").alias("position"))
+    ranked = manifest.select("upload_id", "path", "file_type", "size_bytes", type_rank.alias("_type_rank"),
+                             F.lit(1).alias("_one"))
+    numbered = running_offsets(ranked, [F.col("_type_rank"), F.col("path"), F.col("upload_id")], "_one")
+    return numbered.select("upload_id", "path", "file_type", "size_bytes",
+                           (F.col("offset") + 1).cast("int").alias("position"))

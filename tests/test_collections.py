@@ -5,25 +5,32 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from sheetwise.plans import collections, uploads
 
 
-def test_reuse_calls_model_only_when_missing(spark, sf0001):
-    calls = spark.sparkContext.accumulator(0)
+def test_reuse_calls_model_only_when_missing(spark, sf0001, tmp_path):
+    calls_dir = str(tmp_path / "calls")
+    os.makedirs(calls_dir)
 
     def factory():
+        import uuid
+
         def model(texts):
-            calls.add(len(texts))
+            with open(f"{calls_dir}/{uuid.uuid4().hex}", "w") as fh:
+                fh.write(str(len(texts)))
             return np.zeros((len(texts), 4), dtype=np.float32)
         return model
 
-    first = collections.reuse_or_build_collection(spark, sf0001, factory).collect()
-    built = calls.value
-    second = collections.reuse_or_build_collection(spark, sf0001, factory).collect()
+    def calls() -> int:
+        return sum(int(open(os.path.join(calls_dir, name)).read()) for name in os.listdir(calls_dir))
+
+    home = str(tmp_path / "collection")
+    first = collections.reuse_or_build_collection(spark, sf0001, factory, home).collect()
+    built = calls()
+    second = collections.reuse_or_build_collection(spark, sf0001, factory, home).collect()
     assert built == len(first) > 0
-    assert calls.value == built
+    assert calls() == built
     key = lambda r: (r["source"], r["sheet_name"] or "", r["row_index"])
     assert sorted(first, key=key) == sorted(second, key=key)
 
