@@ -143,11 +143,12 @@ def sql_attempts(spark: SparkSession, questions: DataFrame, replies: DataFrame,
 
 
 def final_attempts(attempts: DataFrame) -> DataFrame:
-    """Per question: attempts made, last statement, success and last error."""
+    """Per question: attempts made, the last statement extracted, success and last error."""
     last = attempts.groupBy("question_id").agg(
         F.max("attempt").cast("int").alias("attempts"),
-        F.max_by(F.struct("sql", "ok", "error", "result_rows", "columns"), "attempt").alias("l"))
-    return last.select("question_id", "attempts", F.col("l.sql").alias("sql"), F.col("l.ok").alias("succeeded"),
+        F.max_by("sql", F.when(F.col("sql").isNotNull(), F.col("attempt"))).alias("sql"),
+        F.max_by(F.struct("ok", "error", "result_rows", "columns"), "attempt").alias("l"))
+    return last.select("question_id", "attempts", "sql", F.col("l.ok").alias("succeeded"),
                        F.col("l.error").alias("error"), F.col("l.result_rows").alias("result_rows"),
                        F.col("l.columns").alias("columns"))
 

@@ -90,3 +90,13 @@ def test_review(spark):
     got = {r["question_id"]: (r["rounds"], r["accepted"], r["final_answer"]) for r in qa.review(answers).collect()}
     assert got == {1: (1, True, "a1"), 2: (1, True, "a2"), 3: (2, False, "b3"), 4: (1, True, "a4"),
                    5: (2, False, "a5")}
+
+
+def test_final_attempt_keeps_last_statement(spark):
+    attempts = spark.createDataFrame([
+        (1, 1, "SELECT a", False, "e1", None), (1, 2, "SELECT b", False, "e2", None),
+        (1, 3, None, False, "no reply for attempt 3", None), (2, 1, "SELECT 1", True, None, 1)],
+        "question_id long, attempt int, sql string, ok boolean, error string, result_rows long"
+    ).withColumn("columns", F.lit(None).cast("array<string>"))
+    got = {r["question_id"]: (r["attempts"], r["sql"], r["succeeded"]) for r in qa.final_attempts(attempts).collect()}
+    assert got == {1: (3, "SELECT b", False), 2: (1, "SELECT 1", True)}
