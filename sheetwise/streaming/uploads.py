@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sheetwise.operators.ingest import resolve_status, upload_facts
 from sheetwise.sources import csv_files
 from sheetwise.sources.workbooks import workbook_rows
-from sheetwise.streaming.upserts import path_exists
+from sheetwise.streaming.upserts import BUCKET_COL, BUCKETS, path_exists, upsert_batch
 
 
 def _path_key(path: F.Column) -> F.Column:
@@ -25,18 +25,23 @@ def _path_key(path: F.Column) -> F.Column:
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
-    """Log the facts of one batch of uploads and replace tables of paths that got newer versions."""
-    log_dir, tables_dir = f"{store}/log", f"{store}/tables"
+    """Log the facts of one batch of uploads and replace tables of paths that got newer versions.
+
+    The current version of every path lives in a path-keyed table upserted
+    with the bucketed writer, so a batch reads only the buckets of the paths
+    it brings, never the whole history.
+    """
+    log_dir, tables_dir, current_dir = f"{store}/log", f"{store}/tables", f"{store}/current"
     uploads = batch.persist()
     try:
         facts = upload_facts(uploads).withColumn("batch", F.lit(batch_id))
         (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(log_dir))
-        spark.catalog.refreshByPath(log_dir)
-        log = spark.read.parquet(log_dir)
-        latest = log.groupBy("path").agg(F.max(F.struct("modified_at", "upload_id")).alias("m")).select(
-            F.col("m.upload_id").alias("upload_id"))
-        fresh = uploads.join(latest, "upload_id", "left_semi")
+        versions = uploads.select("path", "upload_id", F.struct("modified_at", "upload_id").alias("_version"))
+        upsert_batch(spark, versions, batch_id, current_dir, f"{store}/staging", "path", "_version")
+        current = spark.read.parquet(current_dir).where(
+            F.col(BUCKET_COL).isin(_buckets(versions))).select("upload_id")
+        fresh = uploads.join(current, "upload_id", "left_semi")
         csv_rec = csv_files.csv_records(
             fresh.where(F.lower(F.col("path")).endswith(".csv")), csv_files.LOSSY).select(
             "upload_id", "row_index", "header", "cells")
@@ -51,6 +56,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: st
         uploads.unpersist()
 
 
+def _buckets(versions: DataFrame) -> list[int]:
+    """Buckets of the paths in a batch; at most the bucket count."""
+    return [r[0] for r in versions.select(
+        F.pmod(F.xxhash64("path"), F.lit(BUCKETS)).cast("int")).distinct().collect()]
+
+
 def start_ingest(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a query ingesting a stream of upload rows into ``store``."""
     spark = stream.sparkSession
