@@ -199,17 +199,45 @@ def _schema_text(spark: SparkSession, base: str) -> DataFrame:
     return per_table.agg(F.array_join(F.sort_array(F.collect_list("text")), "\n\n").alias("schema_text"))
 
 
+def sql_prompts(asked: DataFrame, schema_text: str, failures: DataFrame | None = None) -> DataFrame:
+    """One prompt per question: schema text, the question, and the last failed statement with its error."""
+    prompts = asked.select("question_id", "question")
+    if failures is not None:
+        prompts = prompts.join(failures.select("question_id", F.col("sql").alias("failed_sql"), "error"),
+                               "question_id", "left")
+    else:
+        prompts = prompts.withColumn("failed_sql", F.lit(None).cast("string")).withColumn(
+            "error", F.lit(None).cast("string"))
+    retry = F.when(F.col("error").isNotNull(), F.concat(
+        F.lit("\n\nThe previous query failed.\nQuery: "), F.coalesce("failed_sql", F.lit("(none)")),
+        F.lit("\nError: "), F.col("error"), F.lit("\nWrite a corrected query."))).otherwise(F.lit(""))
+    text = F.concat(F.lit("You write Spark SQL for the tables below. Return one query in a ```sql block.\n\n"),
+                    F.lit(schema_text), F.lit("\n\nQuestion: "), strip_ws("question"), retry)
+    return prompts.select("question_id", text.alias("prompt"))
+
+
 def generate_sql(spark: SparkSession, base: str, model_factory=TemplateSqlModel) -> DataFrame:
-    """Prompt per question from schema text, question and the first attempt's error; model reply."""
-    schema = _schema_text(spark, base)
-    asked = _questions(spark, base).where(route("question") != "invalid").select("question_id", "question")
-    prompts = asked.withColumn("schema_text", schema.select("schema_text").scalar())
-    prompt = F.concat(F.lit("You write Spark SQL for the tables below. Return one query in a ```sql block.\n\n"),
-                      F.col("schema_text"), F.lit("\n\nQuestion: "), strip_ws("question"))
-    replies = qa.call_model(prompts.select("question_id", prompt.alias("prompt")), "prompt", model_factory)
+    """SQL from the caller's model for every SQL-routed question.
+
+    Questions whose recorded first attempt failed get a prompt that shows the
+    failed statement and its error, as a repair round would.
+    """
+    # One row, bounded by the number of tables and columns.
+    schema_text = _schema_text(spark, base).first()["schema_text"]
+    asked = _questions(spark, base).where(route("question") == "sql")
+    first = _attempts_for_rounds(spark, base, asked, 1)
+    failures = first.where(~F.col("ok") & F.col("sql").isNotNull()).select("question_id", "sql", "error")
+    prompts = sql_prompts(asked, schema_text, failures)
+    replies = qa.call_model(prompts, "prompt", model_factory)
     return replies.select("question_id", "prompt", "reply", extract_fence("reply").alias("sql"))
 
 
+def _attempts_for_rounds(spark: SparkSession, base: str, questions: DataFrame, rounds: int) -> DataFrame:
+    register_tables(spark, base)
+    out = new_run_dir(spark, "sql_attempts") + "/attempts"
+    return qa.sql_attempts(spark, questions, _replies(spark, base, "sql"), out, rounds)
+
+
 def generate_answers(spark: SparkSession, base: str, model_factory=ContextEchoModel) -> DataFrame:
     """An answer per question from retrieved context and schema text, written by the caller's model."""
     schema = _schema_text(spark, base).select("schema_text").scalar()

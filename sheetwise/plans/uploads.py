@@ -103,7 +103,7 @@ def ingest_status(spark: SparkSession, base: str) -> DataFrame:
     return resolve_status(facts.unionByName(others), current)
 
 
-def ingest_upload_folder(spark: SparkSession, base: str) -> DataFrame:
+def ingest_upload_folder(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load every current upload into one table per file and report each file's status.
 
     Tables are written as one Parquet dataset partitioned by ``table_name``
@@ -111,7 +111,7 @@ def ingest_upload_folder(spark: SparkSession, base: str) -> DataFrame:
     a DataFrame with named columns.  The status table is written beside it.
     """
     status = ingest_status(spark, base)
-    out = new_run_dir(spark, "ingest_upload_folder")
+    out = out or new_run_dir(spark, "ingest_upload_folder")
     status.write.mode("overwrite").parquet(f"{out}/status")
     written = spark.read.parquet(f"{out}/status")
     loaded = written.where(F.col("status") == "loaded").select("upload_id", "table_name")
@@ -128,13 +128,28 @@ def ingest_upload_folder(spark: SparkSession, base: str) -> DataFrame:
 
 
 def open_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One ingested table with its header names as columns, values as text."""
+    """One ingested table with its header names as columns, values as text.
+
+    The partition filter on ``table_name`` prunes the scan to that table's folder.
+    """
     records = spark.read.parquet(tables_dir).where(F.col("table_name") == name)
     header = records.select("header").first()
     if header is None:
         raise ValueError(f"no ingested table named {name}")
-    return records.orderBy("row_index").select(
-        *[F.col("cells")[i].alias(h) for i, h in enumerate(header["header"])])
+    return records.select(*[F.col("cells")[i].alias(h) for i, h in enumerate(header["header"])])
+
+
+def register_ingested_tables(spark: SparkSession, run_dir: str) -> list[str]:
+    """Expose every loaded table of an ingest run to SQL under its table name.
+
+    The loop runs over the status table's loaded names (one per file), and
+    each view is a pruned scan of that table's folder.
+    """
+    status = spark.read.parquet(f"{run_dir}/status").where(F.col("status") == "loaded")
+    names = [r["table_name"] for r in status.select("table_name").distinct().collect()]
+    for name in names:
+        open_table(spark, f"{run_dir}/tables", name).createOrReplaceTempView(f"`{name}`")
+    return names
 
 
 def catalog_summary(spark: SparkSession, base: str) -> DataFrame:
