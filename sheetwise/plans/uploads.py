@@ -183,11 +183,12 @@ def upload_quality_report(spark: SparkSession, base: str) -> DataFrame:
     records = csv_files.csv_records(files, csv_files.LOSSY)
     normalised = records.select("upload_id", F.transform(
         "cells", lambda v: F.when(v.isin(NA_TOKENS) | (v == ""), F.lit(None)).otherwise(v)).alias("cells"))
-    missing = normalised.groupBy("upload_id").agg(
-        F.sum(F.size(F.filter("cells", lambda v: v.isNull()))).cast("long").alias("missing_cells"))
-    dups = (normalised.groupBy("upload_id", "cells").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("upload_id").agg(F.sum(F.col("n") - 1).cast("long").alias("duplicate_rows")))
-    return (status.join(missing, "upload_id", "left").join(dups, "upload_id", "left")
+    # Identical rows share their missing cells, so one grouping gives both figures.
+    groups = normalised.groupBy("upload_id", "cells").agg(F.count(F.lit(1)).alias("n"))
+    per_file = groups.groupBy("upload_id").agg(
+        F.sum(F.col("n") - 1).cast("long").alias("duplicate_rows"),
+        F.sum(F.col("n") * F.size(F.filter("cells", lambda v: v.isNull()))).cast("long").alias("missing_cells"))
+    return (status.join(per_file, "upload_id", "left")
             .select("upload_id", "path", F.col("row_count").alias("rows"), F.col("column_count").alias("columns"),
                     F.coalesce("missing_cells", F.lit(0)).cast("long").alias("missing_cells"),
                     F.coalesce("duplicate_rows", F.lit(0)).cast("long").alias("duplicate_rows")))
@@ -344,11 +345,14 @@ def clean_uploads_on_load(spark: SparkSession, base: str) -> DataFrame:
         F.col("status").isin("loaded", "replaced") & F.lower(F.col("path")).endswith(".csv"))
     files = current_of_type(_uploads(spark, base), "csv").join(status.select("upload_id"), "upload_id",
                                                                  "left_semi")
+    out = new_run_dir(spark, "clean_uploads_on_load")
     records = csv_files.csv_records(files, csv_files.LOSSY)
-    cells = csv_files.record_cells(records).select("upload_id", "row_index", "position", "column", "value")
+    # The cells feed the vote, the column checks and the conversion: decode once, store, reuse.
+    (csv_files.record_cells(records).select("upload_id", "row_index", "position", "column", "value")
+     .write.mode("overwrite").parquet(f"{out}/cells"))
+    cells = spark.read.parquet(f"{out}/cells")
     decided = cleaner.detect_types(cells, ["upload_id"], ["row_index"])
     report = cleaner.cleaning_report(decided, ["upload_id"])
-    out = new_run_dir(spark, "clean_uploads_on_load")
     report.write.mode("overwrite").parquet(f"{out}/report")
     typed = cells.join(decided.select("upload_id", "position", "detected"), ["upload_id", "position"])
     conv = cleaner.convert_cell(F.col("detected"), F.col("value"))
