@@ -551,3 +551,12 @@ SELECT line_id, product, revenue, (SELECT count(*) FROM order_lines WHERE region
        greatest((SELECT count(*) FROM order_lines WHERE region = 'North') - 20, 0) AS omitted
 FROM order_lines WHERE region = 'North' ORDER BY line_id LIMIT 20
 """
+
+# Columns of the sales table, in table order.
+ORDER_LINES_COLUMNS = ["line_id", "order_no", "product_id", "product", "category", "unit_price", "quantity",
+                       "revenue", "cost", "region", "sold_at", "loaded_at"]
+
+MISSING_VALUES_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS null_count FROM order_lines" for c in ORDER_LINES_COLUMNS]
+    + ["SELECT '*' AS \"column\", " + " + ".join(f"(count(*) - count({c}))" for c in ORDER_LINES_COLUMNS)
+       + " AS null_count FROM order_lines"])
