@@ -14,29 +14,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetwise.plans.questions import answer_routed
-from sheetwise.streaming.upserts import path_exists
+from sheetwise.streaming.upserts import BUCKET_COL, BUCKETS, path_exists
 
 ANSWER_SCHEMA = ("question_id long, route string, sql string, succeeded boolean, context string, "
                  "answer string")
 
 
+def _bucket(col: str) -> F.Column:
+    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
+
+
 def answer_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str, store: str) -> None:
-    """Answer the questions of one batch that have no stored answer yet."""
+    """Answer the questions of one batch that have no stored answer yet.
+
+    Answers are stored partitioned by (bucket of ``question_id``, batch), so
+    the check for earlier answers reads only the buckets this batch touches.
+    """
     answers_dir = f"{store}/answers"
-    asked = batch.dropDuplicates(["question_id"])
-    if path_exists(spark, answers_dir):
-        spark.catalog.refreshByPath(answers_dir)
-        done = spark.read.parquet(answers_dir).where(F.col("batch") != batch_id).select("question_id")
-        asked = asked.join(done, "question_id", "left_anti")
-    asked = asked.persist()
+    cached = batch.dropDuplicates(["question_id"]).withColumn(BUCKET_COL, _bucket("question_id")).persist()
+    asked = cached
     try:
+        if path_exists(spark, answers_dir):
+            touched = [r[0] for r in asked.select(BUCKET_COL).distinct().collect()]
+            spark.catalog.refreshByPath(answers_dir)
+            done = (spark.read.parquet(answers_dir)
+                    .where(F.col(BUCKET_COL).isin(touched) & (F.col("batch") != batch_id)).select("question_id"))
+            asked = asked.join(done, "question_id", "left_anti")
         if asked.isEmpty():
             return
-        answered = answer_routed(spark, base, asked, f"{store}/attempts/batch={batch_id}")
-        (answered.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(answers_dir))
+        answered = answer_routed(spark, base, asked.drop(BUCKET_COL), f"{store}/attempts/batch={batch_id}")
+        (answered.withColumn(BUCKET_COL, _bucket("question_id")).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COL, "batch").parquet(answers_dir))
     finally:
-        asked.unpersist()
+        cached.unpersist()
 
 
 def start_answering(stream: DataFrame, base: str, store: str, checkpoint: str,
@@ -56,4 +67,4 @@ def stored_answers(spark: SparkSession, store: str) -> DataFrame:
     if not path_exists(spark, answers_dir):
         return spark.createDataFrame([], ANSWER_SCHEMA)
     spark.catalog.refreshByPath(answers_dir)
-    return spark.read.parquet(answers_dir).drop("batch").dropDuplicates(["question_id"])
+    return spark.read.parquet(answers_dir).drop("batch", BUCKET_COL).dropDuplicates(["question_id"])
