@@ -560,3 +560,48 @@ MISSING_VALUES_SQL = "\nUNION ALL\n".join(
     [f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS null_count FROM order_lines" for c in ORDER_LINES_COLUMNS]
     + ["SELECT '*' AS \"column\", " + " + ".join(f"(count(*) - count({c}))" for c in ORDER_LINES_COLUMNS)
        + " AS null_count FROM order_lines"])
+
+
+def revenue_by_region_month(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly cleaned revenue per region by sale date; re-sent lines count once.
+
+    Late lines land in the month they were sold, not the month they arrived.
+    """
+    lines = _lines(spark, base, "region", "sold_at", "revenue")
+    parsed = lines.select("region", F.trunc("sold_at", "month").alias("month"), parse_money("revenue").alias("v"))
+    return parsed.groupBy("region", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("v").alias("priced_lines"), F.sum("v").alias("revenue"))
+
+
+LATE_AFTER_SECONDS = 86_400
+
+
+def late_lines_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per region and sale month: lines that arrived more than a day after the sale, and their revenue share."""
+    lines = _lines(spark, base, "region", "sold_at", "loaded_at", "revenue")
+    late = (F.unix_micros(F.col("loaded_at").cast("timestamp"))
+            - F.unix_micros(F.col("sold_at").cast("timestamp"))) > LATE_AFTER_SECONDS * 1_000_000
+    parsed = lines.select("region", F.trunc("sold_at", "month").alias("month"), late.alias("late"),
+                          parse_money("revenue").alias("v"))
+    per = parsed.groupBy("region", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("late").alias("late_lines"),
+        F.sum(F.when(F.col("late"), F.col("v"))).alias("late_revenue"), F.sum("v").alias("revenue"))
+    return per.withColumn("late_share", F.when(F.col("revenue") != 0, F.col("late_revenue") / F.col("revenue")))
+
+
+REVENUE_BY_REGION_MONTH_SQL = f"""
+SELECT region, CAST(date_trunc('month', sold_at) AS DATE) AS month, count(*) AS lines,
+       count({_money_sql('revenue')}) AS priced_lines, sum({_money_sql('revenue')}) AS revenue
+FROM {LINES_ONCE_SQL} GROUP BY 1, 2
+"""
+
+LATE_LINES_REPORT_SQL = f"""
+SELECT region, month, lines, late_lines, late_revenue, revenue,
+       CASE WHEN revenue <> 0 THEN late_revenue / revenue END AS late_share
+FROM (SELECT region, CAST(date_trunc('month', sold_at) AS DATE) AS month, count(*) AS lines,
+             count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(sold_at) > CAST({LATE_AFTER_SECONDS} AS BIGINT) * 1000000) AS late_lines,
+             sum(CASE WHEN epoch_us(loaded_at) - epoch_us(sold_at) > CAST({LATE_AFTER_SECONDS} AS BIGINT) * 1000000
+                      THEN {_money_sql('revenue')} END) AS late_revenue,
+             sum({_money_sql('revenue')}) AS revenue
+      FROM {LINES_ONCE_SQL} GROUP BY 1, 2)
+"""

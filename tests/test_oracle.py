@@ -27,7 +27,8 @@ PAIRS = [
     (a.top_products_by_margin, a.TOP_PRODUCTS_BY_MARGIN_SQL), (a.equi_join, a.EQUI_JOIN_SQL),
     (a.fill_numeric_nulls, a.FILL_NUMERIC_NULLS_SQL), (a.count_distinct, a.COUNT_DISTINCT_SQL),
     (a.duplicate_rows, a.DUPLICATE_ROWS_SQL), (a.result_preview, a.RESULT_PREVIEW_SQL),
-    (a.missing_values, a.MISSING_VALUES_SQL),
+    (a.missing_values, a.MISSING_VALUES_SQL), (a.revenue_by_region_month, a.REVENUE_BY_REGION_MONTH_SQL),
+    (a.late_lines_report, a.LATE_LINES_REPORT_SQL),
     (v.validate_collection_vectors, v.VALIDATE_COLLECTION_VECTORS_SQL),
     (v.collection_stats, v.COLLECTION_STATS_SQL), (v.knn_l2, v.KNN_L2_SQL), (v.knn_cosine, v.KNN_COSINE_SQL),
     (q.route_questions, q.ROUTE_QUESTIONS_SQL), (q.review_answers, q.REVIEW_ANSWERS_SQL),
