@@ -453,7 +453,7 @@ def duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     return profile.duplicate_rows(read_table(spark, base, "order_lines"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
 def _money_sql(col: str) -> str:

@@ -257,7 +257,7 @@ def generate_answers(spark: SparkSession, base: str, model_factory=ContextEchoMo
     return qa.call_model(prompts, "prompt", model_factory).select("question_id", F.col("reply").alias("answer"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _BLANK_SQL = "(question IS NULL OR trim(question, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '')"
 _KEYWORDS_SQL = ["count", "total", "sum", "average", "avg", "max", "min", "top", "highest", "lowest",

@@ -367,7 +367,7 @@ def clean_uploads_on_load(spark: SparkSession, base: str) -> DataFrame:
         "upload_id", "seq", "column", "from_type", "to_type", "action")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 DISCOVER_FILES_SQL = """
 WITH cur AS (

@@ -222,7 +222,7 @@ def embed_text(spark: SparkSession, base: str) -> DataFrame:
     return passages.unionByName(questions).select("kind", "id", "embedding")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _NON_FINITE_SQL = "list_bool_or(list_transform(embedding, lambda x: isnan(x) OR isinf(x)))"
 

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Jobs against SQL that states their results, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
+def test_job_matches_sql(spark, sf001, duck, job, sql):
     got = job(spark, sf001)
     want = duck.execute(sql)
     assert [c.lower() for c in got.columns] == [d[0].lower() for d in want.description]
