@@ -63,13 +63,29 @@ def job_dir(spark: SparkSession, job: str) -> str:
 _shipped: set[str] = set()
 
 
+def _workers_can_import(spark: SparkSession) -> bool:
+    """Whether the Python workers already find this package (installed on the cluster)."""
+    def probe(batches):
+        import importlib.util
+
+        import pandas as pd
+
+        found = importlib.util.find_spec("sheetwise") is not None
+        for _ in batches:
+            pass
+        yield pd.DataFrame({"found": [found]})
+
+    rows = spark.range(1, numPartitions=1).mapInPandas(probe, "found boolean").collect()
+    return bool(rows) and all(r["found"] for r in rows)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session.
 
     Operators that run Python on executors (decoders, chunk packing, model
-    calls) call this first.  The package is zipped once per application and
-    handed to ``addPyFile``, which distributes it with the job; where the
-    package is installed on the workers already, this is harmless.
+    calls) call this first.  Once per application it asks a worker whether
+    the package is installed; only if not, the package is zipped on the
+    driver and handed to ``addPyFile``, which distributes it with the job.
     """
     import os
     import tempfile
@@ -78,6 +94,9 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
+    if _workers_can_import(spark):
+        _shipped.add(sc.applicationId)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
     path = os.path.join(tempfile.mkdtemp(prefix="sheetwise-pyfiles-"), "sheetwise.zip")
