@@ -1,19 +1,19 @@
 """Embedding, exact and approximate nearest-neighbour search, and vector collections.
 
-Exact search (``knn``) is a blocked nested loop.  Queries travel in batches
-whose byte size is checked before they are broadcast; every task scores its
-slice of the candidates against a batch with one NumPy matrix product and
-keeps only a local top-k per query.  The final top-k is a window limited to
-k rows, planned as a group limit, so the shuffle carries at most k rows per
-query and task.  Work is queries x candidates, as exact search must be; for
-large query tables use the cell index (``assign_cells`` and ``probe``).
-
-The cell index clusters candidates with MLlib k-means, polishes the cells
-until each centroid is the mean of its members and every member's nearest
-centroid, and stores vectors partitioned by cell.  A search probes the
-``nprobe`` nearest cells: queries and vectors meet in a cogroup keyed by
-(cell, sub-block), exact distances are computed there with NumPy, and the
-top-k is taken.
+Exact search (``knn``) broadcasts the queries when their counted size is
+under a bound: every task scores its slice of the candidates with one NumPy
+matrix product and keeps a local top-k, and the final top-k is a window
+limited to k rows, so the shuffle carries at most k rows per query and task.
+Beyond the bound it stays exact without comparing every pair: candidates are
+indexed in cells with radii, and each query visits only the cells whose
+triangle-inequality lower bound can still beat its current k-th distance.
+
+The approximate index (``assign_cells``) clusters candidates with MLlib
+k-means, polishes the cells until each centroid is the mean of its members
+and every member's nearest centroid, and stores vectors partitioned by cell.
+A search (``probe``) visits the ``nprobe`` nearest cells.  In both searches
+queries and vectors meet in a cogroup keyed by (cell, sub-block), so a
+crowded cell becomes many bounded tasks.
 """
 
 from __future__ import annotations
@@ -28,11 +28,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetwise.functions.vectors import DIM, HashingEmbedder
-from sheetwise.session import ship_package
+from sheetwise.functions.vectors import DIM, HashingEmbedder, is_finite_array
+from sheetwise.session import new_run_dir, ship_package
 
 L2, COSINE = "l2", "cosine"
-MAX_BATCH_BYTES = 64 * 1024 * 1024
 CANDIDATE_MARGIN = 8
 
 
@@ -67,7 +66,58 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series]) if len(series) else np.zeros((0, DIM))
 
 
-def _local_top(ids_q: np.ndarray, mat_q: np.ndarray, k: int, metric: str):
+def _unit_vectors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for vectors in batches:
+        out = []
+        for v in vectors:
+            a = np.asarray(v, dtype=np.float64)
+            n = float(np.sqrt(a @ a))
+            out.append(a / n if n > 0 else None)
+        yield pd.Series(out, dtype=object)
+
+
+MAX_BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
+
+
+def knn(queries: DataFrame, candidates: DataFrame, k: int, metric: str = L2, cells: int | None = None,
+        first_probe: int = 2, max_broadcast_bytes: int = MAX_BROADCAST_QUERY_BYTES) -> DataFrame:
+    """Exact top ``k`` per query: ``query_id, rank, id, score``.
+
+    ``queries`` has ``query_id`` and ``vector``; ``candidates`` has ``id`` and
+    ``vector`` of one width (vectors holding NaN or infinity cannot be ranked
+    and are left out).  For L2 the score is the squared distance, smallest
+    first; for cosine it is the similarity, largest first (searched as L2
+    between unit vectors).  Ties go to the smaller id.
+
+    When the queries' vectors fit in ``max_broadcast_bytes`` (counted, not
+    assumed), they are broadcast once and every task scores its slice of
+    candidates with one matrix product, keeping a local top-k.  Beyond that
+    bound the search stays exact without comparing every pair: candidates are
+    indexed in cells with a radius each; a first round probes the
+    ``first_probe`` nearest cells of every query, and a second round visits
+    only the cells whose lower bound ``(|q - centre| - radius)^2`` does not
+    exceed the query's current k-th distance, since no member of any other
+    cell can come closer.
+    """
+    spark = queries.sparkSession
+    ship_package(spark)
+    q = queries.select("query_id", "vector").where(F.col("vector").isNotNull() & is_finite_array("vector"))
+    c = candidates.select("id", "vector").where(F.col("vector").isNotNull() & is_finite_array("vector"))
+    if metric == COSINE:
+        unit = F.pandas_udf(_unit_vectors, "array<double>")
+        q = q.select("query_id", unit("vector").alias("vector")).where(F.col("vector").isNotNull())
+        c = c.select("id", unit("vector").alias("vector")).where(F.col("vector").isNotNull())
+    size = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("d")).first()
+    if size["n"] and size["n"] * (size["d"] * 8 + 16) <= max_broadcast_bytes:
+        hits = _broadcast_search(q, c, k)
+    else:
+        hits = _cell_search(q, c, k, cells, first_probe)
+    if metric == COSINE:
+        hits = hits.withColumn("score", 1.0 - F.col("score") / 2.0)
+    return hits.select("query_id", F.col("rank").cast("int"), "id", "score")
+
+
+def _local_top(ids_q: np.ndarray, mat_q: np.ndarray, k: int):
     norms_q = np.einsum("ij,ij->i", mat_q, mat_q)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,63 +126,46 @@ def _local_top(ids_q: np.ndarray, mat_q: np.ndarray, k: int, metric: str):
                 continue
             ids_c = batch["id"].to_numpy(dtype=np.int64)
             mat_c = _stack(batch["vector"])
-            norms_c = np.einsum("ij,ij->i", mat_c, mat_c)
-            dots = mat_q @ mat_c.T
-            if metric == L2:
-                approx = norms_q[:, None] + norms_c[None, :] - 2.0 * dots
-            else:
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    approx = -dots / np.sqrt(norms_q[:, None] * norms_c[None, :])
-                approx = np.where(np.isnan(approx), np.inf, approx)
+            approx = norms_q[:, None] + np.einsum("ij,ij->i", mat_c, mat_c)[None, :] - 2.0 * mat_q @ mat_c.T
             take = min(k + CANDIDATE_MARGIN, len(ids_c))
-            part = np.argpartition(approx, take - 1, axis=1)[:, :take] if take < len(ids_c) else \
-                np.tile(np.arange(len(ids_c)), (len(ids_q), 1))
+            part = (np.argpartition(approx, take - 1, axis=1)[:, :take] if take < len(ids_c)
+                    else np.tile(np.arange(len(ids_c)), (len(ids_q), 1)))
             q_rows = np.repeat(np.arange(len(ids_q)), part.shape[1])
             c_rows = part.reshape(-1)
             diff = mat_q[q_rows] - mat_c[c_rows]
-            if metric == L2:
-                score = np.einsum("ij,ij->i", diff, diff)
-                key = score
-            else:
-                dot = np.einsum("ij,ij->i", mat_q[q_rows], mat_c[c_rows])
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    score = dot / np.sqrt(norms_q[q_rows] * norms_c[c_rows])
-                key = np.where(np.isnan(score), np.inf, -score)
-            frame = pd.DataFrame({"query_id": ids_q[q_rows], "id": ids_c[c_rows], "score": score, "_key": key})
-            frame = frame.sort_values(["query_id", "_key", "id"]).groupby("query_id", sort=False).head(k)
-            yield frame[["query_id", "id", "score"]]
+            frame = pd.DataFrame({"query_id": ids_q[q_rows], "id": ids_c[c_rows],
+                                  "score": np.einsum("ij,ij->i", diff, diff)})
+            yield frame.sort_values(["query_id", "score", "id"]).groupby("query_id", sort=False).head(k)
     return run
 
 
-def knn(queries: DataFrame, candidates: DataFrame, k: int, metric: str = L2,
-        max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Exact top ``k`` per query: ``query_id, rank, id, score``.
+def _broadcast_search(q: DataFrame, c: DataFrame, k: int) -> DataFrame:
+    """Queries of checked size travel to every task in the closure; one pass over the candidates."""
+    rows = q.toPandas()
+    local = c.mapInPandas(_local_top(rows["query_id"].to_numpy(dtype=np.int64), _stack(rows["vector"]), k),
+                          "query_id long, id long, score double")
+    return _top(local, k)
 
-    ``queries`` has ``query_id`` and ``vector``; ``candidates`` has ``id`` and
-    ``vector``.  For L2 the score is the squared distance (smallest first); for
-    cosine it is the similarity (largest first).  Ties go to the smaller id.
-    """
-    spark = queries.sparkSession
-    ship_package(spark)
-    q = queries.select("query_id", "vector")
-    n_queries = q.count()
-    per_query = DIM * 8 + 16
-    n_batches = max(1, -(-n_queries * per_query // max_batch_bytes))
-    keyed = q.withColumn("_batch", F.pmod(F.xxhash64("query_id"), F.lit(n_batches)))
-    parts = []
-    for b in range(n_batches):
-        rows = keyed.where(F.col("_batch") == b).select("query_id", "vector").toPandas()
-        ids_q = rows["query_id"].to_numpy(dtype=np.int64)
-        mat_q = _stack(rows["vector"])
-        parts.append(candidates.select("id", "vector").mapInPandas(
-            _local_top(ids_q, mat_q, k, metric), "query_id long, id long, score double"))
-    local = parts[0]
-    for p in parts[1:]:
-        local = local.unionByName(p)
-    order = F.col("score").asc() if metric == L2 else F.col("score").desc_nulls_last()
-    w = Window.partitionBy("query_id").orderBy(order, F.col("id").asc())
-    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("query_id", F.col("rank").cast("int"), "id", "score"))
+
+def _cell_search(q: DataFrame, c: DataFrame, k: int, cells: int | None, first_probe: int) -> DataFrame:
+    spark = q.sparkSession
+    index = index_cells(c, cells)
+    first = _score(_nearest_pairs(q, index, first_probe), index, k)
+    run = new_run_dir(spark, "knn")
+    first.write.mode("overwrite").parquet(f"{run}/first")
+    first = spark.read.parquet(f"{run}/first")
+    kth = _top(first, k).groupBy("query_id").agg(F.max("score").alias("kth"), F.count(F.lit(1)).alias("found"))
+    bounded = q.join(kth, "query_id", "left").select(
+        "query_id", "vector",
+        F.when(F.col("found") >= k, F.col("kth")).otherwise(F.lit(float("inf"))).alias("kth"))
+    second = _score(_bounded_pairs(bounded, index, first_probe), index, k)
+    return _top(first.unionByName(second), k)
+
+
+def _top(local: DataFrame, k: int) -> DataFrame:
+    """Best ``k`` per query by score then id; a window limited to k rows per query."""
+    w = Window.partitionBy("query_id").orderBy(F.col("score").asc(), F.col("id").asc())
+    return local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 # ---------------------------------------------------------------- cell index
@@ -196,6 +229,67 @@ def assign_cells(vectors: DataFrame, cells: int = 64, seed: int = 7, polish_roun
 
 
 MAX_BLOCK_VECTORS = 20_000
+INDEX_FIT_ROWS = 100_000
+
+
+class CellIndex:
+    """Vectors stored by cell, the centroid matrix, each cell's radius and sub-block count."""
+
+    def __init__(self, vectors: DataFrame, centers: np.ndarray, radii: np.ndarray, subs: dict[int, int]):
+        self.vectors, self.centers, self.radii, self.subs = vectors, centers, radii, subs
+
+
+def _nearest_with_distance(centers: np.ndarray):
+    c_norms = np.einsum("ij,ij->i", centers, centers)
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for vectors in batches:
+            mat = _stack(vectors)
+            if len(mat) == 0:
+                yield pd.DataFrame({"cell": pd.Series([], dtype="int32"), "dist": pd.Series([], dtype="float64")})
+                continue
+            d = np.maximum(np.einsum("ij,ij->i", mat, mat)[:, None] + c_norms[None, :] - 2.0 * mat @ centers.T, 0)
+            best = d.argmin(axis=1)
+            exact = ((mat - centers[best]) ** 2).sum(axis=1)
+            yield pd.DataFrame({"cell": best.astype(np.int32), "dist": exact})
+    return run
+
+
+def index_cells(vectors: DataFrame, cells: int | None = None, seed: int = 7,
+                fit_rows: int = INDEX_FIT_ROWS, max_block: int = MAX_BLOCK_VECTORS) -> CellIndex:
+    """Index ``id, vector`` rows in cells for exact search.
+
+    Centroids come from MLlib k-means fitted on at most ``fit_rows`` rows (the
+    fit only shapes the index; every row is assigned and searched).  Rows go
+    to their nearest centroid and are written once, partitioned by cell; each
+    cell records its radius (largest member distance) and how many
+    sub-blocks of at most ``max_block`` vectors it is split into.  Only the
+    centroids, radii and counts (one entry per cell) reach the driver.
+    """
+    spark = vectors.sparkSession
+    ship_package(spark)
+    data = vectors.select("id", "vector")
+    n = data.count()
+    if n == 0:
+        raise ValueError("no vectors to index")
+    k = max(1, min(cells or int(round(n ** 0.5)), 4096, n))
+    fit = data if n <= fit_rows else data.sample(fraction=fit_rows / n, seed=seed)
+    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="features").fit(
+        fit.withColumn("features", array_to_vector("vector")))
+    centers = np.array(model.clusterCenters(), dtype=np.float64)
+    nearest = F.pandas_udf(_nearest_with_distance(centers), "cell int, dist double")
+    run = new_run_dir(spark, "cell_index")
+    (data.withColumn("_n", nearest(F.col("vector")))
+     .select("id", "vector", F.col("_n.cell").alias("cell"), F.col("_n.dist").alias("dist"))
+     .write.mode("overwrite").partitionBy("cell").parquet(run))
+    stored = spark.read.parquet(run)
+    stats = stored.groupBy("cell").agg(F.max("dist").alias("r2"), F.count(F.lit(1)).alias("n")).collect()
+    radii = np.full(len(centers), -1.0)
+    subs = {}
+    for r in stats:
+        radii[r["cell"]] = float(np.sqrt(r["r2"]))
+        subs[int(r["cell"])] = max(1, -(-int(r["n"]) // max_block))
+    return CellIndex(stored.select("id", "vector", "cell"), centers, radii, subs)
 
 
 def _block_top(k: int):
@@ -222,33 +316,89 @@ def _block_top(k: int):
     return run
 
 
+def _cells_by_distance(centers: np.ndarray, n: int):
+    c_norms = np.einsum("ij,ij->i", centers, centers)
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for vectors in batches:
+            mat = _stack(vectors)
+            if len(mat) == 0:
+                yield pd.Series([], dtype=object)
+                continue
+            d = np.einsum("ij,ij->i", mat, mat)[:, None] + c_norms[None, :] - 2.0 * mat @ centers.T
+            order = np.lexsort((np.tile(np.arange(len(centers)), (len(mat), 1)), d), axis=1)[:, :n]
+            yield pd.Series([row.astype(np.int32) for row in order])
+    return run
+
+
+def _nearest_pairs(queries: DataFrame, index: CellIndex, n: int) -> DataFrame:
+    """``query_id, qv, cell`` for the ``n`` nearest non-empty cells of every query."""
+    live = np.flatnonzero(index.radii >= 0)
+    centers = index.centers[live]
+    pick = F.pandas_udf(_cells_by_distance(centers, min(n, len(live))), "array<int>")
+    remap = F.array(*[F.lit(int(c)) for c in live])
+    return queries.select("query_id", F.col("vector").alias("qv"),
+                          F.explode(pick(F.col("vector"))).alias("_i")).select(
+        "query_id", "qv", F.element_at(remap, F.col("_i") + 1).alias("cell"))
+
+
+def _bounded_pairs(queries: DataFrame, index: CellIndex, skip: int) -> DataFrame:
+    """``query_id, qv, cell`` for cells beyond the ``skip`` nearest whose lower bound reaches ``kth``."""
+    live = np.flatnonzero(index.radii >= 0)
+    centers, radii = index.centers[live], index.radii[live]
+    c_norms = np.einsum("ij,ij->i", centers, centers)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for pdf in batches:
+            mat = _stack(pdf["vector"])
+            if len(mat) == 0:
+                yield pd.Series([], dtype=object)
+                continue
+            d2 = np.maximum(np.einsum("ij,ij->i", mat, mat)[:, None] + c_norms[None, :] - 2.0 * mat @ centers.T, 0)
+            order = np.lexsort((np.tile(np.arange(len(centers)), (len(mat), 1)), d2), axis=1)
+            bound = np.maximum(np.sqrt(d2) - radii[None, :], 0.0) ** 2
+            kth = pdf["kth"].to_numpy(dtype=np.float64)
+            out = []
+            for i in range(len(mat)):
+                rest = order[i, skip:]
+                # a small tolerance keeps cells whose bound ties the k-th distance up to rounding
+                keep = rest[bound[i, rest] <= kth[i] * (1 + 1e-9) + 1e-12]
+                out.append(live[keep].astype(np.int32))
+            yield pd.Series(out)
+
+    pick = F.pandas_udf(run, "array<int>")
+    return queries.select("query_id", F.col("vector").alias("qv"),
+                          F.explode(pick(F.struct(F.col("vector"), F.col("kth")))).alias("cell"))
+
+
+def _score(pairs: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """Local top-k per query from (query, cell) pairs: ``query_id, id, score``.
+
+    Each cell is split into its sub-blocks (a crowded cell becomes many
+    tasks); queries are sent to every sub-block of the cells they visit, and a
+    cogroup scores a block's queries against its vectors with one matrix product.
+    """
+    sub_map = F.create_map(*[x for c, m in index.subs.items() for x in (F.lit(c), F.lit(m))]) \
+        if index.subs else F.create_map().cast("map<int,int>")
+    n_subs = F.coalesce(F.element_at(sub_map, F.col("cell")), F.lit(1))
+    keyed_pairs = pairs.withColumn("sub", F.explode(F.sequence(F.lit(0), n_subs - 1)))
+    blocks = index.vectors.select("id", "vector", "cell").withColumn(
+        "sub", F.pmod(F.xxhash64("id"), n_subs).cast("int"))
+    return (keyed_pairs.groupBy("cell", "sub").cogroup(blocks.groupBy("cell", "sub"))
+            .applyInPandas(_block_top(k), "query_id long, id long, score double"))
+
+
 def probe(queries: DataFrame, cell_vectors: DataFrame, centers: np.ndarray, k: int, nprobe: int,
           max_block: int = MAX_BLOCK_VECTORS) -> DataFrame:
     """Approximate top ``k`` by squared L2, probing the ``nprobe`` nearest cells.
 
-    ``queries``: ``query_id, vector``; ``cell_vectors``: ``id, vector, cell``.
-    Each cell is split into sub-blocks of at most ``max_block`` vectors (a
-    hot cell becomes many tasks, never one); every query is sent to each
-    sub-block of the cells it probes, and a cogroup scores a block's queries
-    against its vectors with one matrix product.  The centroid matrix travels
-    in the UDF closure (bounded by the number of cells).  Returns
-    ``query_id, rank, id, score``.
+    ``queries``: ``query_id, vector``; ``cell_vectors``: ``id, vector, cell``
+    as stored by ``assign_cells``.  Returns ``query_id, rank, id, score``.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    n = min(nprobe, len(centers))
-    sizes = {r["cell"]: r["count"] for r in cell_vectors.groupBy("cell").count().collect()}
-    subs = {int(c): max(1, -(-int(m) // max_block)) for c, m in sizes.items()}
-    sub_map = F.create_map(*[x for c, m in subs.items() for x in (F.lit(c), F.lit(m))])
-    nearest = F.pandas_udf(_nearest_cells(centers, n), "array<int>")
-    pairs = (queries.select("query_id", F.col("vector").alias("qv"),
-                            F.explode(nearest(F.col("vector"))).alias("cell"))
-             .withColumn("sub", F.explode(F.sequence(F.lit(0), F.coalesce(F.element_at(sub_map, F.col("cell")),
-                                                                          F.lit(1)) - 1))))
-    blocks = cell_vectors.select("id", "vector", "cell").withColumn(
-        "sub", F.pmod(F.xxhash64("id"), F.coalesce(F.element_at(sub_map, F.col("cell")), F.lit(1))).cast("int"))
-    local = (pairs.groupBy("cell", "sub").cogroup(blocks.groupBy("cell", "sub"))
-             .applyInPandas(_block_top(k), "query_id long, id long, score double"))
-    w = Window.partitionBy("query_id").orderBy(F.col("score").asc(), F.col("id").asc())
-    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("query_id", F.col("rank").cast("int"), "id", "score"))
+    ship_package(queries.sparkSession)
+    counts = {int(r["cell"]): int(r["count"]) for r in cell_vectors.groupBy("cell").count().collect()}
+    radii = np.array([0.0 if i in counts else -1.0 for i in range(len(centers))])
+    subs = {c: max(1, -(-m // max_block)) for c, m in counts.items()}
+    index = CellIndex(cell_vectors.select("id", "vector", "cell"), centers, radii, subs)
+    local = _score(_nearest_pairs(queries, index, nprobe), index, k)
+    return _top(local, k).select("query_id", F.col("rank").cast("int"), "id", "score")

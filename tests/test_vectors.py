@@ -12,8 +12,8 @@ from sheetwise.operators import vectors as vec
 def _frames(spark, n_docs=300, n_queries=20, seed=3):
     rng = np.random.default_rng(seed)
     docs = rng.normal(size=(n_docs, DIM)).astype(np.float32)
-    docs[10] = docs[11]  # a repeated vector under two ids, to check the tie rule
     docs *= (1 + np.arange(n_docs) % 3)[:, None].astype(np.float32)
+    docs[11] = docs[10]  # a repeated vector under two ids, to check the tie rule
     queries = rng.normal(size=(n_queries, DIM)).astype(np.float32)
     queries[0] = docs[10]
     cand = spark.createDataFrame([(int(i), [float(x) for x in v]) for i, v in enumerate(docs)],
@@ -40,13 +40,15 @@ def test_knn_matches_brute_force(spark):
     docs, queries, cand, qdf = _frames(spark)
     for metric, k in (("l2", 7), ("cosine", 3)):
         want = _brute(docs, queries, k, metric)
-        got = {}
-        for r in vec.knn(qdf, cand, k, metric, max_batch_bytes=20_000).orderBy("query_id", "rank").collect():
-            got.setdefault(r["query_id"], []).append((r["id"], r["score"]))
-        assert set(got) == set(want)
-        for q in want:
-            assert [i for i, _ in got[q]] == [i for i, _ in want[q]], (metric, q)
-            assert np.allclose([s for _, s in got[q]], [s for _, s in want[q]], rtol=1e-9, atol=1e-9)
+        for bound in (vec.MAX_BROADCAST_QUERY_BYTES, 0):
+            got = {}
+            hits = vec.knn(qdf, cand, k, metric, cells=9, max_broadcast_bytes=bound)
+            for r in hits.orderBy("query_id", "rank").collect():
+                got.setdefault(r["query_id"], []).append((r["id"], r["score"]))
+            assert set(got) == set(want)
+            for q in want:
+                assert [i for i, _ in got[q]] == [i for i, _ in want[q]], (metric, bound, q)
+                assert np.allclose([s for _, s in got[q]], [s for _, s in want[q]], rtol=1e-9, atol=1e-9)
     first = [r["id"] for r in vec.knn(qdf.where(F.col("query_id") == 1000), cand, 2, "l2").orderBy("rank").collect()]
     assert first == [10, 11]
 
