@@ -116,3 +116,12 @@ def four_digit_year(c) -> Column:
     """A year written as exactly four ASCII digits (after trimming blanks), else null."""
     s = strip_ws(c)
     return F.when(s.rlike(r"^[0-9]{4}$"), s.cast("int"))
+
+
+def money_sum(c) -> Column:
+    """Sum of parsed money, exact in decimal arithmetic, reported as double.
+
+    Adding doubles depends on the order rows arrive in, so totals would vary
+    with partitioning; decimal sums do not.
+    """
+    return F.sum(_col(c).cast("decimal(38,6)")).cast("double")

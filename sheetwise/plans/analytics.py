@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwise.functions.parsing import (
-    four_digit_year, integer_parse_failed, parse_digits_integer, parse_money, strict_double, strip_ws,
+    four_digit_year, integer_parse_failed, money_sum, parse_digits_integer, parse_money, strict_double, strip_ws,
 )
 from sheetwise.operators import profile, query
 from sheetwise.operators.clean import cleaning_report as build_report
@@ -333,7 +333,7 @@ def fill_numeric_nulls(spark: SparkSession, base: str) -> DataFrame:
 def total_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Total revenue over sales lines, re-sent lines counted once."""
     parsed = _lines(spark, base, "revenue").select(parse_money("revenue").alias("v"))
-    return parsed.agg(F.sum("v").alias("total_revenue"), F.count("v").alias("lines_counted"),
+    return parsed.agg(money_sum("v").alias("total_revenue"), F.count("v").alias("lines_counted"),
                       F.count_if(F.col("v").isNull()).alias("lines_skipped"))
 
 
@@ -347,7 +347,7 @@ def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per normalised category, ranked: which category sells the most."""
     lines = _lines(spark, base, "category", "revenue").where(F.col("category").isNotNull())
     parsed = lines.select(F.lower(strip_ws("category")).alias("category"), parse_money("revenue").alias("v"))
-    per = parsed.groupBy("category").agg(F.sum("v").alias("revenue"), F.count("v").alias("lines"))
+    per = parsed.groupBy("category").agg(money_sum("v").alias("revenue"), F.count("v").alias("lines"))
     # One row per category: the ranking window runs over a result bounded by the category list.
     w = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc())
     return per.withColumn("rank", F.row_number().over(w))
@@ -363,7 +363,7 @@ def revenue_by_product(spark: SparkSession, base: str) -> DataFrame:
     lines = _lines(spark, base, "product_id", "quantity", "revenue").where(F.col("product_id").isNotNull())
     parsed = lines.select("product_id", "quantity", parse_money("revenue").alias("v"))
     per = parsed.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("v").alias("revenue"))
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), money_sum("v").alias("revenue"))
     catalog = read_table(spark, base, "products").select("product_id", "product")
     return per.join(catalog, "product_id", "left").select("product_id", "product", "lines", "units", "revenue")
 
@@ -372,7 +372,7 @@ def derived_ratio_frame(spark: SparkSession, base: str) -> DataFrame:
     lines = _lines(spark, base, "product_id", "revenue", "cost").where(F.col("product_id").isNotNull())
     parsed = lines.select("product_id", parse_money("revenue").alias("r"), parse_money("cost").alias("c")).where(
         F.col("r").isNotNull() & F.col("c").isNotNull())
-    per = parsed.groupBy("product_id").agg(F.sum("r").alias("revenue"), F.sum("c").alias("cost"))
+    per = parsed.groupBy("product_id").agg(money_sum("r").alias("revenue"), money_sum("c").alias("cost"))
     return per.withColumn("margin", F.when(F.col("revenue") != 0,
                                            (F.col("revenue") - F.col("cost")) / F.col("revenue")))
 
@@ -570,7 +570,7 @@ def revenue_by_region_month(spark: SparkSession, base: str) -> DataFrame:
     lines = _lines(spark, base, "region", "sold_at", "revenue")
     parsed = lines.select("region", F.trunc("sold_at", "month").alias("month"), parse_money("revenue").alias("v"))
     return parsed.groupBy("region", "month").agg(
-        F.count(F.lit(1)).alias("lines"), F.count("v").alias("priced_lines"), F.sum("v").alias("revenue"))
+        F.count(F.lit(1)).alias("lines"), F.count("v").alias("priced_lines"), money_sum("v").alias("revenue"))
 
 
 LATE_AFTER_SECONDS = 86_400
@@ -585,7 +585,7 @@ def late_lines_report(spark: SparkSession, base: str) -> DataFrame:
                           parse_money("revenue").alias("v"))
     per = parsed.groupBy("region", "month").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("late").alias("late_lines"),
-        F.sum(F.when(F.col("late"), F.col("v"))).alias("late_revenue"), F.sum("v").alias("revenue"))
+        money_sum(F.when(F.col("late"), F.col("v"))).alias("late_revenue"), money_sum("v").alias("revenue"))
     return per.withColumn("late_share", F.when(F.col("revenue") != 0, F.col("late_revenue") / F.col("revenue")))
 
 
