@@ -53,3 +53,35 @@ def test_strict_double_fails_on_text(spark):
         assert "cannot cast to double" in str(exc)
     else:
         raise AssertionError("a non-number must fail the query")
+
+
+def _python_money(text):
+    """The money rules written directly in Python, for comparison."""
+    import re
+    if text is None:
+        return None
+    s = re.sub(r"[$₹€£¥%,\s]", "", text)
+    if len(s) >= 2 and s.startswith("(") and s.endswith(")"):
+        s = "-" + s[1:-1]
+    if re.fullmatch(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?", s):
+        return float(s)
+    return None
+
+
+def test_parse_money_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(alphabet="0123456789$,.()-e %€ \t", max_size=12))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(samples)], "i int, v string")
+    got = {r["i"]: r["p"] for r in df.select("i", parse_money("v").alias("p")).collect()}
+    for i, text in enumerate(samples):
+        want = _python_money(text)
+        assert got[i] == want, repr(text)
