@@ -294,3 +294,28 @@ def publish_collections(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def duplicate_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages whose text repeats under another id in the same collection, with the id kept.
+
+    The kept id is the smallest per (collection, text), found by an aggregate
+    combined map-side and joined back, so a text repeated very often never
+    gathers its ids in one place.  One row per dropped passage.
+    """
+    passages = _passages(spark, base).select("passage_id", "collection", "text")
+    kept = passages.groupBy("collection", "text").agg(
+        F.min("passage_id").alias("kept_id"), F.count(F.lit(1)).alias("copies"))
+    return (passages.join(kept.where(F.col("copies") > 1), ["collection", "text"])
+            .where(F.col("passage_id") != F.col("kept_id"))
+            .select("collection", "passage_id", "kept_id", "copies"))
+
+
+DUPLICATE_PASSAGES_SQL = """
+SELECT p.collection, p.passage_id, k.kept_id, k.copies
+FROM passages p
+JOIN (SELECT collection, text, min(passage_id) AS kept_id, count(*) AS copies
+      FROM passages GROUP BY collection, text HAVING count(*) > 1) k
+  ON p.collection = k.collection AND p.text = k.text
+WHERE p.passage_id <> k.kept_id
+"""
