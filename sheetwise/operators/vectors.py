@@ -108,7 +108,9 @@ def knn(queries: DataFrame, candidates: DataFrame, k: int, metric: str = L2, cel
         q = q.select("query_id", unit("vector").alias("vector")).where(F.col("vector").isNotNull())
         c = c.select("id", unit("vector").alias("vector")).where(F.col("vector").isNotNull())
     size = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("d")).first()
-    if size["n"] and size["n"] * (size["d"] * 8 + 16) <= max_broadcast_bytes:
+    if not size["n"] or c.isEmpty():
+        return spark.createDataFrame([], "query_id long, rank int, id long, score double")
+    if size["n"] * (size["d"] * 8 + 16) <= max_broadcast_bytes:
         hits = _broadcast_search(q, c, k)
     else:
         hits = _cell_search(q, c, k, cells, first_probe)
@@ -198,7 +200,8 @@ def assign_cells(vectors: DataFrame, cells: int = 64, seed: int = 7, polish_roun
     spark = vectors.sparkSession
     ship_package(spark)
     data = vectors.select("id", "vector").persist()
-    model = KMeans(k=cells, seed=seed, maxIter=40, tol=1e-6, featuresCol="features").fit(
+    k = _cluster_count(data, cells, data.count())
+    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="features").fit(
         data.withColumn("features", array_to_vector("vector")))
     centers = np.array(model.clusterCenters(), dtype=np.float64)
     assigned = None
@@ -232,6 +235,19 @@ MAX_BLOCK_VECTORS = 20_000
 INDEX_FIT_ROWS = 100_000
 
 
+def _cluster_count(data: DataFrame, wanted: int, n: int) -> int:
+    """``wanted`` clusters, capped by the rows and, for small inputs, by the distinct vectors.
+
+    MLlib k-means needs at least as many distinct points as clusters; with
+    ten or more rows per cluster that holds for any realistic data, so the
+    exact distinct count is only taken when the input is small.
+    """
+    k = max(1, min(wanted, n))
+    if n < 10 * wanted:
+        k = max(1, min(k, data.select("vector").distinct().count()))
+    return k
+
+
 class CellIndex:
     """Vectors stored by cell, the centroid matrix, each cell's radius and sub-block count."""
 
@@ -272,7 +288,7 @@ def index_cells(vectors: DataFrame, cells: int | None = None, seed: int = 7,
     n = data.count()
     if n == 0:
         raise ValueError("no vectors to index")
-    k = max(1, min(cells or int(round(n ** 0.5)), 4096, n))
+    k = _cluster_count(data, min(cells or int(round(n ** 0.5)), 4096), n)
     fit = data if n <= fit_rows else data.sample(fraction=fit_rows / n, seed=seed)
     model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="features").fit(
         fit.withColumn("features", array_to_vector("vector")))
