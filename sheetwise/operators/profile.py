@@ -97,14 +97,19 @@ def quote_name(name: str) -> str:
     return f'"{name}"' if (" " in name or "(" in name) else name
 
 
-def schema_context(df: DataFrame, table_name: str, order: list[Column], examples: int = 2) -> DataFrame:
+def schema_context(df: DataFrame, table_name: str, order: list[Column], examples: int = 2,
+                   columns: list[str] | None = None) -> DataFrame:
     """Prompt text for one table: a ``Table:`` line, then one line per column.
 
     Each column line reads ``- COL (TYPE): e.g. V1, V2`` with the first
-    ``examples`` non-null values in storage order.
+    ``examples`` non-null values in storage order.  ``columns`` names the
+    data columns to describe (default: all but the storage-position columns).
     """
     spark = df.sparkSession
-    fields = [f for f in df.schema.fields if not f.name.startswith("_stored_")]
+    wanted = columns if columns is not None else [f.name for f in df.schema.fields
+                                                  if not f.name.startswith("_stored_")]
+    by_name = {f.name: f for f in df.schema.fields}
+    fields = [by_name[c] for c in wanted]
     names = [f.name for f in fields]
     heads = spark.createDataFrame(
         [(i + 1, f"- {quote_name(f.name)} ({type_name(f.dataType)}): e.g. ") for i, f in enumerate(fields)],
