@@ -57,20 +57,30 @@ def _count_and_replace(err: UnicodeDecodeError):
 codecs.register_error("sheetwise_count_replace", _count_and_replace)
 
 
-def decode_text(content: bytes, mode: str) -> tuple[str | None, str, int]:
-    """Text of a file, the encoding used and the number of U+FFFD introduced.
+CHUNK = 1 << 20
 
-    Returns ``None`` as text when the mode rejects invalid UTF-8.
-    """
-    body = content[len(BOM):] if content.startswith(BOM) else content
+
+def is_valid_utf8(content: bytes) -> bool:
+    """Whether the bytes decode as UTF-8 (a leading byte-order mark allowed), checked in chunks."""
+    decoder = codecs.getincrementaldecoder("utf-8-sig")()
+    view = memoryview(content)
     try:
-        return body.decode("utf-8"), "utf-8", 0
+        for start in range(0, len(view), CHUNK):
+            decoder.decode(view[start:start + CHUNK], final=False)
+        decoder.decode(b"", final=True)
+        return True
     except UnicodeDecodeError:
-        if mode != LOSSY:
-            return None, "invalid", 0
-    _replacements[0] = 0
-    text = body.decode("utf-8", errors="sheetwise_count_replace")
-    return text, "utf-8-lossy", _replacements[0]
+        return False
+
+
+def text_stream(content: bytes, lossy: bool) -> io.TextIOWrapper:
+    """The file as a stream of text: a byte-order mark is dropped, line endings are kept.
+
+    With ``lossy`` each invalid byte sequence becomes U+FFFD and is counted;
+    the text is decoded chunk by chunk, never held whole.
+    """
+    errors = "sheetwise_count_replace" if lossy else "strict"
+    return io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors=errors, newline="")
 
 
 def header_names(raw: list[str]) -> list[str]:
@@ -94,44 +104,47 @@ def header_names(raw: list[str]) -> list[str]:
     return out
 
 
-def _records(text: str) -> Iterator[list[str]]:
-    for rec in csv.reader(io.StringIO(text, newline="")):
+def _records(stream) -> Iterator[list[str]]:
+    for rec in csv.reader(stream):
         if rec:
             yield rec
 
 
 def parse_file(content: bytes, mode: str):
-    """Yields ``("file", facts)`` once, first, then ``("record", index, cells, n)``.
+    """Yields ``("file", facts)`` once, first, then ``("record", index, header, cells, n)``.
 
     The file facts hold ``status`` (``ok``, ``empty``, ``invalid_utf8`` or
     ``too_many_fields``), the encoding, replacements, header and row count.
+    The text is streamed; replacements are final once all records are read.
     """
     if not content:
         yield "file", ("empty", None, 0, None, 0, 0)
         return
-    text, encoding, replaced = decode_text(content, mode)
-    if text is None:
-        yield "file", ("invalid_utf8", encoding, 0, None, 0, 0)
+    valid = is_valid_utf8(content)
+    if not valid and mode != LOSSY:
+        yield "file", ("invalid_utf8", "invalid", 0, None, 0, 0)
         return
-    records = _records(text)
+    encoding = "utf-8" if valid else "utf-8-lossy"
+    _replacements[0] = 0
+    records = _records(text_stream(content, lossy=not valid))
     first = next(records, None)
     if first is None:
-        yield "file", ("empty", encoding, replaced, None, 0, 0)
+        yield "file", ("empty", encoding, _replacements[0], None, 0, 0)
         return
     header = header_names(first)
     width = len(header)
     if mode == STRICT:
         rows, widest = 0, 0
-        for rec in _records(text):
+        for rec in _records(text_stream(content, lossy=False)):
             rows += 1
             widest = max(widest, len(rec))
         rows -= 1
         if widest > width:
-            yield "file", ("too_many_fields", encoding, replaced, header, rows, widest)
+            yield "file", ("too_many_fields", encoding, 0, header, rows, widest)
             return
-        yield "file", ("ok", encoding, replaced, header, rows, widest)
+        yield "file", ("ok", encoding, 0, header, rows, widest)
     else:
-        yield "file", ("ok", encoding, replaced, header, None, None)
+        yield "file", ("ok", encoding, None, header, None, None)
     na = set(NA_TOKENS) if mode == STRICT else set()
     for i, rec in enumerate(records):
         cells = [None if (v == "" or v in na) else v for v in rec[:width]]
@@ -140,6 +153,11 @@ def parse_file(content: bytes, mode: str):
         yield "record", i, header, cells, len(rec)
 
 
+def replacements_so_far() -> int:
+    """U+FFFD characters introduced while decoding the file being parsed."""
+    return _replacements[0]
+
+
 def _record_batches(batches: Iterator[pd.DataFrame], mode: str) -> Iterator[pd.DataFrame]:
     buf: dict[str, list] = {"upload_id": [], "row_index": [], "header": [], "cells": [], "n_fields": []}
     for batch in batches:
@@ -173,6 +191,7 @@ def _file_batches(batches: Iterator[pd.DataFrame], mode: str) -> Iterator[pd.Dat
                 for item in parts:
                     rows += 1
                     widest = max(widest, item[4])
+                replaced = replacements_so_far()
             out.append((int(uid), status, encoding, replaced, header, rows, widest))
         yield pd.DataFrame(out, columns=["upload_id", "status", "encoding", "replaced", "header", "rows",
                                          "max_fields"])

@@ -42,7 +42,7 @@ def test_invalid_utf8_modes():
     content = "name\nCafé\n".encode("latin-1")
     assert _records(content, RAGGED)[0][0] == "invalid_utf8"
     facts, rows = _records(content, LOSSY)
-    assert facts[1] == "utf-8-lossy" and facts[2] == 1
+    assert facts[1] == "utf-8-lossy" and csv_files.replacements_so_far() == 1
     assert rows == [(0, ["Caf�"])]
 
 
@@ -64,5 +64,7 @@ def test_spark_records_and_facts(spark):
     assert recs[0]["header"] == ["a", "a.1", "Unnamed: 2"]
     facts = {r["upload_id"]: r for r in csv_files.csv_file_facts(files, RAGGED).collect()}
     assert facts[1]["rows"] == 2 and facts[2]["status"] == "empty" and facts[3]["status"] == "invalid_utf8"
+    lossy = {r["upload_id"]: r for r in csv_files.csv_file_facts(files, LOSSY).collect()}
+    assert lossy[3]["encoding"] == "utf-8-lossy" and lossy[3]["replaced"] == 1 and lossy[3]["rows"] == 1
     cells = csv_files.record_cells(csv_files.csv_records(files, LOSSY)).where(F.col("upload_id") == 1)
     assert cells.count() == 6
