@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from sheetwise.functions.parsing import BOOLEAN_TOKENS
 from sheetwise.operators import documents as docs
@@ -43,7 +45,9 @@ def _current_csv_bytes(sf_dir: str) -> dict[int, bytes]:
     return dict(zip(t["upload_id"], t["content"]))
 
 
-def test_ragged_reader_matches_csv_module(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_ragged_reader_matches_csv_module(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     want = {}
     for uid, content in _current_csv_bytes(sf001).items():
         try:
@@ -96,3 +100,25 @@ def test_missing_values_match_pandas(spark, sf001):
     want = {c: int(lines[c].isna().sum()) for c in lines.columns}
     want["*"] = sum(want.values())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_strict_reader_matches_pandas(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
+    import pandas as pd
+
+    from sheetwise.functions.parsing import NA_TOKENS
+
+    want = {}
+    for uid, content in _current_csv_bytes(sf001).items():
+        try:
+            frame = pd.read_csv(io.BytesIO(content), dtype=str, keep_default_na=False,
+                                na_values=NA_TOKENS + [""], encoding="utf-8")
+        except (pd.errors.ParserError, UnicodeDecodeError, pd.errors.EmptyDataError):
+            continue
+        for i, row in enumerate(frame.itertuples(index=False)):
+            for p, v in enumerate(row, start=1):
+                want[(int(uid), i, p)] = (frame.columns[p - 1], None if pd.isna(v) else v)
+    got = {(r["upload_id"], r["row_index"], r["position"]): (r["column"], r["value"])
+           for r in uploads.read_csv(spark, sf001).collect()}
+    assert got == want
