@@ -12,6 +12,7 @@ import pytest
 from sheetwise.functions.parsing import BOOLEAN_TOKENS
 from sheetwise.operators import documents as docs
 from sheetwise.plans import analytics, uploads
+from sheetwise.sources.csv_files import header_names
 
 
 def _greedy(texts: list[str]) -> list[str]:
@@ -122,3 +123,37 @@ def test_strict_reader_matches_pandas(spark, data_root, folder):
     got = {(r["upload_id"], r["row_index"], r["position"]): (r["column"], r["value"])
            for r in uploads.read_csv(spark, sf001).collect()}
     assert got == want
+
+
+def _python_records(sf_dir: str):
+    """(upload_id, path, row_index, header, cells) from the csv module, lossy UTF-8, blank lines skipped."""
+    t = pq.read_table(f"{sf_dir}/uploads.parquet").to_pandas()
+    t = t.sort_values(["modified_at", "upload_id"]).groupby("path").tail(1)
+    t = t[t["path"].str.lower().str.endswith(".csv") & (t["size_bytes"] > 0)]
+    for uid, path, content in zip(t["upload_id"], t["path"], t["content"]):
+        text = content.decode("utf-8-sig", errors="replace")
+        recs = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        if not recs:
+            continue
+        header = header_names(recs[0])
+        for i, rec in enumerate(recs[1:]):
+            cells = [v if v != "" else None for v in (rec + [""] * len(header))[:len(header)]]
+            yield int(uid), path, i, header, cells
+
+
+def test_row_documents_and_record_text_match_python(spark, sf001):
+    records = list(_python_records(sf001))
+    want_docs = {}
+    for uid, path, i, header, cells in records:
+        lines = [f"{h}: {v}" for h, v in zip(header, cells) if v is not None]
+        if lines:
+            want_docs[(uid, i)] = "\n".join(lines).strip()
+    got_docs = {(r["upload_id"], r["row_index"]): r["text"] for r in uploads.row_documents(spark, sf001).collect()}
+    assert got_docs == want_docs
+    want_text = {}
+    for uid, path, i, header, cells in records:
+        name = path.rsplit("/", 1)[-1]
+        pairs = ", ".join(f"{h}={'nan' if v is None else v}" for h, v in zip(header, cells))
+        want_text[(uid, i + 1)] = f"File: {name}, Row: {i + 1}\nData: {pairs}\n\n"
+    got_text = {(r["upload_id"], r["row_number"]): r["text"] for r in uploads.record_text(spark, sf001).collect()}
+    assert got_text == want_text
