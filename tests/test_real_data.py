@@ -157,3 +157,53 @@ def test_row_documents_and_record_text_match_python(spark, sf001):
         want_text[(uid, i + 1)] = f"File: {name}, Row: {i + 1}\nData: {pairs}\n\n"
     got_text = {(r["upload_id"], r["row_number"]): r["text"] for r in uploads.record_text(spark, sf001).collect()}
     assert got_text == want_text
+
+
+def _money(text):
+    import re
+    s = re.sub(r"[$₹€£¥%,\s]", "", text)
+    if len(s) >= 2 and s.startswith("(") and s.endswith(")"):
+        s = "-" + s[1:-1]
+    return float(s) if re.fullmatch(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?", s) else None
+
+
+def test_cleaning_report_matches_pandas(spark, sf001):
+    orgs = pq.read_table(f"{sf001}/organizations.parquet").to_pandas()
+    noise = r"[$₹€£¥%,\s]"
+    want = []
+    for col in orgs.columns:
+        values = orgs[col]
+        if values.dtype != object:
+            nulls = int(values.isna().sum())
+            if nulls:
+                want.append((col, "null", "0", f"Filled {nulls} null values with 0"))
+            continue
+        present = values.dropna().astype(str)
+        sample = present.head(100)
+        n = len(sample)
+        if n == 0:
+            want.append((col, "String", "String", "All null values"))
+            continue
+        cleaned = sample.str.replace(noise, "", regex=True)
+        b = int(sample.str.strip().str.lower().isin(BOOLEAN_TOKENS).sum())
+        i = int(cleaned.str.fullmatch(r"-?[0-9]+").sum())
+        f = int(cleaned.str.fullmatch(r"-?[0-9]+\.?[0-9]*").sum())
+        all_parse = bool(present.str.replace(r"[^0-9-]", "", regex=True).str.fullmatch(r"-?[0-9]+").all())
+        nulls = int(values.isna().sum())
+        if b * 5 > n * 4:
+            want += [(col, "String", "Boolean", "Converted to Boolean")]
+            fill = ("False", nulls)
+        elif i * 5 > n * 4 and all_parse:
+            want += [(col, "String", "Int64", "Converted to Integer")]
+            fill = ("0", nulls)
+        elif f * 5 > n * 4:
+            want += [(col, "String", "Float64", "Converted to Float")]
+            fill = ("0", nulls + int(sum(_money(v) is None for v in present)))
+        else:
+            want += [(col, "String", "String", "Kept as String")]
+            fill = None
+        if fill and fill[1]:
+            want.append((col, "null", fill[0], f"Filled {fill[1]} null values with {fill[0]}"))
+    got = [(r["column"], r["from_type"], r["to_type"], r["action"])
+           for r in analytics.cleaning_report(spark, sf001).orderBy("seq").collect()]
+    assert got == want
