@@ -39,6 +39,7 @@ def test_ragged_rows_and_strict_rejection():
 
 
 def test_invalid_utf8_modes():
+    # Made-up Latin-1 bytes: not valid UTF-8 on purpose.
     content = "name\nCafé\n".encode("latin-1")
     assert _records(content, RAGGED)[0][0] == "invalid_utf8"
     facts, rows = _records(content, LOSSY)
@@ -53,6 +54,7 @@ def test_empty_and_header_only():
 
 
 def test_spark_records_and_facts(spark):
+    # Made-up files: a repeated and an empty header name, an empty file, and a stray invalid byte.
     files = spark.createDataFrame([
         (1, b"a,a,\n1,2,3\n,,\n"),
         (2, b""),
