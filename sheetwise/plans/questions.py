@@ -151,6 +151,19 @@ def answer_questions_routed(spark: SparkSession, base: str) -> DataFrame:
     return answer_routed(spark, base, _questions(spark, base), attempts_dir)
 
 
+def answers_by_route(spark: SparkSession, base: str) -> DataFrame:
+    """Per route and table hint: questions, answered questions and SQL successes.
+
+    A report to watch the router and the SQL success rate together; it
+    aggregates the routed answers, one row per (route, table_hint).
+    """
+    routed = answer_questions_routed(spark, base)
+    hints = _questions(spark, base).select("question_id", "table_hint")
+    return routed.join(hints, "question_id").groupBy("route", "table_hint").agg(
+        F.count(F.lit(1)).alias("questions"), F.count("answer").alias("answered"),
+        F.count_if(F.coalesce(F.col("succeeded"), F.lit(False))).alias("sql_succeeded"))
+
+
 def run_sql(spark: SparkSession, base: str) -> DataFrame:
     """Free SQL written by a person over the loaded tables, run through the query guard."""
     register_tables(spark, base, QUERY_TABLES + ["products"])

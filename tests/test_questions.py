@@ -100,3 +100,17 @@ def test_final_attempt_keeps_last_statement(spark):
     ).withColumn("columns", F.lit(None).cast("array<string>"))
     got = {r["question_id"]: (r["attempts"], r["sql"], r["succeeded"]) for r in qa.final_attempts(attempts).collect()}
     assert got == {1: (3, "SELECT b", False), 2: (1, "SELECT 1", True)}
+
+
+def test_answers_by_route_is_consistent(spark, sf0001):
+    from sheetwise.plans import questions as plans_questions
+
+    rows = plans_questions.answers_by_route(spark, sf0001).collect()
+    asked = spark.read.parquet(f"{sf0001}/questions.parquet").count()
+    assert sum(r["questions"] for r in rows) == asked
+    for r in rows:
+        assert r["answered"] <= r["questions"]
+        if r["route"] != "sql":
+            assert r["sql_succeeded"] == 0
+        if r["route"] == "invalid":
+            assert r["answered"] == 0
