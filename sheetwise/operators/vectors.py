@@ -404,15 +404,21 @@ def _score(pairs: DataFrame, index: CellIndex, k: int) -> DataFrame:
             .applyInPandas(_block_top(k), "query_id long, id long, score double"))
 
 
+def cell_counts(cell_vectors: DataFrame) -> dict[int, int]:
+    """Members per cell; one entry per cell."""
+    return {int(r["cell"]): int(r["count"]) for r in cell_vectors.groupBy("cell").count().collect()}
+
+
 def probe(queries: DataFrame, cell_vectors: DataFrame, centers: np.ndarray, k: int, nprobe: int,
-          max_block: int = MAX_BLOCK_VECTORS) -> DataFrame:
+          max_block: int = MAX_BLOCK_VECTORS, counts: dict[int, int] | None = None) -> DataFrame:
     """Approximate top ``k`` by squared L2, probing the ``nprobe`` nearest cells.
 
     ``queries``: ``query_id, vector``; ``cell_vectors``: ``id, vector, cell``
-    as stored by ``assign_cells``.  Returns ``query_id, rank, id, score``.
+    as stored by ``assign_cells``; ``counts`` (from ``cell_counts``) saves a
+    pass when probing one index repeatedly.  Returns ``query_id, rank, id, score``.
     """
     ship_package(queries.sparkSession)
-    counts = {int(r["cell"]): int(r["count"]) for r in cell_vectors.groupBy("cell").count().collect()}
+    counts = counts if counts is not None else cell_counts(cell_vectors)
     radii = np.array([0.0 if i in counts else -1.0 for i in range(len(centers))])
     subs = {c: max(1, -(-m // max_block)) for c, m in counts.items()}
     index = CellIndex(cell_vectors.select("id", "vector", "cell"), centers, radii, subs)

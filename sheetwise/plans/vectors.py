@@ -199,8 +199,9 @@ def ann_recall_report(spark: SparkSession, base: str) -> DataFrame:
     exact.write.mode("overwrite").parquet(f"{out}/exact")
     exact = spark.read.parquet(f"{out}/exact")
     rows = []
+    counts = vec.cell_counts(stored)
     for nprobe in RECALL_PROBES:
-        hits = vec.probe(queries, stored, centers, ANN_K, nprobe).select("query_id", "id")
+        hits = vec.probe(queries, stored, centers, ANN_K, nprobe, counts=counts).select("query_id", "id")
         found = exact.join(hits, ["query_id", "id"], "left_semi")
         rows.append(found.groupBy("query_id").count().select(F.lit(nprobe).alias("nprobe"), "query_id", "count"))
     per = rows[0]
