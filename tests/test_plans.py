@@ -30,3 +30,13 @@ def test_projection_and_filter_reach_the_scan(spark, sf001):
 def test_samples_use_a_group_limit(spark, sf001):
     plan = _plan(analytics.column_samples(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_catalog_join_is_broadcast_by_size(spark, sf001):
+    plan = _plan(analytics.equi_join(spark, sf001))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_product_totals_combine_before_the_shuffle(spark, sf001):
+    plan = _plan(analytics.revenue_by_product(spark, sf001))
+    assert "partial_count" in plan and "partial_sum" in plan
