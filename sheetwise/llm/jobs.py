@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetwise.llm.exact_duplicates import find_exact_duplicates
+from sheetwise.llm.near_duplicates import find_near_duplicates
 from sheetwise.llm.packing import pack_documents
 from sheetwise.llm.token_files import read_token_files, write_token_files
 from sheetwise.llm.token_lengths import length_histogram
@@ -43,3 +44,8 @@ def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token_id_files")
     write_token_files(spark, documents(spark, base_dir), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return read_token_files(spark, path).drop("ids")
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their 5-word shingles, over any chain of links."""
+    return find_near_duplicates(spark, documents(spark, base_dir))
