@@ -75,23 +75,27 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words, split at ASCII white space and row bounds, and each row's first word.
-
-    The third array has one entry more than there are rows.
-    """
-    solid = ~WHITE[data]
+def runs(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of true bytes that stay within a row."""
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
-    stops = np.zeros(len(data) + 1, dtype=bool)
+    stops = np.zeros(len(solid) + 1, dtype=bool)
     stops[1:] = solid
     stops[1:-1] &= ~solid[1:]
     inner = offsets[1:-1]
-    inner = inner[(inner > 0) & (inner < len(data))]
+    inner = inner[(inner > 0) & (inner < len(solid))]
     begins[inner] = solid[inner]
     stops[inner] = solid[inner - 1]
-    starts = np.flatnonzero(begins)
-    return starts, np.flatnonzero(stops), np.searchsorted(starts, offsets)
+    return np.flatnonzero(begins), np.flatnonzero(stops)
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, split at ASCII white space and row bounds, and each row's first word.
+
+    The third array has one entry more than there are rows.
+    """
+    starts, ends = runs(~WHITE[data], offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

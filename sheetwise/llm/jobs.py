@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetwise.llm.exact_duplicates import find_exact_duplicates
 from sheetwise.llm.near_duplicates import find_near_duplicates
 from sheetwise.llm.packing import pack_documents
+from sheetwise.llm.quality import THRESHOLD, score_quality
+from sheetwise.llm.secrets import KINDS, find_secrets
 from sheetwise.llm.token_files import read_token_files, write_token_files
 from sheetwise.llm.token_lengths import length_histogram
 from sheetwise.session import new_run_dir
@@ -49,3 +52,20 @@ def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 5-word shingles, over any chain of links."""
     return find_near_duplicates(spark, documents(spark, base_dir))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document's text; a fifth of the documents is held out from fitting, to measure the scores."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out).selectExpr("doc_id id", "quality label")
+    return score_quality(spark, documents(spark, base_dir), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets per document: counts of each fixed pattern, a digest of the pattern spans, and all spans as text."""
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    fixed = F.filter("secrets", lambda s: s["kind"] != KINDS[-1])
+    return find_secrets(spark, documents(spark, base_dir)).select(
+        "doc_id", *map(count, KINDS), F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
