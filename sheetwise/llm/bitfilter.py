@@ -45,3 +45,17 @@ def as_array(marked: DataFrame, bits: int) -> np.ndarray:
         at = row["bitmap_row"] * _ROW_BITS // 8
         packed[at: at + len(row["bitmap"])] = np.frombuffer(row["bitmap"], np.uint8)
     return packed
+
+
+def without_ids(docs: DataFrame, id_col: str, dropped: DataFrame, home: str, bits: int = FILTER_BITS) -> DataFrame:
+    """``docs`` without the rows whose id is in the only column of ``dropped``; rows without an id stay.
+
+    Rows that the ids' filter rules out pass straight through; only the others
+    are shuffled for an exact join.  The filter is written below ``home``.
+    """
+    dropped = dropped.toDF("_dropped")
+    mark(dropped.select(slot_of(F.col("_dropped"), bits).alias("slot"))).write.parquet(f"{home}/dropped-filter")
+    marked = docs.sparkSession.read.parquet(f"{home}/dropped-filter")
+    probed = maybe_in(docs, slot_of(F.col(id_col).cast("long"), bits), marked, "_maybe")
+    checked = probed.where("_maybe").join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return probed.where("not _maybe").unionByName(checked).select(docs.columns)

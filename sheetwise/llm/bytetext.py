@@ -42,13 +42,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SpanHasher:
-    """Hashes any span of one byte array in constant time from running sums."""
+    """Hashes any span of one array of bytes or 64-bit hashes in constant time from running sums."""
 
     def __init__(self, data: np.ndarray):
         size = 1 << max(12, int(len(data) + 1).bit_length())
         up, self._down = _powers(size)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=self._sums[1:])
+        values = _BYTE_VALUE[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * up[: len(data)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix64((self._sums[ends] - self._sums[starts]) * self._down[starts])

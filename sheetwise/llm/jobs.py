@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.llm.decontamination import find_benchmark_leaks
 from sheetwise.llm.exact_duplicates import find_exact_duplicates
 from sheetwise.llm.near_duplicates import find_near_duplicates
 from sheetwise.llm.packing import pack_documents
@@ -69,3 +70,9 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     fixed = F.filter("secrets", lambda s: s["kind"] != KINDS[-1])
     return find_secrets(spark, documents(spark, base_dir)).select(
         "doc_id", *map(count, KINDS), F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, as it is or with other numbers, names and units."""
+    benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    return find_benchmark_leaks(spark, documents(spark, base_dir), benchmark)
