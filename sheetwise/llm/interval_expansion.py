@@ -15,18 +15,29 @@ from sheetwise.llm.bytetext import ranges
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of a byte array in sorted order, by prefix doubling."""
-    n, length = len(text), 4
+    n, length = len(text), 7  # as many characters as fit a 64-bit key
     padded = np.concatenate((text.astype(np.int64) + 1, np.zeros(length, np.int64)))
-    key = ((padded[:n] * 257 + padded[1: n + 1]) * 257 + padded[2: n + 2]) * 257 + padded[3: n + 3]
+    key = padded[:n].copy()
+    for k in range(1, length):
+        key = key * 257 + padded[k: n + k]
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:n])
+    rank = np.zeros(n + 1, np.int64)  # a suffix's rank is where its group of ties starts, plus 1
+    rank[order] = np.repeat(first, np.diff(np.append(first, n))) + 1
     while True:
-        order = np.argsort(key, kind="stable")
-        ranked = np.zeros(n, np.int64)
-        ranked[1:] = np.cumsum(key[order[1:]] != key[order[:-1]])
-        if n == 0 or ranked[-1] == n - 1:
+        group = rank[order]
+        tied = np.zeros(n + 1, dtype=bool)
+        tied[1:n] = group[1:] == group[:-1]
+        at = np.flatnonzero(tied[:-1] | tied[1:])
+        if not len(at):
             return order
-        rank = np.zeros(n + length, np.int64)
-        rank[order] = ranked + 1
-        key = rank[:n] * (n + 1) + rank[length: n + length]
+        following = rank[np.minimum(order[at] + length, n)]
+        key = group[at] * (n + 1) + following
+        by = np.argsort(key)
+        order[at], key = order[at[by]], key[by]
+        new = np.concatenate(([True], key[1:] != key[:-1]))
+        rank[order[at]] = at[np.flatnonzero(new)[np.cumsum(new) - 1]] + 1
         length *= 2
 
 

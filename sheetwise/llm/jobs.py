@@ -12,6 +12,7 @@ from sheetwise.llm.exact_duplicates import find_exact_duplicates
 from sheetwise.llm.near_duplicates import find_near_duplicates
 from sheetwise.llm.packing import pack_documents
 from sheetwise.llm.quality import THRESHOLD, score_quality
+from sheetwise.llm.repeated_text import remove_repeats
 from sheetwise.llm.secrets import KINDS, find_secrets
 from sheetwise.llm.token_files import read_token_files, write_token_files
 from sheetwise.llm.token_lengths import length_histogram
@@ -52,7 +53,7 @@ def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 5-word shingles, over any chain of links."""
-    return find_near_duplicates(spark, documents(spark, base_dir))
+    return find_near_duplicates(spark, documents(spark, base_dir), percent=85)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,3 +77,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a benchmark question, as it is or with other numbers, names and units."""
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
     return find_benchmark_leaks(spark, documents(spark, base_dir), benchmark)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document loses when passages of 100 bytes that occur earlier in the corpus are removed."""
+    return remove_repeats(spark, documents(spark, base_dir)).drop("kept")

@@ -19,15 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwise.llm.bitfilter import mark, maybe_in, slot_of
+from sheetwise.llm.bitfilter import mark, maybe_in, slot_of, without_ids
 from sheetwise.llm.bytetext import mix64, row_sums, text_slices
 from sheetwise.llm.components import connected_components
 from sheetwise.llm.shingles import shingle_sets
 from sheetwise.session import new_run_dir, ship_package
 
-#: Keys on each side and MinHash values in a key: a link at 0.85 is missed about once in 1,000 pairs.
+#: Similarity from which documents are linked, in percent.
+PERCENT = 80
+#: Keys on each side and MinHash values in a key: a link at 0.85 is missed about once in 1,000 pairs,
+#: one at 0.8 once in 150.
 COLLECTION, KEY_HASHES = 8, 3
-#: Bits of the 96-bit sketch in which linked documents may differ: five deviations above the mean at 0.85.
+#: Bits of the 96-bit sketch in which linked documents may differ: over four deviations above the mean at 0.85.
 SKETCH_DISTANCE = 23
 #: Slots of the filter that picks the texts to compare in full: 2 MiB.
 COMPARED_BITS = 1 << 24
@@ -93,7 +96,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(_linked(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"))
 
 
-def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85, text: str = "text",
+def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, text: str = "text",
                          id_col: str = "doc_id") -> DataFrame:
     """One row per document: id, n_shingles, component_id and kept.
 
@@ -158,3 +161,12 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
     return signed.select("id", "n_shingles", *prints).join(of_set, prints, "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, text: str = "text",
+                         id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest id; rows without an id stay."""
+    home = new_run_dir(spark, "near_duplicates")
+    find_near_duplicates(spark, docs, percent, text, id_col).where("not kept").select(id_col).distinct().write.parquet(
+        f"{home}/dropped")
+    return without_ids(docs, id_col, spark.read.parquet(f"{home}/dropped"), home)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.llm.bitfilter import without_ids
 from sheetwise.llm.bytetext import SpanHasher, row_sums, text_slices, words
 from sheetwise.session import new_run_dir, ship_package
 
@@ -162,3 +163,12 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, text:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(x))], ["id", "score"])
 
     return vectors.mapInArrow(apply, "id long, score double").withColumnRenamed("id", id_col)
+
+
+def drop_poor_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
+                        text: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without those that score below ``threshold``; rows without an id stay."""
+    home = new_run_dir(spark, "quality")
+    poor = score_quality(spark, docs, labels, text, id_col).where(F.col("score") < threshold).select(id_col).distinct()
+    poor.write.parquet(f"{home}/poor")
+    return without_ids(docs, id_col, spark.read.parquet(f"{home}/poor"), home)

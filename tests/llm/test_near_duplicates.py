@@ -44,7 +44,7 @@ def test_groups_match_all_pairs(spark, make_docs):
     ids = rng.sample(range(10_000), len(texts))
     sets = [shingles(t) for t in texts]
     want = components(ids, sets)
-    got = {r["doc_id"]: r for r in find_near_duplicates(spark, make_docs(texts, ids)).collect()}
+    got = {r["doc_id"]: r for r in find_near_duplicates(spark, make_docs(texts, ids), percent=85).collect()}
     assert sorted(got) == sorted(ids)
     for i, s in zip(ids, sets):
         assert (got[i]["n_shingles"], got[i]["component_id"], got[i]["kept"]) == (len(s), want[i], want[i] == i)
