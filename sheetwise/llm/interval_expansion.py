@@ -12,6 +12,9 @@ import numpy as np
 
 from sheetwise.llm.bytetext import ranges
 
+#: Longest interval that is read entry by entry.
+READ_THROUGH = 256
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of a byte array in sorted order, by prefix doubling."""
@@ -62,12 +65,20 @@ def shared_prefix_runs(text: np.ndarray, least: int) -> tuple[np.ndarray, np.nda
     boundary = np.zeros(n + 2, dtype=bool)
     boundary[[0, n + 1]] = True
     low, high = np.array([0]), np.array([n + 1])
+    edges = np.flatnonzero(np.concatenate(([True], ~same, [True])))
     for _ in range(least):
-        sizes = high - low
-        at = ranges(low, sizes)
         # One new interval per interval and character in it, from its first to its last occurrence.
-        new_low = np.sort(step[at[before[at] < np.repeat(low, sizes)]])
-        new_high = np.sort(step[at[after[at] >= np.repeat(high, sizes)]]) + 1
+        # Short intervals are read through; in long ones each character's sorted places are searched.
+        sizes = high - low
+        short = sizes <= READ_THROUGH
+        at = ranges(low[short], sizes[short])
+        new_low = [step[at[before[at] < np.repeat(low[short], sizes[short])]]]
+        new_high = [step[at[after[at] >= np.repeat(high[short], sizes[short])]] + 1]
+        for a, b in zip(edges[:-1], edges[1:]) if not short.all() else ():
+            from_, to = (a + np.searchsorted(by_character[a:b], bound[~short]) for bound in (low, high))
+            new_low.append(from_[to > from_])
+            new_high.append(to[to > from_])
+        new_low, new_high = np.sort(np.concatenate(new_low)), np.sort(np.concatenate(new_high))
         new = ~boundary[new_high]
         low, high = new_low[new], new_high[new]
         boundary[high] = True

@@ -144,5 +144,6 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
     schema = pa.schema([(c.split()[0], pa.int64()) for c in PIECES.split(", ")] + [("ids", pa.binary())] * with_ids)
     shards = max(1, -(-total // SHARD_TOKENS))
     shard = F.pmod(F.xxhash64("id", "ids"), F.lit(shards))
-    return (tokens.select(shard.alias("shard"), "id", "ids").groupBy("shard")
+    return (tokens.select(shard.alias("shard"), "id", "ids")
+            .repartition(shards, "shard").groupBy("shard")  # few bytes, much work: not to be coalesced
             .applyInArrow(pack, PIECES + ", ids binary" * with_ids).withColumnRenamed("id", id_col))

@@ -131,7 +131,8 @@ def _repeats_by_expansion(segments: DataFrame, batches: int) -> DataFrame:
                          "start": pa.array(table.column("start").to_numpy()[owner[at]] + at - first[owner[at]]),
                          "size": pa.array(until - at + PASSAGE)})
 
-    return (segments.withColumn("batch", F.pmod(F.xxhash64("anchor"), F.lit(batches))).groupBy("batch")
+    return (segments.withColumn("batch", F.pmod(F.xxhash64("anchor"), F.lit(batches)))
+            .repartition(batches, "batch").groupBy("batch")  # few bytes, much work: not to be coalesced
             .applyInArrow(expand, "id long, start long, size long"))
 
 

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from sheetwise.llm import interval_expansion
 from sheetwise.llm.interval_expansion import shared_prefix_runs
 from sheetwise.llm.repeated_text import remove_repeats
 
@@ -55,7 +56,9 @@ def test_empty_table(spark, make_docs):
     assert remove_repeats(spark, make_docs(["a"]).where("false")).count() == 0
 
 
-def test_interval_expansion_matches_sorted_suffixes():
+@pytest.mark.parametrize("read_through", [3, 256])
+def test_interval_expansion_matches_sorted_suffixes(monkeypatch, read_through):
+    monkeypatch.setattr(interval_expansion, "READ_THROUGH", read_through)
     rng = np.random.default_rng(0)
     for _ in range(200):
         text = rng.integers(0, rng.integers(2, 6), rng.integers(0, 60)).astype(np.uint8)
