@@ -32,7 +32,8 @@ from sheetwise.functions.vectors import DIM, HashingEmbedder, is_finite_array
 from sheetwise.session import new_run_dir, ship_package
 
 L2, COSINE = "l2", "cosine"
-CANDIDATE_MARGIN = 8
+#: Entries of one distance matrix; queries are scored in tiles of this size.
+TILE_ENTRIES = 1 << 22
 
 
 # ---------------------------------------------------------------- embedding
@@ -119,25 +120,34 @@ def knn(queries: DataFrame, candidates: DataFrame, k: int, metric: str = L2, cel
     return hits.select("query_id", F.col("rank").cast("int"), "id", "score")
 
 
-def _local_top(ids_q: np.ndarray, mat_q: np.ndarray, k: int):
-    norms_q = np.einsum("ij,ij->i", mat_q, mat_q)
+def _nearest(ids_q: np.ndarray, mat_q: np.ndarray, ids_c: np.ndarray, mat_c: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` nearest candidates of every query by exact squared distance, ties by smaller id.
+
+    A matrix product gives rounded distances.  All candidates up to the k-th of
+    them, plus its rounding error, are measured exactly, so no tie is lost.
+    """
+    norms_c, frames = np.einsum("ij,ij->i", mat_c, mat_c), []
+    tile = max(1, TILE_ENTRIES // len(ids_c))
+    for start in range(0, len(ids_q), tile):
+        q = mat_q[start:start + tile]
+        norms_q = np.einsum("ij,ij->i", q, q)
+        rounded = norms_q[:, None] + norms_c[None, :] - 2.0 * q @ mat_c.T
+        last = min(k, len(ids_c)) - 1
+        error = 1e-12 * (norms_q + norms_c.max()) * max(1, mat_c.shape[1])
+        rows, cols = np.nonzero(rounded <= (np.partition(rounded, last, axis=1)[:, last] + error)[:, None])
+        diff = q[rows] - mat_c[cols]
+        frame = pd.DataFrame({"query_id": ids_q[start + rows], "id": ids_c[cols],
+                              "score": np.einsum("ij,ij->i", diff, diff)})
+        frames.append(frame.sort_values(["query_id", "score", "id"]).groupby("query_id", sort=False).head(k))
+    return pd.concat(frames)
 
+
+def _local_top(ids_q: np.ndarray, mat_q: np.ndarray, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty or len(ids_q) == 0:
                 continue
-            ids_c = batch["id"].to_numpy(dtype=np.int64)
-            mat_c = _stack(batch["vector"])
-            approx = norms_q[:, None] + np.einsum("ij,ij->i", mat_c, mat_c)[None, :] - 2.0 * mat_q @ mat_c.T
-            take = min(k + CANDIDATE_MARGIN, len(ids_c))
-            part = (np.argpartition(approx, take - 1, axis=1)[:, :take] if take < len(ids_c)
-                    else np.tile(np.arange(len(ids_c)), (len(ids_q), 1)))
-            q_rows = np.repeat(np.arange(len(ids_q)), part.shape[1])
-            c_rows = part.reshape(-1)
-            diff = mat_q[q_rows] - mat_c[c_rows]
-            frame = pd.DataFrame({"query_id": ids_q[q_rows], "id": ids_c[c_rows],
-                                  "score": np.einsum("ij,ij->i", diff, diff)})
-            yield frame.sort_values(["query_id", "score", "id"]).groupby("query_id", sort=False).head(k)
+            yield _nearest(ids_q, mat_q, batch["id"].to_numpy(dtype=np.int64), _stack(batch["vector"]), k)
     return run
 
 
@@ -314,21 +324,8 @@ def _block_top(k: int):
         if queries.empty or vectors.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
                 {"query_id": "int64", "id": "int64", "score": "float64"})
-        qid = queries["query_id"].to_numpy(dtype=np.int64)
-        qm = _stack(queries["qv"])
-        vid = vectors["id"].to_numpy(dtype=np.int64)
-        vm = _stack(vectors["vector"])
-        approx = (np.einsum("ij,ij->i", qm, qm)[:, None] + np.einsum("ij,ij->i", vm, vm)[None, :]
-                  - 2.0 * qm @ vm.T)
-        take = min(k + CANDIDATE_MARGIN, len(vid))
-        part = (np.argpartition(approx, take - 1, axis=1)[:, :take] if take < len(vid)
-                else np.tile(np.arange(len(vid)), (len(qid), 1)))
-        rows = np.repeat(np.arange(len(qid)), part.shape[1])
-        cols = part.reshape(-1)
-        diff = qm[rows] - vm[cols]
-        score = np.einsum("ij,ij->i", diff, diff)
-        frame = pd.DataFrame({"query_id": qid[rows], "id": vid[cols], "score": score})
-        return frame.sort_values(["query_id", "score", "id"]).groupby("query_id", sort=False).head(k)
+        return _nearest(queries["query_id"].to_numpy(dtype=np.int64), _stack(queries["qv"]),
+                        vectors["id"].to_numpy(dtype=np.int64), _stack(vectors["vector"]), k)
     return run
 
 

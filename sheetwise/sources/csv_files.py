@@ -28,6 +28,9 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import itertools
+import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -84,27 +87,26 @@ def text_stream(content: bytes, lossy: bool) -> io.TextIOWrapper:
 
 
 def header_names(raw: list[str]) -> list[str]:
-    """Column names from a header record, as the default reader names them.
+    """Column names from a header record; all are different.
 
-    An empty name becomes ``Unnamed: P`` (0-based position P); a repeated name
-    gets ``.1``, ``.2`` in order, skipping names already taken.
+    An empty cell at 0-based position P is called ``Unnamed: P``.  The first
+    column of a name keeps it; each further one gets the lowest number after a
+    point that no other header cell or column has.
     """
-    named = [h if h != "" else f"Unnamed: {i}" for i, h in enumerate(raw)]
-    taken: dict[str, int] = {}
-    out = []
-    for name in named:
-        seen = taken.get(name, 0)
-        final = name
-        while seen > 0:
-            taken[final] = seen + 1
-            final = f"{name}.{seen}"
-            seen = taken.get(final, 0)
-        taken[final] = seen + 1
-        out.append(final)
-    return out
+    cells = [cell or f"Unnamed: {position}" for position, cell in enumerate(raw)]
+    used, given, numbers = set(cells), {}, defaultdict(lambda: itertools.count(1))
+    written_first = sorted(range(len(raw)), key=lambda position: raw[position] == "")
+    for position in written_first:
+        name = cells[position]
+        if name in given.values():
+            name = next(free for n in numbers[name] if (free := f"{cells[position]}.{n}") not in used)
+            used.add(name)
+        given[position] = name
+    return [given[position] for position in range(len(raw))]
 
 
 def _records(stream) -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)  # a cell may be as long as its file
     for rec in csv.reader(stream):
         if rec:
             yield rec

@@ -16,7 +16,8 @@ def _records(content: bytes, mode: str):
 
 def test_header_names():
     assert header_names(["a", "a", ""]) == ["a", "a.1", "Unnamed: 2"]
-    assert header_names(["note", "note", "note.1"]) == ["note", "note.1", "note.1.1"]
+    assert header_names(["note", "note", "note.1"]) == ["note", "note.2", "note.1"]
+    assert header_names(["", "Unnamed: 0"]) == ["Unnamed: 0.1", "Unnamed: 0"]
     assert header_names(["x", "", "x", "x"]) == ["x", "Unnamed: 1", "x.1", "x.2"]
 
 
@@ -70,3 +71,24 @@ def test_spark_records_and_facts(spark):
     assert lossy[3]["encoding"] == "utf-8-lossy" and lossy[3]["replaced"] == 1 and lossy[3]["rows"] == 1
     cells = csv_files.record_cells(csv_files.csv_records(files, LOSSY)).where(F.col("upload_id") == 1)
     assert cells.count() == 6
+
+
+def test_long_cell_and_unclosed_quote():
+    # Made-up file bytes: a cell of 200,000 characters, and a quote that is never closed.
+    facts, rows = _records(b"a,b\n" + b"x" * 200_000 + b",2\n", RAGGED)
+    assert facts[0] == "ok" and [len(c) for c in rows[0][1]] == [200_000, 1]
+    facts, rows = _records(b'a,b\n1,"open ' + b"y" * 200_000, RAGGED)
+    assert facts[0] == "ok" and len(rows) == 1
+
+
+def test_header_names_match_pandas():
+    import io
+    import random
+
+    import pandas as pd
+
+    rng = random.Random(4)
+    for _ in range(300):
+        raw = [rng.choice(["a", "a.1", "a.2", "b", "", "Unnamed: 1", "a.1.1"]) for _ in range(rng.randrange(2, 7))]
+        frame = pd.read_csv(io.StringIO(",".join(raw) + "\n" + ",".join("1" * len(raw)) + "\n"), index_col=False)
+        assert header_names(raw) == list(frame.columns), raw

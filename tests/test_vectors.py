@@ -87,3 +87,15 @@ def test_embed_uses_the_callers_model(spark):
     assert [list(r["embedding"]) for r in rows] == [[1.0] * 4, [1.0] * 4]
     hashed = HashingEmbedder(8)(["red lamp", "red lamp", ""])
     assert np.allclose(hashed[0], hashed[1]) and not hashed[2].any()
+
+
+def test_equal_vectors_tie_by_id(spark):
+    from sheetwise.operators import vectors as ops
+
+    candidates = spark.createDataFrame([(k, [1.0, 2.0, 3.0]) for k in range(200)], "id long, vector array<double>").repartition(4)
+    queries = spark.createDataFrame([(1, [0.0, 0.5, 1.0]), (2, [1.0, 2.0, 3.0])], "query_id long, vector array<double>")
+    for limit in (1 << 20, 0):  # the broadcast search and the cell search
+        for metric in (ops.L2, ops.COSINE):
+            hits = ops.knn(queries, candidates, 7, metric, max_broadcast_bytes=limit).collect()
+            for query in (1, 2):
+                assert [h["id"] for h in sorted(hits, key=lambda h: h["rank"]) if h["query_id"] == query] == list(range(7))
