@@ -8,15 +8,19 @@ COLLECTION keys, about the square root of the MinHash work.
 Documents with equal sets become one node first.  Keys that no other node has
 are dropped before they are paired.  In each bucket of a table, every node is
 compared with the bucket's most connected node, so a bucket costs as many
-comparisons as it has nodes.  Members that such a centre does not join are
-compared with each other, unless their sketches rule a link out.
+comparisons as it has nodes.
+
+A member that its centre does not join can only be linked to others that differ
+from the centre in the same way.  So members are grouped again by centre and
+differing shingle, each group is compared with a centre of its own, and this
+repeats until no new comparison is left.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm.bitfilter import mark, maybe_in, slot_of, without_ids
@@ -30,8 +34,6 @@ PERCENT = 80
 #: Keys on each side and MinHash values in a key: a link at 0.85 is missed about once in 1,000 pairs,
 #: one at 0.8 once in 150.
 COLLECTION, KEY_HASHES = 8, 3
-#: Bits of the 96-bit sketch in which linked documents may differ: over four deviations above the mean at 0.85.
-SKETCH_DISTANCE = 23
 #: Slots of the filter that picks the texts to compare in full: 2 MiB.
 COMPARED_BITS = 1 << 24
 
@@ -39,7 +41,7 @@ _SIGNED = np.int64
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """For each (id, text): set size, set fingerprint, the keys of both sides and a sketch."""
+    """For each (id, text): set size, set fingerprint and the keys of both sides."""
     n_hashes = 2 * COLLECTION * KEY_HASHES
     seeds = mix64(np.arange(1, 2 * n_hashes + 1, dtype=np.uint64))
 
@@ -55,19 +57,15 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 keys = np.zeros((2 * COLLECTION, end - row), dtype=np.uint64)
                 for k in range(n_hashes):
                     keys[k // KEY_HASHES] = mix64(keys[k // KEY_HASHES] + least[k] + np.uint64(k))
-                sketch = np.zeros((2, end - row), dtype=np.uint64)
-                for k in range(n_hashes):
-                    sketch[k % 2] = (sketch[k % 2] << np.uint64(2)) | (least[k] & np.uint64(3))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, end - row), pa.array(np.diff(bounds)),
                      *(pa.array(x.view(_SIGNED)) for x in (row_sums(mix64(sets), bounds),
-                                                           row_sums(mix64(sets ^ seeds[0]), bounds), *sketch)),
+                                                           row_sums(mix64(sets ^ seeds[0]), bounds))),
                      pa.ListArray.from_arrays(np.arange(end - row + 1, dtype=np.int32) * 2 * COLLECTION,
                                               keys.T.ravel().view(_SIGNED))],
-                    ["id", "n_shingles", "print_a", "print_b", "sketch_a", "sketch_b", "keys"])
+                    ["id", "n_shingles", "print_a", "print_b", "keys"])
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, print_a long, print_b long, sketch_a long, sketch_b long,"
-                                 "keys array<long>")
+    return docs.mapInArrow(sign, "id long, n_shingles long, print_a long, print_b long, keys array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -83,17 +81,40 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(collect, "node long, shingles array<long>")
 
 
-def _linked(a: Column, b: Column, percent: int) -> Column:
-    shared = F.size(F.array_intersect(a, b))
-    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each pair (a, b) whether it is linked, by whole sets, and the shingles in which a differs from b.
 
+    Shingles that a lacks count only where a is the smaller set: a link that
+    they allow leads to another small set.
+    """
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    shared, smaller = F.size(F.array_intersect("x", "y")), F.size("x") < F.size("y")
+    lacking = F.when(smaller, F.array_except("y", "x")).otherwise(F.array().cast("array<long>"))
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (100 * shared >= percent * (F.size("x") + F.size("y") - shared)).alias("linked"),
+        F.size("x").alias("size"), F.size(F.array_except("x", "y")).alias("added"),
+        F.concat(F.array_except("x", "y"), lacking).alias("differs"))
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
-            .where(_linked(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"))
+
+def _next_pairs(compared: DataFrame, done: DataFrame, percent: int) -> DataFrame:
+    """Pairs not in ``done`` of nodes that differ from a common centre in the same shingle.
+
+    A node is left out if too much of its set is found in no other node of its
+    centre for any link.
+    """
+    key = ["b", "way"]
+    ways = compared.select("a", "b", "linked", "size", "added", F.posexplode("differs").alias("at", "way"))
+    common = ways.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key)
+    ways = ways.join(common, key)
+    alone = F.first("added") - F.sum((F.col("at") < F.col("added")).cast("int"))
+    able = ways.groupBy("a", "b").agg((100 * alone <= (100 - percent) * F.first("size")).alias("able")).where("able")
+    ways = ways.select("a", "linked", *key).join(able.select("a", "b"), ["a", "b"])
+    groups = ways.groupBy(*key).agg(F.min(F.struct(~F.col("linked"), "a")).alias("top"), F.count(F.lit(1)).alias("n"),
+                                    F.bool_and("linked").alias("settled")).where("n > 1 and not settled")
+    found = ways.join(groups, key).select("a", F.col("top.a").alias("b")).where("a <> b").distinct()
+    either = done.select("a", "b").union(done.select("b", "a"))
+    return found.join(either, ["a", "b"], "left_anti")
 
 
 def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, text: str = "text",
@@ -118,8 +139,7 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PE
     signed = stored(_signatures(texts), "signatures")
     prints = ["print_a", "print_b"]
     nodes = stored(signed.where("n_shingles > 0 and id is not null").groupBy(*prints).agg(
-        F.min("id").alias("node"), F.min_by(F.struct("n_shingles", "sketch_a", "sketch_b", "keys"), "id").alias("s"))
-        .select("node", *prints, "s.*"), "nodes")
+        F.min("id").alias("node"), F.min_by("keys", "id").alias("keys")), "nodes")
 
     keys = nodes.select("node", F.posexplode("keys").alias("at", "key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
@@ -138,24 +158,18 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PE
     used = mark(members.select(slot_of(F.col("node"), COMPARED_BITS).alias("slot")))
     wanted = maybe_in(texts.where("id is not null"), slot_of(F.col("id"), COMPARED_BITS), stored(used, "used"), "wanted")
     sets = stored(_sets(wanted.where("wanted").select("id", "text")), "sets")
-    links = stored(_confirmed(members.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")),
-                              sets, percent), "links")
+    pairs = stored(members.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(),
+                   "pairs-0")
+    done, links, turn = pairs, None, 0
+    while turn == 0 or pairs.limit(1).count():
+        compared = stored(_compared(pairs, sets, percent), f"compared-{turn}")
+        linked = compared.where("linked").select("a", "b")
+        links = linked if links is None else links.unionByName(linked)
+        turn += 1
+        pairs = stored(_next_pairs(compared, done, percent), f"pairs-{turn}")
+        done = done.unionByName(pairs)
     groups = connected_components(spark, links)
 
-    # Pairs that no centre has joined yet.
-    apart = (members.where("size > 2 and node <> centre").join(groups, "node", "left")
-             .select("bucket", "node", F.coalesce("component", "node").alias("component")))
-    mixed = apart.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = apart.join(mixed.select("bucket"), "bucket").join(
-        nodes.select("node", "n_shingles", "sketch_a", "sketch_b"), "node")
-    a, b = apart.alias("a"), apart.alias("b")
-    distance = sum(F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in ("sketch_a", "sketch_b"))
-    rest = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component"))
-                  & (100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles"))
-                  & (100 * F.col("b.n_shingles") >= percent * F.col("a.n_shingles")) & (distance <= SKETCH_DISTANCE))
-    more = _confirmed(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), sets, percent)
-    groups = connected_components(spark, links.unionByName(stored(more, "more")))
-
     of_set = nodes.join(groups, "node", "left").select(
         *prints, F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
