@@ -160,14 +160,13 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PE
     sets = stored(_sets(wanted.where("wanted").select("id", "text")), "sets")
     pairs = stored(members.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(),
                    "pairs-0")
-    done, links, turn = pairs, None, 0
+    turn = 0
     while turn == 0 or pairs.limit(1).count():
         compared = stored(_compared(pairs, sets, percent), f"compared-{turn}")
-        linked = compared.where("linked").select("a", "b")
-        links = linked if links is None else links.unionByName(linked)
-        turn += 1
+        # All rounds' tables are read as one, so that plans don't grow with the rounds.
+        done, turn = spark.read.schema(pairs.schema).parquet(f"{home}/pairs-*"), turn + 1
         pairs = stored(_next_pairs(compared, done, percent), f"pairs-{turn}")
-        done = done.unionByName(pairs)
+    links = spark.read.schema(compared.schema).parquet(f"{home}/compared-*").where("linked").select("a", "b")
     groups = connected_components(spark, links)
 
     of_set = nodes.join(groups, "node", "left").select(
