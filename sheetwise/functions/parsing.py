@@ -119,9 +119,17 @@ def four_digit_year(c) -> Column:
 
 
 def money_sum(c) -> Column:
-    """Sum of parsed money, exact in decimal arithmetic, reported as double.
+    """Sum of parsed money, reported as double; null without any amount.
 
     Adding doubles depends on the order rows arrive in, so totals would vary
-    with partitioning; decimal sums do not.
+    with partitioning; decimal sums do not.  Amounts below 10^12 keep 18
+    decimals and those below 10^30 are whole numbers.  Larger ones fit no
+    decimal and are added as doubles.
     """
-    return F.sum(_col(c).cast("decimal(38,6)")).cast("double")
+    amount = _col(c)
+    usual, large = F.abs(amount) < 1e12, F.abs(amount) < 1e30
+    parts = [F.when(usual, amount).cast("decimal(38,18)"), F.when(~usual & large, amount).cast("decimal(38,0)"),
+             F.when(~large, amount)]
+    total = sum((F.coalesce(F.sum(part).cast("double"), F.lit(0.0)) for part in parts[1:]),
+                F.coalesce(F.sum(parts[0]).cast("double"), F.lit(0.0)))
+    return F.when(F.count(amount) > 0, total)

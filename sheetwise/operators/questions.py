@@ -2,8 +2,8 @@
 
 Generated SQL is untrusted text.  ``check_query`` accepts a statement only if
 it parses and analyses as a single read-only query: it is wrapped as the body
-of a common table expression, which no DDL, DML or command can be, and file
-paths as tables, ``reflect``-style calls and script transforms are refused.
+of a common table expression, which no DDL, DML or command can be.  File paths
+as tables are refused, and so are plans that call Java methods or run scripts.
 
 Only the Spark driver can submit SQL, so ``run_statements`` submits each
 distinct statement once as its own distributed query; the number of jobs
@@ -28,7 +28,10 @@ from sheetwise.session import ship_package
 MAX_ATTEMPTS = 3
 PREVIEW_ROWS = 20
 CONCURRENT_STATEMENTS = 8
-_FORBIDDEN = re.compile(r"\b(reflect|try_reflect|java_method|transform\s*\()", re.IGNORECASE)
+# Plan nodes that run code from outside the query.
+_FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
+# The plan that Spark appends to an analysis error; its column numbers differ from run to run.
+_ERROR_PLAN = re.compile(r";\n['+:A-Z].*", re.DOTALL)
 _SETTINGS = {"spark.sql.ansi.doubleQuotedIdentifiers": "true", "spark.sql.runSQLOnFiles": "false"}
 
 
@@ -53,9 +56,9 @@ def _with_settings(spark: SparkSession, fn):
 def _parse(spark: SparkSession, statement: str) -> DataFrame:
     if statement is None or not statement.strip():
         raise RejectedStatement("empty statement")
-    if _FORBIDDEN.search(statement):
+    checked = spark.sql(f"WITH _checked AS (\n{statement}\n) SELECT * FROM _checked")
+    if _FOREIGN_CODE.search(checked._jdf.queryExecution().analyzed().toJSON()):
         raise RejectedStatement("reflection and script transforms are not allowed")
-    spark.sql(f"WITH _checked AS (\n{statement}\n) SELECT * FROM _checked")
     return spark.sql(statement)
 
 
@@ -89,57 +92,59 @@ def _run_one(spark: SparkSession, stmt: str) -> tuple:
         df = _parse(spark, stmt)
         return stmt, True, None, int(evaluate_rows(df)), list(df.columns)
     except Exception as exc:  # every failure of untrusted SQL becomes an error value
-        text = str(exc).strip()
-        message = f"{type(exc).__name__}: {text.splitlines()[0] if text else ''}"
-        return stmt, False, message[:1000], None, None
+        return stmt, False, f"{type(exc).__name__}: {_ERROR_PLAN.sub('', str(exc).strip())}", None, None
 
 
-def run_statements(spark: SparkSession, statements: list[str], parallel: int = CONCURRENT_STATEMENTS) -> DataFrame:
+def run_statements(spark: SparkSession, statements: list[str], parallel: int = CONCURRENT_STATEMENTS,
+                   tables: SparkSession | None = None) -> DataFrame:
     """``sql, ok, error, result_rows, columns`` for each distinct statement, each run once.
 
+    Statements see the views of the session ``tables``, by default those of ``spark``.
     Statements run as concurrent Spark jobs from a few driver threads; the
     parser settings are set once around the whole set.
     """
+    tables = tables or spark
     distinct = list(dict.fromkeys(s for s in statements if s is not None))
 
     def run_all() -> list[tuple]:
         if len(distinct) <= 1 or parallel <= 1:
-            return [_run_one(spark, s) for s in distinct]
+            return [_run_one(tables, s) for s in distinct]
         with ThreadPoolExecutor(max_workers=parallel) as pool:
-            return list(pool.map(lambda s: _run_one(spark, s), distinct))
+            return list(pool.map(lambda s: _run_one(tables, s), distinct))
 
-    rows = _with_settings(spark, run_all)
+    rows = _with_settings(tables, run_all)
     return spark.createDataFrame(rows, "sql string, ok boolean, error string, result_rows long, "
                                        "columns array<string>")
 
 
 def sql_attempts(spark: SparkSession, questions: DataFrame, replies: DataFrame, out_dir: str,
-                 max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+                 max_attempts: int = MAX_ATTEMPTS, tables: SparkSession | None = None) -> DataFrame:
     """Run each question's SQL reply per attempt until one succeeds, at most ``max_attempts``.
 
     ``questions``: ``question_id``; ``replies``: ``question_id, attempt, reply``
-    (kind ``sql``, one per attempt).  Each round is written to ``out_dir``
-    before the next round is chosen.  Returns ``question_id, attempt, sql, ok,
+    (kind ``sql``, one per attempt).  Each round is written to its own folder of
+    ``out_dir`` before the next round is chosen, so a rerun replaces it.  SQL
+    sees the views of the session ``tables``, by default ``spark``.  Returns ``question_id, attempt, sql, ok,
     error, result_rows, columns``.
     """
-    pending = questions.select("question_id").distinct()
+    pending, rounds = questions.select("question_id").distinct(), []
     for attempt in range(1, max_attempts + 1):
         this = pending.join(replies.where(F.col("attempt") == attempt).select(
             "question_id", extract_fence("reply").alias("sql")), "question_id", "left")
         statements = [r["sql"] for r in this.select("sql").where(F.col("sql").isNotNull()).distinct().collect()]
-        results = run_statements(spark, statements)
+        results = run_statements(spark, statements, tables=tables)
         round_rows = this.join(results, "sql", "left").select(
             "question_id", F.lit(attempt).cast("int").alias("attempt"), "sql",
             F.coalesce("ok", F.lit(False)).alias("ok"),
             F.when(F.col("sql").isNull(), F.lit(f"no reply for attempt {attempt}")).otherwise(F.col("error")).alias("error"),
             "result_rows", "columns")
-        round_rows.write.mode("append").parquet(out_dir)
-        spark.catalog.refreshByPath(out_dir)
-        stored = spark.read.parquet(out_dir).where(F.col("attempt") == attempt)
-        pending = stored.where(~F.col("ok")).select("question_id")
+        rounds.append(f"{out_dir}/round-{attempt}")
+        round_rows.write.mode("overwrite").parquet(rounds[-1])
+        spark.catalog.refreshByPath(rounds[-1])
+        pending = spark.read.parquet(rounds[-1]).where(~F.col("ok")).select("question_id")
         if pending.isEmpty():
             break
-    return spark.read.parquet(out_dir)
+    return spark.read.parquet(*rounds)
 
 
 def final_attempts(attempts: DataFrame) -> DataFrame:
@@ -153,17 +158,19 @@ def final_attempts(attempts: DataFrame) -> DataFrame:
                        F.col("l.columns").alias("columns"))
 
 
-def result_context(spark: SparkSession, succeeded: DataFrame, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
+def result_context(spark: SparkSession, succeeded: DataFrame, preview_rows: int = PREVIEW_ROWS,
+                   tables: SparkSession | None = None) -> DataFrame:
     """Prompt text per question from its successful query: SQL, total, columns and preview rows.
 
     Each distinct statement is re-run with a limit, so at most ``preview_rows``
     rows of any result reach the driver.
     """
+    tables = tables or spark
     stmts = succeeded.select("sql").distinct().collect()
     previews = []
     for r in stmts:
-        df = check_query(spark, r["sql"])
-        rows = _with_settings(spark, lambda: df.limit(preview_rows).collect())
+        df = check_query(tables, r["sql"])
+        rows = _with_settings(tables, lambda: df.limit(preview_rows).collect())
         lines = [" | ".join("NULL" if v is None else str(v) for v in row) for row in rows]
         previews.append((r["sql"], "\n".join(lines)))
     preview = spark.createDataFrame(previews, "sql string, preview string")

@@ -21,6 +21,7 @@ from sheetwise.operators import documents as docs
 from sheetwise.operators import vectors as vec
 from sheetwise.plans import uploads
 from sheetwise.session import job_dir, new_run_dir
+from sheetwise.sources.tables import path_exists
 
 DOCUMENT_COLUMNS = ["source", "filename", "file_type", "sheet_name", "row_index", "text", "embedding"]
 
@@ -43,11 +44,10 @@ def _publish(spark: SparkSession, home: str, data: DataFrame, base: str) -> Data
 
 def published(spark: SparkSession, home: str) -> DataFrame | None:
     """The stored rows of the collection under ``home``, or ``None`` if none is published."""
-    try:
-        spark.catalog.refreshByPath(f"{home}/current")
-        row = spark.read.parquet(f"{home}/current").first()
-    except Exception:  # no pointer, or one that was never completed
+    if not path_exists(spark, f"{home}/current"):
         return None
+    spark.catalog.refreshByPath(f"{home}/current")
+    row = spark.read.parquet(f"{home}/current").first()
     if row is None:
         return None
     spark.catalog.refreshByPath(row["path"])
@@ -58,9 +58,14 @@ def _documents(spark: SparkSession, base: str, model_factory=None) -> DataFrame:
     return vec.embed(uploads.corpus(spark, base), "text", model_factory).select(*DOCUMENT_COLUMNS)
 
 
+def _home(spark: SparkSession, collection: str, base: str) -> str:
+    """Where a data folder's collection lives: a stable folder, so later runs find and replace it."""
+    return job_dir(spark, f"{collection}_{hashlib.md5(base.encode()).hexdigest()[:8]}")
+
+
 def build_document_collection(spark: SparkSession, base: str, model_factory=None) -> DataFrame:
     """Embed one document per non-empty CSV row and workbook sheet row; replace the stored collection."""
-    home = new_run_dir(spark, "document_collection")
+    home = _home(spark, "document_collection", base)
     return _publish(spark, home, _documents(spark, base, model_factory), base).select(*DOCUMENT_COLUMNS)
 
 
@@ -71,7 +76,7 @@ def reuse_or_build_collection(spark: SparkSession, base: str, model_factory=None
     ``home`` is where the collection lives; by default a stable folder per
     data folder below the session's work folder, so restarts find it.
     """
-    home = home or job_dir(spark, "document_collection_" + hashlib.md5(base.encode()).hexdigest()[:8])
+    home = home or _home(spark, "document_collection", base)
     stored = published(spark, home)
     if stored is None:
         stored = _publish(spark, home, _documents(spark, base, model_factory), base)
@@ -94,5 +99,5 @@ def build_chunk_collection(spark: SparkSession, base: str, model_factory=None) -
     stored_chunks = spark.read.schema(
         "chunk_id long, text string, record_count int, source_files array<string>").json(f"{run}/chunks_json")
     embedded = vec.embed(stored_chunks, "text", model_factory)
-    return _publish(spark, f"{run}/collection", embedded, base).select(
+    return _publish(spark, _home(spark, "chunk_collection", base), embedded, base).select(
         "chunk_id", "text", "record_count", "source_files", "embedding")

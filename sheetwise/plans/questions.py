@@ -27,10 +27,12 @@ from sheetwise.sources.tables import keep_one_copy, read_table
 QUERY_TABLES = ["order_lines", "movies", "organizations"]
 
 
-def register_tables(spark: SparkSession, base: str, names: list[str] = QUERY_TABLES) -> None:
-    """Expose the loaded tables to SQL under their own names."""
+def table_session(spark: SparkSession, base: str, names: list[str] = QUERY_TABLES) -> SparkSession:
+    """A session of its own for SQL: it has these tables under their names and no view of other jobs."""
+    session = spark.newSession()
     for name in names:
-        read_table(spark, base, name).createOrReplaceTempView(name)
+        read_table(session, base, name).createOrReplaceTempView(name)
+    return session
 
 
 def _questions(spark: SparkSession, base: str) -> DataFrame:
@@ -69,9 +71,8 @@ def extract_sql_leading_fence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _attempts_for(spark: SparkSession, base: str, questions: DataFrame) -> DataFrame:
-    register_tables(spark, base)
     out = new_run_dir(spark, "sql_attempts") + "/attempts"
-    return qa.sql_attempts(spark, questions, _replies(spark, base, "sql"), out)
+    return qa.sql_attempts(spark, questions, _replies(spark, base, "sql"), out, tables=table_session(spark, base))
 
 
 def sql_attempts(spark: SparkSession, base: str) -> DataFrame:
@@ -101,7 +102,7 @@ def result_context(spark: SparkSession, base: str) -> DataFrame:
     routed = _questions(spark, base).where(route("question") == "sql")
     attempts = _attempts_for(spark, base, routed)
     ok = attempts.where(F.col("ok")).select("question_id", "sql", "result_rows", "columns")
-    return qa.result_context(spark, ok)
+    return qa.result_context(spark, ok, tables=table_session(spark, base))
 
 
 def review_answers(spark: SparkSession, base: str) -> DataFrame:
@@ -124,10 +125,10 @@ def answer_routed(spark: SparkSession, base: str, questions: DataFrame, attempts
     get the seven nearest passages as context; the recorded answer is attached
     to vector rows and to successful SQL rows.
     """
-    register_tables(spark, base)
     q = questions.select("question_id", "question", "embedding", route("question").alias("route"))
     sql_side = qa.final_attempts(qa.sql_attempts(spark, q.where(F.col("route") == "sql"),
-                                                 _replies(spark, base, "sql"), attempts_dir))
+                                                 _replies(spark, base, "sql"), attempts_dir,
+                                                 tables=table_session(spark, base)))
     vector_q = q.where((F.col("route") == "vector") & has_width("embedding")).select(
         F.col("question_id").alias("query_id"), F.col("embedding").alias("vector"))
     passages = read_table(spark, base, "passages")
@@ -166,8 +167,7 @@ def answers_by_route(spark: SparkSession, base: str) -> DataFrame:
 
 def run_sql(spark: SparkSession, base: str) -> DataFrame:
     """Free SQL written by a person over the loaded tables, run through the query guard."""
-    register_tables(spark, base, QUERY_TABLES + ["products"])
-    return qa.run_sql(spark, """
+    return qa.run_sql(table_session(spark, base, QUERY_TABLES + ["products"]), """
         SELECT p.category, count(*) AS lines, count(DISTINCT o.order_no) AS orders,
                (SELECT count(*) FROM movies WHERE "rating" >= 8.0) AS well_rated_movies
         FROM order_lines o
@@ -246,9 +246,8 @@ def generate_sql(spark: SparkSession, base: str, model_factory=TemplateSqlModel)
 
 
 def _attempts_for_rounds(spark: SparkSession, base: str, questions: DataFrame, rounds: int) -> DataFrame:
-    register_tables(spark, base)
     out = new_run_dir(spark, "sql_attempts") + "/attempts"
-    return qa.sql_attempts(spark, questions, _replies(spark, base, "sql"), out, rounds)
+    return qa.sql_attempts(spark, questions, _replies(spark, base, "sql"), out, rounds, table_session(spark, base))
 
 
 def generate_answers(spark: SparkSession, base: str, model_factory=ContextEchoModel) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +53,17 @@ def keep_one_copy(df: DataFrame, key: str) -> DataFrame:
     if key not in df.columns:
         raise ValueError(f"{key} must be kept to de-duplicate on it")
     return df.distinct()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is stored at ``path``; a folder without data files counts as none.
+
+    Any other failure is raised: storage that can't be read is not an empty table.
+    """
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True

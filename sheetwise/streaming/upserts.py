@@ -24,18 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetwise.sources.tables import path_exists
+
 BUCKETS = 64
 BUCKET_COL = "_bucket"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # a missing or empty folder means nothing is stored yet
-        return False
-
-
 def newest_per_key(batch: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per key: the one with the largest ``order_col``.
 

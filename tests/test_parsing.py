@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sheetwise.functions.parsing import (
-    integer_parse_failed, parse_digits_integer, parse_money, strict_double, to_boolean,
+    integer_parse_failed, money_sum, parse_digits_integer, parse_money, strict_double, to_boolean,
 )
 
 
@@ -35,6 +35,19 @@ def test_parse_digits_integer(spark):
         assert (r["p"], r["f"]) == cases[r["v"]], r["v"]
 
 
+def test_money_sum_of_tiny_and_huge_amounts(spark):
+    def total(values, partitions=1):
+        df = spark.createDataFrame([(v,) for v in values], "v double").repartition(partitions)
+        return df.select(money_sum("v")).first()[0]
+
+    assert total([4e-7]) == 4e-7
+    assert total([1e40, 5.0]) == 1e40
+    assert total([-2.5, None, 1e13, 0.5]) == 1e13 - 2
+    assert total([None]) is None and total([]) is None
+    values = [k * 0.1 for k in range(500)] + [3.3e15 + k for k in range(50)]
+    assert total(values) == total(values[::-1], 7)
+
+
 def test_to_boolean(spark):
     cases = {"Yes": True, " TRUE ": True, "t": True, "Y": True, "1": True, "n": False, "maybe": False,
              "NA": False, "0": False, None: None}

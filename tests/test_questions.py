@@ -114,3 +114,29 @@ def test_answers_by_route_is_consistent(spark, sf0001):
             assert r["sql_succeeded"] == 0
         if r["route"] == "invalid":
             assert r["answered"] == 0
+
+
+def test_guard_reads_the_plan_not_the_text(spark):
+    assert qa.check_query(spark, "SELECT 'reflect' AS x").first()[0] == "reflect"
+    assert qa.check_query(spark, "SELECT transform(array(1, 2), x -> x + 1) AS x").first()[0] == [2, 3]
+    call = "reflect('java.util.UUID', 'randomUUID')"
+    for bad in [f"SELECT {call}", f"SELECT (SELECT {call}) AS x FROM range(2)", f"SELECT id FROM range(3) WHERE {call} <> ''",
+                f"SELECT id FROM range(3) WHERE id IN (SELECT length({call}) FROM range(2))", f"SELECT try_{call}",
+                "SELECT TRANSFORM(id) USING 'cat' AS (x string) FROM range(3)"]:
+        with pytest.raises(qa.RejectedStatement):
+            qa.check_query(spark, bad)
+
+
+def test_attempts_see_only_their_tables_and_can_be_rerun(spark, tmp_path):
+    spark.range(3).createOrReplaceTempView("left_by_another_job")
+    tables = spark.newSession()
+    tables.range(5).createOrReplaceTempView("numbers")
+    questions = spark.createDataFrame([(1,), (2,)], "question_id long")
+    # Made-up model replies.
+    replies = spark.createDataFrame([(1, 1, "SELECT * FROM left_by_another_job"), (1, 2, "SELECT id FROM numbers"),
+                                     (2, 1, "SELECT nothing FROM numbers")], "question_id long, attempt int, reply string")
+    for _ in range(2):
+        rows = qa.sql_attempts(spark, questions, replies, str(tmp_path / "attempts"), tables=tables).collect()
+        got = {(r["question_id"], r["attempt"]): (r["ok"], r["result_rows"]) for r in rows}
+        assert len(rows) == 5 and got == {(1, 1): (False, None), (1, 2): (True, 5), (2, 1): (False, None),
+                                          (2, 2): (False, None), (2, 3): (False, None)}
