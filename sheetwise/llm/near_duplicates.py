@@ -82,34 +82,30 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each pair (a, b) whether it is linked, by whole sets, and the shingles in which a differs from b.
-
-    Shingles that a lacks count only where a is the smaller set: a link that
-    they allow leads to another small set.
-    """
+    """For each pair (a, b) whether it is linked, by whole sets, and all shingles that only one of them has."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    shared, smaller = F.size(F.array_intersect("x", "y")), F.size("x") < F.size("y")
-    lacking = F.when(smaller, F.array_except("y", "x")).otherwise(F.array().cast("array<long>"))
+    shared = F.size(F.array_intersect("x", "y"))
     return pairs.join(left, "a").join(right, "b").select(
         "a", "b", (100 * shared >= percent * (F.size("x") + F.size("y") - shared)).alias("linked"),
-        F.size("x").alias("size"), F.size(F.array_except("x", "y")).alias("added"),
-        F.concat(F.array_except("x", "y"), lacking).alias("differs"))
+        F.size("x").alias("size"), F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("differs"))
 
 
 def _next_pairs(compared: DataFrame, done: DataFrame, percent: int) -> DataFrame:
     """Pairs not in ``done`` of nodes that differ from a common centre in the same shingle.
 
-    A node is left out if too much of its set is found in no other node of its
-    centre for any link.
+    Linked nodes differ from each other in at most ``spare`` shingles.  So all but
+    ``spare`` of a node's differences are also those of the other one, and both
+    have one in common among their ``spare`` + 1 rarest.  The others are left out.
     """
     key = ["b", "way"]
-    ways = compared.select("a", "b", "linked", "size", "added", F.posexplode("differs").alias("at", "way"))
-    common = ways.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key)
-    ways = ways.join(common, key)
-    alone = F.first("added") - F.sum((F.col("at") < F.col("added")).cast("int"))
-    able = ways.groupBy("a", "b").agg((100 * alone <= (100 - percent) * F.first("size")).alias("able")).where("able")
-    ways = ways.select("a", "linked", *key).join(able.select("a", "b"), ["a", "b"])
+    ways = compared.select("a", "b", "linked", "size", F.size("differs").alias("total"), F.explode("differs").alias("way"))
+    common = ways.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    spare = F.floor((100 - percent) * F.first("size") / percent)
+    rarest = ways.join(common, key).groupBy("a", "b").agg(
+        F.first("linked").alias("linked"), F.sort_array(F.collect_list(F.struct("n", "way"))).alias("ways"),
+        (spare + 1 - F.first("total") + F.count(F.lit(1))).cast("int").alias("left")).where("left > 0")
+    ways = rarest.select("a", "b", "linked", F.explode(F.slice("ways", F.lit(1), F.col("left"))["way"]).alias("way"))
     groups = ways.groupBy(*key).agg(F.min(F.struct(~F.col("linked"), "a")).alias("top"), F.count(F.lit(1)).alias("n"),
                                     F.bool_and("linked").alias("settled")).where("n > 1 and not settled")
     found = ways.join(groups, key).select("a", F.col("top.a").alias("b")).where("a <> b").distinct()

@@ -50,6 +50,15 @@ def test_groups_match_all_pairs(spark, make_docs):
         assert (got[i]["n_shingles"], got[i]["component_id"], got[i]["kept"]) == (len(s), want[i], want[i] == i)
 
 
+def test_cut_and_extended_copies_are_one_group(spark, make_docs):
+    texts = []
+    for k in range(60):
+        words = " ".join(f"w{k}x{n}" for n in range(90))
+        texts += [f"{words} end{k}", words, words + "".join(f" more{k}x{n}" for n in range(15))]
+    got = {r["doc_id"]: r["component_id"] for r in find_near_duplicates(spark, make_docs(texts), percent=85).collect()}
+    assert got == {k: k // 3 * 3 for k in range(len(texts))}
+
+
 def test_rows_without_an_id_and_empty_tables(spark, make_docs):
     docs = make_docs(["a b c d e f"] * 2 + ["x"], [None, 3, None])
     rows = {(r["doc_id"], r["component_id"], r["kept"]) for r in find_near_duplicates(spark, docs).collect()}
