@@ -13,9 +13,12 @@ its windows are grouped by hash instead, which combines before it shuffles.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +31,17 @@ PASSAGE, KEY = 100, 32
 #: Bytes of segments that one transform holds, on average and for one anchor at most.
 BATCH_BYTES, ANCHOR_BYTES = 1 << 20, 2 << 20
 
+#: Where a segment lies, in corpus order.  ``unnamed`` tells texts without an id apart and is null for all others.
+PLACE = ["id", "unnamed", "start"]
+
 _PART = 1 << 23
 
 
+def _texts(docs: DataFrame, text: str, id_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"),
+                       F.when(F.col(id_col).isNull(), F.xxhash64(text)).alias("unnamed"))
+
+
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor hash, start, end and hash of every segment; starts and ends are positions in ``data``."""
     found = []
@@ -64,7 +75,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))
 
 
-_COLUMNS = "anchor long, segment long, id long, start long, size long"
+_COLUMNS = "anchor long, segment long, id long, unnamed long, start long, size long"
 
 
 def _scan(texts: DataFrame, wanted=None, with_text: bool = False) -> DataFrame:
@@ -85,7 +96,8 @@ def _scan(texts: DataFrame, wanted=None, with_text: bool = False) -> DataFrame:
                     hit = (wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
                     anchor, start, end, segment, rows = (c[hit] for c in (anchor, start, end, segment, rows))
                 columns = [pa.array(anchor.view(np.int64)), pa.array(segment.view(np.int64)),
-                           batch.column(0).take(pa.array(rows + row)), pa.array(start - offsets[rows]), pa.array(end - start)]
+                           *(batch.column(k).take(pa.array(rows + row)) for k in (0, 2)),
+                           pa.array(start - offsets[rows]), pa.array(end - start)]
                 if with_text:
                     columns.append(pa.array([data[a:b].tobytes() for a, b in zip(start, end)], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names)
@@ -104,15 +116,17 @@ def _anchor_counts(texts: DataFrame) -> DataFrame:
 
 
 def _later_copies(found: DataFrame, key: list[str]) -> DataFrame:
-    """(id, start, size) of all rows that have an equal ``key`` at an earlier place."""
-    first = found.groupBy(*key).agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return found.join(first, key).where(F.struct("id", "start") > F.col("first")).select("id", "start", "size")
+    """Place and size of all rows that have an equal ``key`` at an earlier place."""
+    first = found.groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return found.join(first, key).where(F.struct(*PLACE) > F.col("first")).select(*PLACE, "size")
 
 
 def _repeats_by_expansion(segments: DataFrame, batches: int) -> DataFrame:
-    """(id, start, size) of the windows' runs that repeat an earlier segment's, for whole groups of an anchor."""
+    """Place and size of the windows' runs that repeat an earlier segment's, for whole groups of an anchor."""
     def expand(table):
-        table = table.sort_by([("id", "ascending"), ("start", "ascending")])
+        # A row that was delivered twice is one text.
+        table = table.select([*PLACE, "text"]).group_by([*PLACE, "text"], use_threads=False).aggregate([])
+        table = table.take(pc.sort_indices(table, [(c, "ascending") for c in PLACE], null_placement="at_start"))
         texts = table.column("text").to_pylist()
         sizes = np.array([len(t) for t in texts])
         first = np.cumsum(sizes) - sizes
@@ -128,16 +142,17 @@ def _repeats_by_expansion(segments: DataFrame, batches: int) -> DataFrame:
         at = again[new]
         until = np.append(again[np.flatnonzero(new)[1:] - 1], again[-1:])
         return pa.table({"id": table.column("id").take(pa.array(owner[at])),
+                         "unnamed": table.column("unnamed").take(pa.array(owner[at])),
                          "start": pa.array(table.column("start").to_numpy()[owner[at]] + at - first[owner[at]]),
                          "size": pa.array(until - at + PASSAGE)})
 
     return (segments.withColumn("batch", F.pmod(F.xxhash64("anchor"), F.lit(batches)))
             .repartition(batches, "batch").groupBy("batch")  # few bytes, much work: not to be coalesced
-            .applyInArrow(expand, "id long, start long, size long"))
+            .applyInArrow(expand, "id long, unnamed long, start long, size long"))
 
 
 def _windows(segments: DataFrame) -> DataFrame:
-    """(low, high, id, start, size) of every window of the segments, keyed by two hashes."""
+    """(low, high, id, unnamed, start, size) of every window of the segments, keyed by two hashes."""
     def cut(batches):
         for batch in batches:
             for row, text in enumerate(batch.column(2).to_pylist()):
@@ -146,18 +161,21 @@ def _windows(segments: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(SpanHasher(data)(at, at + PASSAGE).view(np.int64)),
                      pa.array(SpanHasher(data ^ 0x55)(at, at + PASSAGE).view(np.int64)),
-                     batch.column(0).take(pa.array(np.full(len(at), row))), pa.array(batch.column(1)[row].as_py() + at),
-                     pa.array(np.full(len(at), PASSAGE))], ["low", "high", "id", "start", "size"])
+                     *(batch.column(k).take(pa.array(np.full(len(at), row))) for k in (0, 3)),
+                     pa.array(batch.column(1)[row].as_py() + at), pa.array(np.full(len(at), PASSAGE))],
+                    ["low", "high", *PLACE, "size"])
 
-    return segments.select("id", "start", "text").mapInArrow(cut, "low long, high long, id long, start long, size long")
+    return segments.select("id", "start", "text", "unnamed").mapInArrow(
+        cut, "low long, high long, id long, unnamed long, start long, size long")
 
 
 def find_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", id_col: str = "doc_id",
                  anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
-    """(id, start, size) of byte ranges covered by passages that start earlier in the corpus; ranges may overlap.
+    """(id, unnamed, start, size) of byte ranges covered by passages that start earlier in the corpus; ranges may overlap.
 
     The corpus is ordered by id.  Rows need different ids: rows that repeat one
-    count as the same text, and rows without an id come first.
+    count as the same text.  Rows without an id come first, ordered by
+    ``unnamed``, a hash of their text; equal ones count as the same text.
     """
     ship_package(spark)
     home = new_run_dir(spark, "repeated_text")
@@ -170,20 +188,22 @@ def find_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", id_co
         slots = key.select(F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot"))
         return spark.sparkContext.broadcast(as_array(stored(mark(slots), name), FILTER_BITS))
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = _texts(docs, text, id_col)
     shared = _anchor_counts(texts).where("n > 1").select(F.col("anchor").alias("key"))
     found = stored(_scan(texts, broadcast(shared, "anchors")), "segments")
     copies = _later_copies(found, ["anchor", "segment"])
 
-    kinds = found.groupBy("anchor", "segment").agg(F.min(F.struct("id", "start")).alias("first"), F.max("size").alias("size"))
+    kinds = found.groupBy("anchor", "segment").agg(F.min(F.struct(*PLACE)).alias("first"), F.max("size").alias("size"))
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("size").alias("bytes")).where("kinds > 1")
     kinds = stored(kinds.join(mixed, "anchor").select("anchor", "segment", "first.*", "bytes", "size"), "kinds")
     wanted = broadcast(kinds.select(F.col("anchor").bitwiseXOR(F.col("segment")).alias("key")), "kind-filter")
-    key = ["anchor", "segment", "id", "start"]
-    segments = stored(_scan(texts, wanted, with_text=True).join(kinds.drop("size"), key), "texts")
+    key = ["anchor", "segment", *PLACE]
+    first = kinds.select("bytes", *(F.col(c).alias(f"_{c}") for c in key))
+    at_first = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key))
+    segments = stored(_scan(texts, wanted, with_text=True).join(first, at_first).select(*key, "size", "text", "bytes"), "texts")
     small = segments.where(F.col("bytes") <= anchor_bytes)
     total = small.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    expanded = _repeats_by_expansion(small.select("anchor", "id", "start", "text"), total // BATCH_BYTES + 1)
+    expanded = _repeats_by_expansion(small.select("anchor", *PLACE, "text"), total // BATCH_BYTES + 1)
     large = _later_copies(stored(_windows(segments.where(F.col("bytes") > anchor_bytes)), "windows"), ["low", "high"])
     return copies.unionByName(expanded).unionByName(large)
 
@@ -196,12 +216,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", id_
     an earlier passage covers goes.  A null text counts as empty.
     """
     home = new_run_dir(spark, "repeated_text")
-    (find_repeats(spark, docs, text, id_col, anchor_bytes).groupBy("id")
+    (find_repeats(spark, docs, text, id_col, anchor_bytes).groupBy("id", "unnamed")
      .agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("ranges")).write.parquet(f"{home}/ranges"))
     found = spark.read.parquet(f"{home}/ranges")
     mark(found.select(slot_of(F.col("id")).alias("slot"))).write.parquet(f"{home}/changed")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    probed = maybe_in(texts, slot_of(F.col("id")), spark.read.parquet(f"{home}/changed"), "maybe")
+    probed = maybe_in(_texts(docs, text, id_col), slot_of(F.col("id")), spark.read.parquet(f"{home}/changed"), "maybe")
 
     def cut(batches):
         for batch in batches:
@@ -223,7 +242,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", id_
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     no_ranges = F.lit(None).cast(found.schema["ranges"].dataType)
-    joined = probed.where("maybe").join(found.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left")
+    of_text = F.col("id").eqNullSafe(F.col("_id")) & F.col("unnamed").eqNullSafe(F.col("_unnamed"))
+    joined = probed.where("maybe").join(found.withColumnsRenamed({"id": "_id", "unnamed": "_unnamed"}), of_text, "left")
     pieces = probed.where("not maybe").select("id", "text", no_ranges.alias("ranges")).unionByName(
         joined.select("id", "text", "ranges"))
     return pieces.mapInArrow(cut, schema).withColumnRenamed("id", id_col)

@@ -52,6 +52,24 @@ def test_removal_matches_brute_force(spark, make_docs, anchor_bytes):
     assert got == brute_force(dict(zip(ids, texts)))
 
 
+@pytest.mark.parametrize("anchor_bytes", [1 << 20, 300])
+def test_rows_delivered_twice_and_rows_without_an_id(spark, make_docs, anchor_bytes):
+    rng = random.Random(3)
+    prose = lambda n: " ".join(f"{rng.choice(['stone', 'of', 'quiet'])}{rng.randrange(9999)}" for _ in range(n))
+    passage = prose(40)
+    texts = {k: f"{prose(30)} {passage} {prose(30)}" for k in range(6)}
+    want = brute_force(texts)
+    ids = [0, 0, 1, 1, 2, 3, 4, 5]
+    rows = remove_repeats(spark, make_docs([texts[k] for k in ids], ids), anchor_bytes=anchor_bytes).collect()
+    assert sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in rows) == [
+        (k, *want[k]) for k in ids]
+    # The text without an id comes first and stays whole, as does another one that shares nothing with it.
+    other = prose(120)
+    rows = remove_repeats(spark, make_docs([*texts.values(), other], [None, 1, 2, 3, 4, 5, None]), anchor_bytes=anchor_bytes).collect()
+    assert {(r["doc_id"], r["kept_sha256"]) for r in rows} == {(k or None, want[k][3]) for k in texts} | {
+        (None, hashlib.sha256(other.encode()).hexdigest())}
+
+
 def test_empty_table(spark, make_docs):
     assert remove_repeats(spark, make_docs(["a"]).where("false")).count() == 0
 
