@@ -1,17 +1,22 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
-Texts become templates: every number, capitalised word and unit is replaced by
-a placeholder of its type.  Windows of template words are joined by hash with
-those of the benchmark.  A joined window counts if its slots are consistent:
-the same value of the question always stands for the same value of the
-document and the other way round.  A window made up mostly of slots says
-little, so there the values themselves must be equal.
+Texts become templates: every number, capitalised word and unit is
+replaced by a placeholder of its type.  Windows
+of template words are joined by hash with those of the benchmark.  A joined
+window counts if its slots are consistent: the same value of the question always
+stands for the same value of the document and the other way round.  A window made up mostly of slots
+says little, so there the values themselves must be equal.
+
+Capitals tell names, so a copy in another letter case has other templates.
+Windows of the plain lower-case words are joined too, and a hit of either kind
+counts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +26,8 @@ from sheetwise.session import new_run_dir, ship_package
 
 #: Words of a window.  A shorter question is one window; below MIN_WORDS it is not looked for.
 WINDOW_WORDS, MIN_WORDS = 13, 5
+#: Words besides slots that a window needs to count with other values.
+FIXED_WORDS = 3
 #: Slots of the filter that picks windows for the join: 2 MiB.
 FILTER_BITS = 1 << 24
 #: Units of measure and money, lower-case.
@@ -46,17 +53,21 @@ def _hash_words(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hash_words(UNITS))
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of the texts: starts, ends, hashes (1 to 3 are placeholders), and each row's first word.
-
-    A word is a run of letters, digits and non-ASCII characters; points and
-    commas within a number belong to it.  A name starts with a capital that a
-    lower-case letter follows, so the place in the sentence plays no part.
-    """
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of letters, digits and non-ASCII characters, with points and commas within numbers."""
     solid, digit = _SOLID[data], _DIGIT[data]
     inner = ((data == 46) | (data == 44))[1:-1] & digit[:-2] & digit[2:]
     solid[1:-1] |= inner
-    starts, ends = runs(solid, offsets)
+    return runs(solid, offsets)
+
+
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Template words of the texts: starts, ends, hashes (1 to 3 are placeholders), and the number of their first word.
+
+    A name starts with a capital that a lower-case letter follows, so the place
+    in the sentence plays no part.
+    """
+    starts, ends = _words(data, offsets)
     hashes = SpanHasher(LOWER[data])(starts, ends)
     padded = np.concatenate((data, np.zeros(3, np.uint8)))
     first, second = padded[starts], padded[starts + 1]
@@ -67,41 +78,51 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     at = np.minimum(np.searchsorted(_UNIT_HASHES, hashes), len(_UNIT_HASHES) - 1)
     hashes[_UNIT_HASHES[at] == hashes] = _UNIT
     hashes[_DIGIT[first]] = _NUMBER
-    return starts, ends, hashes, np.searchsorted(starts, offsets)
+    return starts, ends, hashes, np.arange(len(starts))
+
+
+def _plain(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """As ``template``, but of the lower-case words themselves, without placeholders."""
+    lower = pc.utf8_lower(texts.fill_null(""))
+    _, _, data, offsets = next(text_slices(lower, limit=1 << 62))
+    starts, ends = _words(data, offsets)
+    return starts, ends, np.maximum(SpanHasher(data)(starts, ends), _UNIT + np.uint64(1)), np.arange(len(starts))
 
 
 def _windows(texts: DataFrame, sizes: tuple[int, ...] | None, wanted=None) -> DataFrame:
-    """(id, window, at, words, slots) of template windows; ``slots`` holds the lower-cased values in order.
+    """(id, window, at, words, slots) of template and plain windows; ``slots`` holds the lower-cased values in order.
 
     ``sizes`` None cuts each text into windows of its own size.  ``wanted``, a
     broadcast filter, picks windows by hash.
     """
     names = ["id", "window", "at", "words", "slots"]
 
+    def windows(ids, text, kind, starts, ends, hashes, word, row_words):
+        first, total = np.searchsorted(word, row_words), np.diff(row_words)
+        count, over = np.diff(first), SpanHasher(mix64(hashes))
+        for size in sizes or sorted(set(np.minimum(count, WINDOW_WORDS).tolist()) - {0}):
+            whole = (np.minimum(count, WINDOW_WORDS) == size) & (total >= MIN_WORDS)
+            own = np.where(whole if sizes is None else True, np.maximum(count - size + 1, 0), 0)
+            at = ranges(first[:-1], own)
+            window = mix64(over(at, at + size) + np.uint64(size + (kind << 8)))
+            rows = np.repeat(np.arange(len(ids)), own)
+            if wanted is not None:
+                slot = (window & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                hit = (wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+                at, window, rows = at[hit], window[hit], rows[hit]
+            slots = [[" ".join(text[starts[w]: ends[w]].decode().lower().split()) for w in range(a, a + size) if hashes[w] <= _UNIT]
+                     for a in at]
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(rows)), pa.array(window.view(np.int64)), pa.array(word[at] - row_words[rows]),
+                 pa.array(np.full(len(at), size)), pa.array(slots, pa.list_(pa.string()))], names)
+
     def cut(batches):
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1)):
-                starts, ends, hashes, first = template(data, offsets)
-                count, over = np.diff(first), SpanHasher(mix64(hashes))
-                for size in sizes or sorted(set(np.minimum(count, WINDOW_WORDS).tolist())):
-                    if size < MIN_WORDS:
-                        continue
-                    own = np.where((np.minimum(count, WINDOW_WORDS) == size) if sizes is None else True,
-                                   np.maximum(count - size + 1, 0), 0)
-                    at = ranges(first[:-1], own)
-                    window = mix64(over(at, at + size) + np.uint64(size))
-                    rows = np.repeat(np.arange(end - row), own)
-                    if wanted is not None:
-                        slot = (window & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                        hit = (wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-                        at, window, rows = at[hit], window[hit], rows[hit]
-                    text = data.tobytes()
-                    slots = [[text[starts[w]: ends[w]].decode().lower() for w in range(a, a + size) if hashes[w] <= _UNIT]
-                             for a in at]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(rows + row)), pa.array(window.view(np.int64)),
-                         pa.array(at - first[rows]), pa.array(np.full(len(at), size)),
-                         pa.array(slots, pa.list_(pa.string()))], names)
+                ids, text = batch.column(0).slice(row, end - row), data.tobytes()
+                row_words = np.searchsorted(_words(data, offsets)[0], offsets)
+                yield from windows(ids, text, 0, *template(data, offsets), row_words)
+                yield from windows(ids, text, 1, *_plain(batch.column(1).slice(row, end - row)), row_words)
 
     return texts.mapInArrow(cut, "id long, window long, at long, words long, slots array<string>")
 
@@ -128,7 +149,7 @@ def find_benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFr
     kinds = lambda column: F.size(F.array_distinct(column))
     pairs = kinds(F.arrays_zip("slots", "asked"))
     consistent = (pairs == kinds(F.col("slots"))) & (pairs == kinds(F.col("asked")))
-    telling = 2 * F.size("slots") <= F.col("words")
+    telling = (2 * F.size("slots") <= F.col("words")) & (F.col("words") - F.size("slots") >= FIXED_WORDS)
     same = F.col("slots") == F.col("asked")
     return (hits.join(asked, ["window", "words"]).where(same | (telling & consistent))
             .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))

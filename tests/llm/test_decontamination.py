@@ -28,6 +28,15 @@ def test_leaks_and_clean_documents(spark, make_docs):
     assert left.columns[-1] == "window"
 
 
+def test_copies_in_another_letter_case(spark, make_docs):
+    texts = [f"{FILLER} {QUESTION.lower()}", QUESTION.upper(), "ÉMILE ASKS HOW FAR LYON IS"]
+    benchmark = spark.createDataFrame([(0, QUESTION), (1, "Émile asks how far Lyon is")], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r for r in find_benchmark_leaks(spark, make_docs(texts), benchmark).collect()}
+    assert sorted(got) == [(0, 0), (1, 0), (2, 1)]
+    assert [got[k, 0]["windows"] for k in (0, 1)] == [len(QUESTION.split()) - 12] * 2
+    assert got[0, 0]["first_word"] == 40 and not any(r["changed"] for r in got.values())
+
+
 def test_empty_tables(spark, make_docs):
     docs, benchmark = make_docs(["a b c d e f g"]), spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_benchmark_leaks(spark, docs.where("false"), benchmark).count() == 0
