@@ -1,10 +1,10 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
-Texts become templates: every number, capitalised word and unit is
-replaced by a placeholder of its type.  Windows
+Texts become templates: every number, name and unit is replaced by a
+placeholder of its type; neighbouring capitalised words are one name.  Windows
 of template words are joined by hash with those of the benchmark.  A joined
 window counts if its slots are consistent: the same value of the question always
-stands for the same value of the document and the other way round.  A window made up mostly of slots
+stands for the same value of the document.  A window made up mostly of slots
 says little, so there the values themselves must be equal.
 
 Capitals tell names, so a copy in another letter case has other templates.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm.bitfilter import as_array, mark, without_ids
-from sheetwise.llm.bytetext import LOWER, SpanHasher, mix64, ranges, runs, text_slices
+from sheetwise.llm.bytetext import LOWER, WHITE, SpanHasher, mix64, ranges, runs, text_slices
 from sheetwise.session import new_run_dir, ship_package
 
 #: Words of a window.  A shorter question is one window; below MIN_WORDS it is not looked for.
@@ -65,7 +65,8 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Template words of the texts: starts, ends, hashes (1 to 3 are placeholders), and the number of their first word.
 
     A name starts with a capital that a lower-case letter follows, so the place
-    in the sentence plays no part.
+    in the sentence plays no part.  Names with only white space between them
+    are one template word.
     """
     starts, ends = _words(data, offsets)
     hashes = SpanHasher(LOWER[data])(starts, ends)
@@ -78,7 +79,13 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     at = np.minimum(np.searchsorted(_UNIT_HASHES, hashes), len(_UNIT_HASHES) - 1)
     hashes[_UNIT_HASHES[at] == hashes] = _UNIT
     hashes[_DIGIT[first]] = _NUMBER
-    return starts, ends, hashes, np.arange(len(starts))
+    marks = np.concatenate(([0], np.cumsum(~WHITE[data])))
+    new = np.ones(len(starts), dtype=bool)
+    new[1:] = (hashes[1:] != _NAME) | (hashes[:-1] != _NAME) | (marks[starts[1:]] != marks[ends[:-1]])
+    row_first = np.searchsorted(starts, offsets)
+    new[row_first[row_first < len(starts)]] = True
+    word = np.flatnonzero(new)
+    return starts[word], ends[np.append(word[1:], len(starts))[: len(word)] - 1], hashes[word], word
 
 
 def _plain(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -148,7 +155,7 @@ def find_benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFr
     asked = questions.select("window", "words", F.col("id").alias("item"), F.col("slots").alias("asked")).distinct()
     kinds = lambda column: F.size(F.array_distinct(column))
     pairs = kinds(F.arrays_zip("slots", "asked"))
-    consistent = (pairs == kinds(F.col("slots"))) & (pairs == kinds(F.col("asked")))
+    consistent = pairs == kinds(F.col("asked"))
     telling = (2 * F.size("slots") <= F.col("words")) & (F.col("words") - F.size("slots") >= FIXED_WORDS)
     same = F.col("slots") == F.col("asked")
     return (hits.join(asked, ["window", "words"]).where(same | (telling & consistent))

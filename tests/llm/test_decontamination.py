@@ -37,6 +37,14 @@ def test_copies_in_another_letter_case(spark, make_docs):
     assert got[0, 0]["first_word"] == 40 and not any(r["changed"] for r in got.values())
 
 
+def test_values_that_become_equal_and_longer_names(spark, make_docs):
+    question = "Tom has 3 apples and eats 4 pears before lunch"
+    texts = [question.replace("3", "5").replace("4", "5"), question.replace("Tom", "Mary Ann"), "Eva likes green tea"]
+    benchmark = spark.createDataFrame([(0, question), (1, "Mary Jones likes green tea")], "item_id long, text string")
+    got = find_benchmark_leaks(spark, make_docs(texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in got) == [(0, 0, True), (1, 0, True), (2, 1, True)]
+
+
 def test_empty_tables(spark, make_docs):
     docs, benchmark = make_docs(["a b c d e f g"]), spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_benchmark_leaks(spark, docs.where("false"), benchmark).count() == 0
