@@ -1,6 +1,8 @@
 """Packs documents into training sequences next to lexically similar ones.
 
-Documents are dealt to shards of a bounded number of tokens.  Each shard holds
+Documents are dealt to shards of a bounded number of tokens by their content:
+a tree, fitted to sketches of a sample, halves the corpus again and again where
+its term weights vary most, so similar documents meet.  Each shard holds
 a BM25 inverted index over token ids, with document frequencies counted over
 the whole corpus.  The first unused document seeds a window; the index returns
 its unused neighbours, best first, which fill the window.  The one that no
@@ -24,6 +26,8 @@ from sheetwise.session import new_run_dir
 #: Tokens of one shard, on average.  A longer document only makes its shard larger.
 SHARD_TOKENS = 1 << 21
 WINDOW = 2048
+#: Numbers in a document's sketch, sampled documents for each shard, and sampled documents in all.
+SKETCH, SAMPLED, MOST_SAMPLED = 64, 64, 1 << 18
 #: The usual BM25 constants: saturation of term counts, weight of length.
 K1, B = 1.2, 0.75
 
@@ -37,14 +41,69 @@ def _term_counts(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
     return pair >> 32, pair & 0xFFFFFFFF, count
 
 
+def _term_weights(lists: list[np.ndarray], documents_with: np.ndarray, documents: int,
+                  mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, term, BM25 weight) of every distinct term of every token list."""
+    doc, term, count = _term_counts(lists)
+    length = np.array([len(x) for x in lists])
+    rarity = np.log1p((documents - documents_with + 0.5) / (documents_with + 0.5))
+    return doc, term, rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[doc] / max(mean_length, 1)))
+
+
+def _sketches(lists: list[np.ndarray], corpus: tuple[np.ndarray, int, float]) -> np.ndarray:
+    """Random projections of the documents' term weights: similar documents get similar rows of unit length."""
+    doc, term, weight = _term_weights(lists, *corpus)
+    signs = np.random.default_rng(0).integers(0, 2, (len(corpus[0]), SKETCH), np.int8) * np.float32(2) - 1
+    bounds, weight = np.searchsorted(doc, np.arange(len(lists) + 1)), weight.astype(np.float32)
+    rows = np.array([weight[a:b] @ signs[term[a:b]] for a, b in zip(bounds[:-1], bounds[1:])]).reshape(-1, SKETCH)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
+class ShardTree:
+    """Deals sketches to ``shards`` shards of about equal tokens; equal sketches that overfill one share several."""
+
+    def __init__(self, sketches: np.ndarray, tokens: np.ndarray, shards: int):
+        self._axes, self._bounds, self._next, self._shards = [], [], [], []
+        open_nodes = [(np.arange(len(sketches)), 0, shards, None)]
+        while open_nodes:
+            rows, first, count, parent = open_nodes.pop()
+            node = len(self._bounds)
+            if parent:
+                self._next[parent[0]][parent[1]] = node
+            self._axes.append(np.zeros(SKETCH))
+            self._bounds.append(0.0)
+            self._next.append([node, node])
+            self._shards.append((first, count))
+            if count == 1 or len(rows) < 2:
+                continue
+            axis = np.linalg.eigh(np.cov(sketches[rows].T))[1][:, -1]
+            levels, level = np.unique(np.round(sketches[rows] @ axis, 5), return_inverse=True)
+            if len(levels) == 1:
+                continue
+            share = np.cumsum(np.bincount(level, tokens[rows])) / tokens[rows].sum()
+            cut = int(np.abs(share[:-1] - count // 2 / count).argmin())
+            low = min(max(round(share[cut] * count), 1), count - 1)
+            self._axes[node], self._bounds[node] = axis, (levels[cut] + levels[cut + 1]) / 2
+            open_nodes += [(rows[level <= cut], first, low, (node, 0)), (rows[level > cut], first + low, count - low, (node, 1))]
+        self._axes, self._bounds, self._next, self._shards = (
+            np.array(x) for x in (self._axes, self._bounds, self._next, self._shards))
+
+    def __call__(self, sketches: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """The shard of each sketch; ``spread``, any numbers, picks one where several share a place."""
+        at = np.zeros(len(sketches), np.int64)
+        while True:
+            right = np.einsum("ij,ij->i", sketches, self._axes[at]) > self._bounds[at]
+            after = self._next[at, right.astype(np.int64)]
+            if (after == at).all():
+                return self._shards[at, 0] + spread % self._shards[at, 1]
+            at = after
+
+
 class Bm25Index:
     """Postings of one shard's documents; scores fall with ``documents_with``, a term's count over the corpus."""
 
     def __init__(self, lists: list[np.ndarray], documents_with: np.ndarray, documents: int, mean_length: float):
-        doc, term, count = _term_counts(lists)
-        length = np.array([len(x) for x in lists])
-        rarity = np.log1p((documents - documents_with + 0.5) / (documents_with + 0.5))
-        weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[doc] / max(mean_length, 1)))
+        doc, term, weight = _term_weights(lists, documents_with, documents, mean_length)
         order = np.argsort(term, kind="stable")
         self._doc, self._weight = doc[order], weight[order]
         self._first = np.searchsorted(term[order], np.arange(len(documents_with) + 1))
@@ -143,7 +202,26 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
 
     schema = pa.schema([(c.split()[0], pa.int64()) for c in PIECES.split(", ")] + [("ids", pa.binary())] * with_ids)
     shards = max(1, -(-total // SHARD_TOKENS))
-    shard = F.pmod(F.xxhash64("id", "ids"), F.lit(shards))
-    return (tokens.select(shard.alias("shard"), "id", "ids")
-            .repartition(shards, "shard").groupBy("shard")  # few bytes, much work: not to be coalesced
+    spread = F.xxhash64("id", "ids")
+    dealt = tokens.select(F.pmod(spread, F.lit(shards)).alias("shard"), "id", "ids")
+    if shards > 1:
+        lists_of = lambda column: [np.frombuffer(b.as_buffer(), kind) for b in column]
+
+        def sketch(batches):
+            for batch in batches:
+                rows = _sketches(lists_of(batch.column(0)), corpus.value)
+                yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float32())), batch.column(1)], ["sketch", "n_tokens"])
+
+        def deal(batches):
+            for batch in batches:
+                shard = tree.value(_sketches(lists_of(batch.column(2)), corpus.value), batch.column(0).to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(shard), *batch.columns[1:]], ["shard", "id", "ids"])
+
+        wanted = min(SAMPLED * shards, MOST_SAMPLED)
+        sample = (tokens.where(F.pmod(spread, F.lit(documents)) < wanted).select("ids", F.col("n_tokens").cast("long"))
+                  .mapInArrow(sketch, "sketch array<float>, n_tokens long").toPandas())  # 256 bytes for each sampled document
+        sketches = np.array(sample["sketch"].tolist(), np.float32).reshape(-1, SKETCH)
+        tree = spark.sparkContext.broadcast(ShardTree(sketches, sample["n_tokens"].to_numpy(), shards))
+        dealt = tokens.select(spread.alias("spread"), "id", "ids").mapInArrow(deal, "shard long, id long, ids binary")
+    return (dealt.repartition(shards, "shard").groupBy("shard")  # few bytes, much work: not to be coalesced
             .applyInArrow(pack, PIECES + ", ids binary" * with_ids).withColumnRenamed("id", id_col))

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from sheetwise.llm import packing
 from sheetwise.llm.packing import pack_documents
 from sheetwise.llm.rans import FrequencyTable
 from sheetwise.llm.token_files import read_token_files, write_token_files
@@ -132,5 +133,23 @@ def test_packing_holds_every_token_once(spark, make_docs):
     assert mixed <= 2  # neighbours share the seed's words; full windows mix topics only where one runs out
 
 
+def test_similar_documents_meet_in_one_of_many_shards(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1 << 13)
+    rng = np.random.default_rng(4)
+    topics = [["".join(rng.choice(list("abcdefghijklmnoprstuvw"), 6)) for _ in range(30)] for _ in range(40)]
+    texts = [" ".join(rng.choice(topics[k % 40], 40)) for k in range(40 * 24)] + ["the same words again " * 10] * 900
+    encoded = Tokenizer.from_file(file("word_bpe_49k.json")).encode_batch(texts, add_special_tokens=False)
+    pieces = pack_documents(spark, make_docs(texts), file("word_bpe_49k.json"), end_id=1, window=512).collect()
+    assert sum(p["length"] for p in pieces) == sum(len(e.ids) + 1 for e in encoded)
+    shards, sequences = defaultdict(int), defaultdict(list)
+    for p in pieces:
+        shards[p["sequence_id"] >> 32] += p["length"]
+        if p["doc_id"] < 960:
+            sequences[p["sequence_id"]].append((p["doc_id"] % 40, p["length"]))
+    assert len(shards) > 10 and max(shards.values()) < 4 << 13
+    same = sum(max(sum(n for t, n in parts if t == topic) for topic, _ in parts) for parts in sequences.values())
+    assert same > 0.7 * sum(n for parts in sequences.values() for _, n in parts)
+
+
 def test_packing_of_an_empty_table(spark, make_docs):
     assert pack_documents(spark, make_docs(["a"]).where("false"), file("word_bpe_49k.json"), end_id=1).count() == 0
