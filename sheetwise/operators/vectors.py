@@ -199,7 +199,7 @@ def _nearest_cells(centers: np.ndarray, n: int):
     return run
 
 
-def assign_cells(vectors: DataFrame, cells: int = 64, seed: int = 7, polish_rounds: int = 20) -> tuple[DataFrame, np.ndarray]:
+def assign_cells(vectors: DataFrame, cells: int = 64, seed: int = 7) -> tuple[DataFrame, np.ndarray]:
     """Cluster ``id, vector`` rows into at most ``cells`` non-empty cells.
 
     Returns the rows with ``cell`` and the centroid matrix (cells x dim, on the
@@ -214,29 +214,21 @@ def assign_cells(vectors: DataFrame, cells: int = 64, seed: int = 7, polish_roun
     model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="features").fit(
         data.withColumn("features", array_to_vector("vector")))
     centers = np.array(model.clusterCenters(), dtype=np.float64)
-    assigned = None
-    for _ in range(polish_rounds):
+    assigned, moved = None, True
+    while moved:
         nearest = F.pandas_udf(_nearest_cells(centers, 1), "array<int>")
         current = data.withColumn("cell", nearest(F.col("vector"))[0]).persist()
         means = current.withColumn("features", array_to_vector("vector")).groupBy("cell").agg(
             Summarizer.mean(F.col("features")).alias("m"))
-        rows = means.collect()
-        new_centers = np.zeros_like(centers)
-        kept = np.zeros(len(centers), dtype=bool)
-        for r in rows:
-            new_centers[r["cell"]] = r["m"].toArray()
-            kept[r["cell"]] = True
-        moved = not np.allclose(new_centers[kept], centers[kept], rtol=0, atol=1e-9) or not kept.all()
+        rows = sorted(means.collect(), key=lambda r: r["cell"])
+        new_centers = np.array([r["m"].toArray() for r in rows])
+        # Every round that moves a row to a nearer centre lowers the summed distance, so this ends.
+        moved = len(rows) < len(centers) or not np.allclose(new_centers, centers, rtol=0, atol=1e-9)
         if assigned is not None:
             assigned.unpersist()
         assigned = current
-        if not moved:
-            break
-        centers = new_centers[kept]
-    index = {old: new for new, old in enumerate(np.flatnonzero(kept))} if not kept.all() else None
-    if index is not None:
-        remap = F.create_map(*[x for o, n in index.items() for x in (F.lit(int(o)), F.lit(int(n)))])
-        assigned = assigned.withColumn("cell", F.element_at(remap, F.col("cell")))
+        if moved:
+            centers = new_centers
     data.unpersist()
     return assigned.select("id", "vector", "cell"), centers
 

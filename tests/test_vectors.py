@@ -69,6 +69,17 @@ def test_probe_all_cells_equals_exact(spark):
     assert np.all(nearest[np.arange(len(mat)), cells] <= nearest.min(axis=1) + 1e-9)
 
 
+def test_cells_settle_however_long_it_takes(spark):
+    mat = np.random.default_rng(1).random((12000, 8)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(mat.tolist())], "id long, vector array<float>").coalesce(4)
+    assigned, centers = vec.assign_cells(vectors, cells=24)
+    cells = np.array([r["cell"] for r in assigned.select("cell", "id").orderBy("id").collect()])
+    distance = ((mat[:, None, :].astype(np.float64) - centers[None]) ** 2).sum(-1)
+    assert np.all(distance[np.arange(len(mat)), cells] <= distance.min(axis=1) + 1e-9)
+    for c in range(len(centers)):
+        assert np.allclose(mat[cells == c].mean(axis=0, dtype=np.float64), centers[c], rtol=0, atol=1e-8)
+
+
 def test_invalid_reasons(spark):
     df = spark.createDataFrame([(1, [0.0] * DIM), (2, None), (3, [0.0] * 3), (4, [float("nan")] + [0.0] * (DIM - 1))],
                                "id int, v array<float>")
