@@ -14,8 +14,11 @@ from sheetwise.llm.packing import pack_documents
 from sheetwise.llm.quality import THRESHOLD, score_quality
 from sheetwise.llm.repeated_text import remove_repeats
 from sheetwise.llm.secrets import KINDS, find_secrets
+from sheetwise.llm.simhash import find_similar_prints
+from sheetwise.llm.token_alignment import align_tokenizers
 from sheetwise.llm.token_files import read_token_files, write_token_files
 from sheetwise.llm.token_lengths import length_histogram
+from sheetwise.llm.whitening import whiten
 from sheetwise.session import new_run_dir
 
 
@@ -82,3 +85,23 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document loses when passages of 100 bytes that occur earlier in the corpus are removed."""
     return remove_repeats(spark, documents(spark, base_dir)).drop("kept")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored embeddings on their eight widest directions, each scaled to variance one.
+
+    A deviation beyond the range of a long is null here; the operator's own column holds it.
+    """
+    return whiten(spark, spark.read.parquet(f"{base_dir}/embeddings.parquet")).withColumn(
+        "deviation", F.expr("try_cast(deviation as long)"))
+
+
+def similar_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits, over any chain of links."""
+    return find_similar_prints(spark, documents(spark, base_dir))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document's tokens of two tokenizers correspond, measured by pairs counted over all documents."""
+    return align_tokenizers(spark, documents(spark, base_dir), tokenizer_file("byte_bpe_50k.json"),
+                            tokenizer_file("piece_bpe_32k.model"))
