@@ -1,15 +1,16 @@
 """Answering tables of questions: SQL attempts with repair, result context, review.
 
-Generated SQL is untrusted text.  ``check_query`` accepts a statement only if
-it parses and analyses as a single read-only query: it is wrapped as the body
-of a common table expression, which no DDL, DML or command can be.  File paths
-as tables are refused, and so are plans that call Java methods or run scripts.
-
-Only the Spark driver can submit SQL, so ``run_statements`` submits each
-distinct statement once as its own distributed query; the number of jobs
-follows the number of distinct statements, not the table size.  Each round of
-attempts is written out before the next round is derived from it, so a rerun
-never repeats a model call whose output was stored.
+Generated SQL is untrusted text.  ``check_query`` hands a statement to Spark only
+after a parser entry that knows nothing but queries has accepted it, so no DDL,
+DML or command is ever run.  A statement may read the temporary views of its
+session and nothing else: stored tables, file paths, Java methods and scripts
+are refused.
+
+Only the Spark driver can submit SQL, so each distinct statement is submitted
+once as its own distributed query; the number of jobs follows the number of
+distinct statements, not the table size.  The driver holds one page of statements
+at a time.  Each round of attempts is written out before the next round is
+derived from it, so a rerun never repeats a model call whose output was stored.
 """
 
 from __future__ import annotations
@@ -17,19 +18,30 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import batched
 
 import pandas as pd
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.functions.parsing import strip_ws
 from sheetwise.functions.sqltext import extract_fence
-from sheetwise.session import ship_package
+from sheetwise.session import new_run_dir, ship_package
 
 MAX_ATTEMPTS = 3
 PREVIEW_ROWS = 20
 CONCURRENT_STATEMENTS = 8
-# Plan nodes that run code from outside the query.
-_FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
+# Statements whose texts and results the driver holds at once.
+STATEMENTS_PER_PAGE = 500
+_RESULTS = "sql string, ok boolean, error string, result_rows long, columns array<string>"
+# Tables in a parsed plan, and names that are known only when the query is analysed.
+_RELATION = re.compile(r"'UnresolvedRelation \[(.*?)\], \[|(PlanWithUnresolvedIdentifier) ")
+_SCRIPT = re.compile(r"'?ScriptTransformation ")
+# Expressions that run code from outside the query, and the words without which a statement has none.
+_FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect)"')
+_FOREIGN_WORDS = re.compile(r"reflect|java_method", re.IGNORECASE)
 # The plan that Spark appends to an analysis error; its column numbers differ from run to run.
 _ERROR_PLAN = re.compile(r";\n['+:A-Z].*", re.DOTALL)
 _SETTINGS = {"spark.sql.ansi.doubleQuotedIdentifiers": "true", "spark.sql.runSQLOnFiles": "false"}
@@ -53,13 +65,29 @@ def _with_settings(spark: SparkSession, fn):
                 spark.conf.set(k, v)
 
 
+def _check_relations(spark: SparkSession, plan: str) -> None:
+    """Refuse every table that isn't a temporary view of the session; names of subqueries pass."""
+    views = spark._jsparkSession.sessionState().catalog()
+    for name, computed in set(_RELATION.findall(plan)):
+        if computed or ", " in name:
+            raise RejectedStatement("tables are named by one plain word")
+        if views.getTempView(name).isEmpty() and spark.catalog.tableExists(f"`{name.replace('`', '``')}`"):
+            raise RejectedStatement(f"table {name} is not open to queries")
+
+
 def _parse(spark: SparkSession, statement: str) -> DataFrame:
     if statement is None or not statement.strip():
         raise RejectedStatement("empty statement")
-    checked = spark.sql(f"WITH _checked AS (\n{statement}\n) SELECT * FROM _checked")
-    if _FOREIGN_CODE.search(checked._jdf.queryExecution().analyzed().toJSON()):
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(statement).toString()
+    except ParseException as exc:
+        raise RejectedStatement(f"not a single query: {exc}") from exc
+    _check_relations(spark, plan)
+    query = spark.sql(statement)
+    foreign = _FOREIGN_WORDS.search(statement) and _FOREIGN_CODE.search(query._jdf.queryExecution().analyzed().toJSON())
+    if foreign or _SCRIPT.search(plan):
         raise RejectedStatement("reflection and script transforms are not allowed")
-    return spark.sql(statement)
+    return query
 
 
 def check_query(spark: SparkSession, statement: str) -> DataFrame:
@@ -68,7 +96,7 @@ def check_query(spark: SparkSession, statement: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, statement: str) -> DataFrame:
-    """Run free SQL over the registered tables; queries only, identifiers may be double-quoted."""
+    """Run free SQL over the session's temporary views; queries only, identifiers may be double-quoted."""
     return check_query(spark, statement)
 
 
@@ -113,8 +141,30 @@ def run_statements(spark: SparkSession, statements: list[str], parallel: int = C
             return list(pool.map(lambda s: _run_one(tables, s), distinct))
 
     rows = _with_settings(tables, run_all)
-    return spark.createDataFrame(rows, "sql string, ok boolean, error string, result_rows long, "
-                                       "columns array<string>")
+    return spark.createDataFrame(rows, _RESULTS)
+
+
+def run_in_pages(spark: SparkSession, statements: DataFrame, out_dir: str, tables: SparkSession | None = None) -> DataFrame:
+    """``run_statements`` for the distinct values of a column, page by page; results go to ``out_dir``."""
+    texts = statements.toDF("sql").where("sql is not null").distinct()
+    spark.createDataFrame([], _RESULTS).write.mode("overwrite").parquet(out_dir)
+    for page in batched(texts.toLocalIterator(), STATEMENTS_PER_PAGE):
+        run_statements(spark, [row["sql"] for row in page], tables=tables).write.mode("append").parquet(out_dir)
+    spark.catalog.refreshByPath(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def attempt_round(spark: SparkSession, written: DataFrame, attempt: int, out_dir: str,
+                  tables: SparkSession | None = None) -> DataFrame:
+    """Run one round's statements (``question_id, sql``) and store what came of them below ``out_dir``."""
+    path = f"{out_dir}/round-{attempt}"
+    results = run_in_pages(spark, written.select("sql"), f"{out_dir}-results/round-{attempt}", tables)
+    written.join(results, "sql", "left").select(
+        "question_id", F.lit(attempt).cast("int").alias("attempt"), "sql", F.coalesce("ok", F.lit(False)).alias("ok"),
+        F.when(F.col("sql").isNull(), F.lit(f"no reply for attempt {attempt}")).otherwise(F.col("error")).alias("error"),
+        "result_rows", "columns").write.mode("overwrite").parquet(path)
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
 
 
 def sql_attempts(spark: SparkSession, questions: DataFrame, replies: DataFrame, out_dir: str,
@@ -131,20 +181,11 @@ def sql_attempts(spark: SparkSession, questions: DataFrame, replies: DataFrame,
     for attempt in range(1, max_attempts + 1):
         this = pending.join(replies.where(F.col("attempt") == attempt).select(
             "question_id", extract_fence("reply").alias("sql")), "question_id", "left")
-        statements = [r["sql"] for r in this.select("sql").where(F.col("sql").isNotNull()).distinct().collect()]
-        results = run_statements(spark, statements, tables=tables)
-        round_rows = this.join(results, "sql", "left").select(
-            "question_id", F.lit(attempt).cast("int").alias("attempt"), "sql",
-            F.coalesce("ok", F.lit(False)).alias("ok"),
-            F.when(F.col("sql").isNull(), F.lit(f"no reply for attempt {attempt}")).otherwise(F.col("error")).alias("error"),
-            "result_rows", "columns")
-        rounds.append(f"{out_dir}/round-{attempt}")
-        round_rows.write.mode("overwrite").parquet(rounds[-1])
-        spark.catalog.refreshByPath(rounds[-1])
-        pending = spark.read.parquet(rounds[-1]).where(~F.col("ok")).select("question_id")
+        rounds.append(attempt_round(spark, this, attempt, out_dir, tables))
+        pending = rounds[-1].where(~F.col("ok")).select("question_id")
         if pending.isEmpty():
             break
-    return spark.read.parquet(*rounds)
+    return reduce(DataFrame.unionByName, rounds)
 
 
 def final_attempts(attempts: DataFrame) -> DataFrame:
@@ -166,15 +207,18 @@ def result_context(spark: SparkSession, succeeded: DataFrame, preview_rows: int
     rows of any result reach the driver.
     """
     tables = tables or spark
-    stmts = succeeded.select("sql").distinct().collect()
-    previews = []
-    for r in stmts:
-        df = check_query(tables, r["sql"])
-        rows = _with_settings(tables, lambda: df.limit(preview_rows).collect())
-        lines = [" | ".join("NULL" if v is None else str(v) for v in row) for row in rows]
-        previews.append((r["sql"], "\n".join(lines)))
-    preview = spark.createDataFrame(previews, "sql string, preview string")
-    joined = succeeded.join(preview, "sql")
+    path = new_run_dir(spark, "result_previews")
+
+    def preview(statement: str) -> tuple[str, str]:
+        rows = _parse(tables, statement).limit(preview_rows).collect()
+        return statement, "\n".join(" | ".join("NULL" if v is None else str(v) for v in row) for row in rows)
+
+    spark.createDataFrame([], "sql string, preview string").write.parquet(path)
+    with ThreadPoolExecutor(max_workers=CONCURRENT_STATEMENTS) as pool:
+        for page in batched(succeeded.select("sql").distinct().toLocalIterator(), STATEMENTS_PER_PAGE):
+            previews = _with_settings(tables, lambda: list(pool.map(preview, [row["sql"] for row in page])))
+            spark.createDataFrame(previews, "sql string, preview string").write.mode("append").parquet(path)
+    joined = succeeded.join(spark.read.parquet(path), "sql")
     n = F.least(F.col("result_rows"), F.lit(preview_rows)).cast("int")
     text = F.concat_ws("\n", F.concat(F.lit("SQL: "), F.col("sql")),
                        F.concat(F.lit("Total rows: "), F.col("result_rows").cast("string")),
@@ -210,3 +254,20 @@ def call_model(df: DataFrame, prompt_col: str, model_factory: Callable[[], Calla
             yield pdf.assign(**{out_col: pd.Series(replies, index=pdf.index, dtype=object)})
 
     return df.mapInPandas(run, schema)
+
+
+def sql_prompts(asked: DataFrame, schema_text: str, failures: DataFrame | None = None) -> DataFrame:
+    """One prompt per question: schema text, the question, and the last failed statement with its error."""
+    prompts = asked.select("question_id", "question")
+    if failures is not None:
+        prompts = prompts.join(failures.select("question_id", F.col("sql").alias("failed_sql"), "error"),
+                               "question_id", "left")
+    else:
+        prompts = prompts.withColumn("failed_sql", F.lit(None).cast("string")).withColumn(
+            "error", F.lit(None).cast("string"))
+    retry = F.when(F.col("error").isNotNull(), F.concat(
+        F.lit("\n\nThe previous query failed.\nQuery: "), F.coalesce("failed_sql", F.lit("(none)")),
+        F.lit("\nError: "), F.col("error"), F.lit("\nWrite a corrected query."))).otherwise(F.lit(""))
+    text = F.concat(F.lit("You write Spark SQL for the tables below. Return one query in a ```sql block.\n\n"),
+                    F.lit(schema_text), F.lit("\n\nQuestion: "), strip_ws("question"), retry)
+    return prompts.select("question_id", text.alias("prompt"))

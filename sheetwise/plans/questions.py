@@ -19,8 +19,9 @@ from sheetwise.functions.sqltext import (
 from sheetwise.functions.vectors import has_width
 from sheetwise.operators import questions as qa
 from sheetwise.operators import vectors as vec
+from sheetwise.operators.live_answers import answer_live
 from sheetwise.plans.analytics import schema_context
-from sheetwise.plans.vectors import RETRIEVAL_K, context_from_hits
+from sheetwise.plans.vectors import RETRIEVAL_K, context_from_hits, retrieve_context
 from sheetwise.session import new_run_dir
 from sheetwise.sources.tables import keep_one_copy, read_table
 
@@ -212,23 +213,6 @@ def _schema_text(spark: SparkSession, base: str) -> DataFrame:
     return per_table.agg(F.array_join(F.sort_array(F.collect_list("text")), "\n\n").alias("schema_text"))
 
 
-def sql_prompts(asked: DataFrame, schema_text: str, failures: DataFrame | None = None) -> DataFrame:
-    """One prompt per question: schema text, the question, and the last failed statement with its error."""
-    prompts = asked.select("question_id", "question")
-    if failures is not None:
-        prompts = prompts.join(failures.select("question_id", F.col("sql").alias("failed_sql"), "error"),
-                               "question_id", "left")
-    else:
-        prompts = prompts.withColumn("failed_sql", F.lit(None).cast("string")).withColumn(
-            "error", F.lit(None).cast("string"))
-    retry = F.when(F.col("error").isNotNull(), F.concat(
-        F.lit("\n\nThe previous query failed.\nQuery: "), F.coalesce("failed_sql", F.lit("(none)")),
-        F.lit("\nError: "), F.col("error"), F.lit("\nWrite a corrected query."))).otherwise(F.lit(""))
-    text = F.concat(F.lit("You write Spark SQL for the tables below. Return one query in a ```sql block.\n\n"),
-                    F.lit(schema_text), F.lit("\n\nQuestion: "), strip_ws("question"), retry)
-    return prompts.select("question_id", text.alias("prompt"))
-
-
 def generate_sql(spark: SparkSession, base: str, model_factory=TemplateSqlModel) -> DataFrame:
     """SQL from the caller's model for every SQL-routed question.
 
@@ -240,7 +224,7 @@ def generate_sql(spark: SparkSession, base: str, model_factory=TemplateSqlModel)
     asked = _questions(spark, base).where(route("question") == "sql")
     first = _attempts_for_rounds(spark, base, asked, 1)
     failures = first.where(~F.col("ok") & F.col("sql").isNotNull()).select("question_id", "sql", "error")
-    prompts = sql_prompts(asked, schema_text, failures)
+    prompts = qa.sql_prompts(asked, schema_text, failures)
     replies = qa.call_model(prompts, "prompt", model_factory)
     return replies.select("question_id", "prompt", "reply", extract_fence("reply").alias("sql"))
 
@@ -269,6 +253,35 @@ def generate_answers(spark: SparkSession, base: str, model_factory=ContextEchoMo
     return qa.call_model(prompts, "prompt", model_factory).select("question_id", F.col("reply").alias("answer"))
 
 
+class OfflineModel:
+    """An offline stand-in for a model that writes SQL, answers from a context and reviews answers."""
+
+    def __call__(self, prompts: list[str]) -> list[str]:
+        write_sql, answer = TemplateSqlModel(), ContextEchoModel()
+
+        def reply(prompt: str) -> str:
+            if prompt.startswith("You write Spark SQL"):
+                return write_sql([prompt])[0]
+            if prompt.startswith("Is this answer good?"):
+                return "not in the context" if prompt.endswith("I could not find that in the data.") else "good"
+            return answer([prompt])[0]
+
+        return [reply(p) for p in prompts]
+
+
+def answer_questions_live(spark: SparkSession, base: str, model_factory=OfflineModel, store: str | None = None) -> DataFrame:
+    """Every question answered by the caller's model: from its own SQL, with retries, or from retrieved passages.
+
+    Pass a ``store`` folder to keep the model's replies: a later run with the
+    same folder asks it only what is new.
+    """
+    questions = _questions(spark, base).select("question_id", "question", route("question").alias("route"))
+    schema_text = _schema_text(spark, base).first()["schema_text"]
+    wanted = questions.where("route = 'vector'").select("question_id")
+    return answer_live(spark, questions, retrieve_context(spark, base).join(wanted, "question_id"), schema_text,
+                       model_factory, table_session(spark, base), store or new_run_dir(spark, "model_replies"))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _BLANK_SQL = "(question IS NULL OR trim(question, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '')"

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from sheetwise.functions.sqltext import extract_fence, extract_flatten, extract_leading_fence, first_keyword, route
 from sheetwise.operators import questions as qa
+from sheetwise.operators.live_answers import answer_live
 
 
 def test_router(spark):
@@ -140,3 +144,67 @@ def test_attempts_see_only_their_tables_and_can_be_rerun(spark, tmp_path):
         got = {(r["question_id"], r["attempt"]): (r["ok"], r["result_rows"]) for r in rows}
         assert len(rows) == 5 and got == {(1, 1): (False, None), (1, 2): (True, 5), (2, 1): (False, None),
                                           (2, 2): (False, None), (2, 3): (False, None)}
+
+
+def test_statements_never_write_and_read_only_views(spark, tmp_path):
+    spark.sql("CREATE TABLE IF NOT EXISTS guarded_rows (a INT) USING parquet")
+    spark.range(3).createOrReplaceTempView("open_rows")
+    folder = tmp_path / "written"
+    try:
+        before = spark.table("guarded_rows").count()
+        for bad in ["SELECT 1) INSERT INTO guarded_rows (a", "INSERT INTO guarded_rows SELECT 1",
+                    f"SELECT 1) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT (1",
+                    "FROM open_rows INSERT INTO guarded_rows SELECT 1", "SELECT * FROM guarded_rows",
+                    "SELECT * FROM default.guarded_rows", "SELECT id FROM open_rows WHERE id IN (SELECT a FROM guarded_rows)",
+                    "WITH x AS (SELECT a FROM guarded_rows) SELECT * FROM x", "SELECT * FROM IDENTIFIER('guarded_rows')",
+                    "SELECT * FROM guarded_rows, (WITH guarded_rows AS (SELECT 1) SELECT * FROM guarded_rows)"]:
+            with pytest.raises(qa.RejectedStatement):
+                qa.check_query(spark, bad)
+        assert spark.table("guarded_rows").count() == before and not folder.exists()
+        assert qa.check_query(spark, "WITH x AS (SELECT * FROM OPEN_rows) SELECT * FROM x JOIN open_rows USING (id)").count() == 3
+    finally:
+        spark.sql("DROP TABLE guarded_rows")
+
+
+def scripted_model(log):
+    """Made-up replies: the first statement for question 1 fails, and the first answer to question 3 is rejected."""
+    def reply(prompt):
+        if prompt.startswith("You write Spark SQL"):
+            if "never works" in prompt:
+                return "DROP TABLE numbers"
+            return "SELECT id FROM numbers" if "Error:" in prompt or "ready" in prompt else "```sql\nSELECT nothing FROM numbers\n```"
+        if prompt.startswith("Is this answer good?"):
+            return "wrong" if "Answer: passage" in prompt else "Good"
+        if "rejected: passage" in prompt:
+            return "better"
+        return "passage" if "old story" in prompt else "rows: " + prompt.split("Total rows: ")[1].split()[0]
+
+    def model(prompts):
+        with open(f"{log}/{uuid.uuid4().hex}", "w") as file:
+            json.dump(prompts, file)
+        return [reply(p) for p in prompts]
+
+    return lambda: model
+
+
+def test_live_answers_retry_review_and_never_ask_twice(spark, tmp_path):
+    tables, log = spark.newSession(), tmp_path / "log"
+    log.mkdir()
+    tables.range(5).createOrReplaceTempView("numbers")
+    questions = spark.createDataFrame(
+        [(1, "how many?", "sql"), (2, "ready, how many?", "sql"), (3, "who?", "vector"), (4, " ", "invalid"),
+         (5, "all that never works", "sql"), (6, "how many? ", "sql")], "question_id long, question string, route string")
+    retrieved = spark.createDataFrame([(3, "old story")], "question_id long, context string")
+    run = lambda: {r["question_id"]: tuple(r)[1:] for r in answer_live(
+        spark, questions, retrieved, "numbers(id)", scripted_model(str(log)), tables, str(tmp_path / "replies")).collect()}
+    got = run()
+    failed = got.pop(5)
+    assert failed[:5] == ("sql", 3, "DROP TABLE numbers", False, None) and failed[6] == 1 and "DROP" in failed[5]
+    assert got == {1: ("sql", 2, "SELECT id FROM numbers", True, 5, "rows: 5", 1),
+                   2: ("sql", 1, "SELECT id FROM numbers", True, 5, "rows: 5", 1),
+                   3: ("vector", None, None, None, None, "better", 2), 4: ("invalid",) + (None,) * 6,
+                   6: ("sql", 2, "SELECT id FROM numbers", True, 5, "rows: 5", 1)}
+    prompts = [p for f in log.iterdir() for p in json.loads(f.read_text())]
+    assert len(prompts) == len(set(prompts))
+    assert any("Query: SELECT nothing FROM numbers\nError: " in p and "UNRESOLVED_COLUMN" in p for p in prompts)
+    assert run()[1] == got[1] and len([p for f in log.iterdir() for p in json.loads(f.read_text())]) == len(prompts)
