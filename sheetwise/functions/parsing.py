@@ -51,14 +51,14 @@ def parse_money(c) -> Column:
     """Money text to double: ``$1,299.00`` is 1299.0 and ``($25.00)`` is -25.0.
 
     Currency signs, commas, ``%`` and white space are deleted (``45%`` is 45);
-    a value wrapped in parentheses is negated by prefixing a minus sign, so
-    ``(-5)`` becomes ``--5`` and fails.  Anything that is not a plain decimal
-    afterwards (``USD 12.50``, ``N/A``) is null.
+    a value wrapped in parentheses is negated, so ``(-5)`` is 5.  Anything that
+    is not a plain decimal afterwards (``USD 12.50``, ``N/A``) is null.
     """
     s = delete_number_noise(c)
     wrapped = s.startswith("(") & s.endswith(")") & (F.length(s) >= 2)
-    body = F.when(wrapped, F.concat(F.lit("-"), _inner(s))).otherwise(s)
-    return F.when(body.rlike(FLOAT_TEXT), body.try_cast("double"))
+    body = F.when(wrapped, _inner(s)).otherwise(s)
+    number = F.when(body.rlike(FLOAT_TEXT), body.try_cast("double"))
+    return F.when(wrapped, -number).otherwise(number)
 
 
 def _inner(s: Column) -> Column:

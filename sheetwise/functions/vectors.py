@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column
@@ -71,3 +73,27 @@ class HashingEmbedder:
             if norm > 0:
                 out[i] /= norm
         return out
+
+
+@lru_cache(maxsize=1 << 18)
+def _place(word: str, dim: int) -> int:
+    return int(hashlib.md5(word.encode()).hexdigest()[:8], 16) % dim
+
+
+class WordCountEmbedder:
+    """Counts of ASCII words and digits at hashed places, scaled to length 1; a text without any is all zeros.
+
+    An offline stand-in like ``HashingEmbedder``.  Its counts have no sign, so
+    texts that share a word are always nearer than texts that share none.
+    """
+
+    def __init__(self, dim: int = DIM):
+        self.dim = dim
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        out = np.zeros((len(texts), self.dim))
+        for i, text in enumerate(texts):
+            for word in re.findall("[A-Za-z0-9]+", text):
+                out[i, _place(word.lower(), self.dim)] += 1
+            out[i] /= np.linalg.norm(out[i]) or 1.0
+        return out

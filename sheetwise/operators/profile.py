@@ -102,7 +102,8 @@ def schema_context(df: DataFrame, table_name: str, order: list[Column], examples
     """Prompt text for one table: a ``Table:`` line, then one line per column.
 
     Each column line reads ``- COL (TYPE): e.g. V1, V2`` with the first
-    ``examples`` non-null values in storage order.  ``columns`` names the
+    ``examples`` non-null values in storage order; a column without any value
+    ends after its type.  ``columns`` names the
     data columns to describe (default: all but the storage-position columns).
     """
     spark = df.sparkSession
@@ -112,14 +113,14 @@ def schema_context(df: DataFrame, table_name: str, order: list[Column], examples
     fields = [by_name[c] for c in wanted]
     names = [f.name for f in fields]
     heads = spark.createDataFrame(
-        [(i + 1, f"- {quote_name(f.name)} ({type_name(f.dataType)}): e.g. ") for i, f in enumerate(fields)],
+        [(i + 1, f"- {quote_name(f.name)} ({type_name(f.dataType)})") for i, f in enumerate(fields)],
         "position int, head string")
     samples = (column_samples(df, names, order, examples)
                .groupBy("position")
                .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("s"))
                .select("position", F.array_join(F.transform("s", lambda x: x["value"]), ", ").alias("examples")))
     lines = heads.join(samples, "position", "left").select(
-        "position", F.concat(F.col("head"), F.coalesce("examples", F.lit(""))).alias("line"))
+        "position", F.concat(F.col("head"), F.coalesce(F.concat(F.lit(": e.g. "), "examples"), F.lit(""))).alias("line"))
     body = lines.agg(F.sort_array(F.collect_list(F.struct("position", "line"))).alias("ls"))
     return body.select(
         F.lit(table_name).alias("table_name"),

@@ -40,8 +40,8 @@ TILE_ENTRIES = 1 << 22
 
 
 def embed(df: DataFrame, text_col: str, model_factory: Callable[[], Callable] | None = None,
-          out_col: str = "embedding") -> DataFrame:
-    """Adds ``out_col`` (array<float>) from a text column with a caller-supplied model.
+          out_col: str = "embedding", element: str = "float") -> DataFrame:
+    """Adds ``out_col`` (an array of ``element``) from a text column with a caller-supplied model.
 
     ``model_factory`` is called once per task and returns a function from a
     list of texts to a 2-D array; the model sees Arrow batches, never single
@@ -50,12 +50,14 @@ def embed(df: DataFrame, text_col: str, model_factory: Callable[[], Callable] |
     ship_package(df.sparkSession)
     factory = model_factory or HashingEmbedder
 
-    @F.pandas_udf("array<float>")
+    number = np.float64 if element == "double" else np.float32
+
+    @F.pandas_udf(f"array<{element}>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = factory()
         for texts in batches:
             vectors = model([t if t is not None else "" for t in texts.tolist()])
-            yield pd.Series([np.asarray(v, dtype=np.float32) for v in vectors])
+            yield pd.Series([np.asarray(v, dtype=number) for v in vectors])
 
     return df.withColumn(out_col, run(F.col(text_col)))
 
@@ -81,14 +83,15 @@ MAX_BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
 
 
 def knn(queries: DataFrame, candidates: DataFrame, k: int, metric: str = L2, cells: int | None = None,
-        first_probe: int = 2, max_broadcast_bytes: int = MAX_BROADCAST_QUERY_BYTES) -> DataFrame:
+        first_probe: int = 2, max_broadcast_bytes: int = MAX_BROADCAST_QUERY_BYTES, digits: int | None = None) -> DataFrame:
     """Exact top ``k`` per query: ``query_id, rank, id, score``.
 
     ``queries`` has ``query_id`` and ``vector``; ``candidates`` has ``id`` and
     ``vector`` of one width (vectors holding NaN or infinity cannot be ranked
     and are left out).  For L2 the score is the squared distance, smallest
     first; for cosine it is the similarity, largest first (searched as L2
-    between unit vectors).  Ties go to the smaller id.
+    between unit vectors).  Ties go to the smaller id; with ``digits``, scores are
+    rounded to so many decimals first.
 
     When the queries' vectors fit in ``max_broadcast_bytes`` (counted, not
     assumed), they are broadcast once and every task scores its slice of
@@ -112,15 +115,21 @@ def knn(queries: DataFrame, candidates: DataFrame, k: int, metric: str = L2, cel
     if not size["n"] or c.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     if size["n"] * (size["d"] * 8 + 16) <= max_broadcast_bytes:
-        hits = _broadcast_search(q, c, k)
+        hits = _broadcast_search(q, c, k, digits)
     else:
-        hits = _cell_search(q, c, k, cells, first_probe)
+        hits = _cell_search(q, c, k, cells, first_probe, digits)
     if metric == COSINE:
         hits = hits.withColumn("score", 1.0 - F.col("score") / 2.0)
     return hits.select("query_id", F.col("rank").cast("int"), "id", "score")
 
 
-def _nearest(ids_q: np.ndarray, mat_q: np.ndarray, ids_c: np.ndarray, mat_c: np.ndarray, k: int) -> pd.DataFrame:
+def _unit(digits: int | None) -> float:
+    """How far apart two scores may be that are equal once rounded."""
+    return 0.0 if digits is None else 10.0 ** -digits
+
+
+def _nearest(ids_q: np.ndarray, mat_q: np.ndarray, ids_c: np.ndarray, mat_c: np.ndarray, k: int,
+             digits: int | None = None) -> pd.DataFrame:
     """The ``k`` nearest candidates of every query by exact squared distance, ties by smaller id.
 
     A matrix product gives rounded distances.  All candidates up to the k-th of
@@ -133,44 +142,46 @@ def _nearest(ids_q: np.ndarray, mat_q: np.ndarray, ids_c: np.ndarray, mat_c: np.
         norms_q = np.einsum("ij,ij->i", q, q)
         rounded = norms_q[:, None] + norms_c[None, :] - 2.0 * q @ mat_c.T
         last = min(k, len(ids_c)) - 1
-        error = 1e-12 * (norms_q + norms_c.max()) * max(1, mat_c.shape[1])
+        error = 1e-12 * (norms_q + norms_c.max()) * max(1, mat_c.shape[1]) + _unit(digits)
         rows, cols = np.nonzero(rounded <= (np.partition(rounded, last, axis=1)[:, last] + error)[:, None])
         diff = q[rows] - mat_c[cols]
+        exact = np.einsum("ij,ij->i", diff, diff)
         frame = pd.DataFrame({"query_id": ids_q[start + rows], "id": ids_c[cols],
-                              "score": np.einsum("ij,ij->i", diff, diff)})
+                              "score": exact if digits is None else np.round(exact, digits)})
         frames.append(frame.sort_values(["query_id", "score", "id"]).groupby("query_id", sort=False).head(k))
     return pd.concat(frames)
 
 
-def _local_top(ids_q: np.ndarray, mat_q: np.ndarray, k: int):
+def _local_top(ids_q: np.ndarray, mat_q: np.ndarray, k: int, digits: int | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty or len(ids_q) == 0:
                 continue
-            yield _nearest(ids_q, mat_q, batch["id"].to_numpy(dtype=np.int64), _stack(batch["vector"]), k)
+            yield _nearest(ids_q, mat_q, batch["id"].to_numpy(dtype=np.int64), _stack(batch["vector"]), k, digits)
     return run
 
 
-def _broadcast_search(q: DataFrame, c: DataFrame, k: int) -> DataFrame:
+def _broadcast_search(q: DataFrame, c: DataFrame, k: int, digits: int | None) -> DataFrame:
     """Queries of checked size travel to every task in the closure; one pass over the candidates."""
     rows = q.toPandas()
-    local = c.mapInPandas(_local_top(rows["query_id"].to_numpy(dtype=np.int64), _stack(rows["vector"]), k),
+    local = c.mapInPandas(_local_top(rows["query_id"].to_numpy(dtype=np.int64), _stack(rows["vector"]), k, digits),
                           "query_id long, id long, score double")
     return _top(local, k)
 
 
-def _cell_search(q: DataFrame, c: DataFrame, k: int, cells: int | None, first_probe: int) -> DataFrame:
+def _cell_search(q: DataFrame, c: DataFrame, k: int, cells: int | None, first_probe: int,
+                 digits: int | None) -> DataFrame:
     spark = q.sparkSession
     index = index_cells(c, cells)
-    first = _score(_nearest_pairs(q, index, first_probe), index, k)
+    first = _score(_nearest_pairs(q, index, first_probe), index, k, digits)
     run = new_run_dir(spark, "knn")
     first.write.mode("overwrite").parquet(f"{run}/first")
     first = spark.read.parquet(f"{run}/first")
     kth = _top(first, k).groupBy("query_id").agg(F.max("score").alias("kth"), F.count(F.lit(1)).alias("found"))
     bounded = q.join(kth, "query_id", "left").select(
         "query_id", "vector",
-        F.when(F.col("found") >= k, F.col("kth")).otherwise(F.lit(float("inf"))).alias("kth"))
-    second = _score(_bounded_pairs(bounded, index, first_probe), index, k)
+        F.when(F.col("found") >= k, F.col("kth") + _unit(digits)).otherwise(F.lit(float("inf"))).alias("kth"))
+    second = _score(_bounded_pairs(bounded, index, first_probe), index, k, digits)
     return _top(first.unionByName(second), k)
 
 
@@ -310,14 +321,14 @@ def index_cells(vectors: DataFrame, cells: int | None = None, seed: int = 7,
     return CellIndex(stored.select("id", "vector", "cell"), centers, radii, subs)
 
 
-def _block_top(k: int):
+def _block_top(k: int, digits: int | None):
     """Cogroup body: exact squared L2 of one block's queries against one block's vectors, local top-k."""
     def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or vectors.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
                 {"query_id": "int64", "id": "int64", "score": "float64"})
         return _nearest(queries["query_id"].to_numpy(dtype=np.int64), _stack(queries["qv"]),
-                        vectors["id"].to_numpy(dtype=np.int64), _stack(vectors["vector"]), k)
+                        vectors["id"].to_numpy(dtype=np.int64), _stack(vectors["vector"]), k, digits)
     return run
 
 
@@ -376,7 +387,7 @@ def _bounded_pairs(queries: DataFrame, index: CellIndex, skip: int) -> DataFrame
                           F.explode(pick(F.struct(F.col("vector"), F.col("kth")))).alias("cell"))
 
 
-def _score(pairs: DataFrame, index: CellIndex, k: int) -> DataFrame:
+def _score(pairs: DataFrame, index: CellIndex, k: int, digits: int | None = None) -> DataFrame:
     """Local top-k per query from (query, cell) pairs: ``query_id, id, score``.
 
     Each cell is split into its sub-blocks (a crowded cell becomes many
@@ -390,7 +401,7 @@ def _score(pairs: DataFrame, index: CellIndex, k: int) -> DataFrame:
     blocks = index.vectors.select("id", "vector", "cell").withColumn(
         "sub", F.pmod(F.xxhash64("id"), n_subs).cast("int"))
     return (keyed_pairs.groupBy("cell", "sub").cogroup(blocks.groupBy("cell", "sub"))
-            .applyInPandas(_block_top(k), "query_id long, id long, score double"))
+            .applyInPandas(_block_top(k, digits), "query_id long, id long, score double"))
 
 
 def cell_counts(cell_vectors: DataFrame) -> dict[int, int]:

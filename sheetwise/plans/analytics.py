@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from sheetwise.functions.parsing import (
     four_digit_year, integer_parse_failed, money_sum, parse_digits_integer, parse_money, strict_double, strip_ws,
 )
-from sheetwise.operators import profile, query
+from sheetwise.operators import profile, query, sketches
 from sheetwise.operators.clean import cleaning_report as build_report
 from sheetwise.operators.clean import detect_types as detect
+from sheetwise.session import new_run_dir
 from sheetwise.sources.tables import data_columns, keep_one_copy, read_in_stored_order, read_table, stored_order
 
 # ---------------------------------------------------------------- movies
@@ -453,15 +454,32 @@ def duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     return profile.duplicate_rows(read_table(spark, base, "order_lines"))
 
 
+def order_counts_cube(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Estimated orders and products per region, category and month, with every total.
+
+    Counts come from stored sketches, one per combination.  The last month's
+    arrivals are added to the store after the others, as they would be each month.
+    """
+    store = store or new_run_dir(spark, "order_counts_cube")
+    lines = read_table(spark, base, "order_lines")
+    levels = {"region": F.col("region"), "category": F.lower(strip_ws("category")),
+              "month": F.trunc("sold_at", "month")}
+    counted = {"orders": F.col("order_no"), "products": F.col("product_id")}
+    recent = F.col("loaded_at") >= F.lit(lines.agg(F.trunc(F.max("loaded_at"), "month")).first()[0])
+    for part in (~recent, recent):
+        sketches.add_to_store(lines.where(part), levels, counted, store)
+    return sketches.cube_counts(spark, list(levels), list(counted), store)
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
 def _money_sql(col: str) -> str:
     """DuckDB text of ``parse_money`` for one column."""
     s = f"regexp_replace({col}, '[$₹€£¥%,\\s]', '', 'g')"
-    body = f"(CASE WHEN {s} LIKE '(%)' THEN '-' || substr({s}, 2, length({s}) - 2) ELSE {s} END)"
+    body = f"(CASE WHEN {s} LIKE '(%)' THEN substr({s}, 2, length({s}) - 2) ELSE {s} END)"
     return (f"(CASE WHEN regexp_full_match({body}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?') "
-            f"THEN TRY_CAST({body} AS DOUBLE) END)")
+            f"THEN TRY_CAST({body} AS DOUBLE) * (CASE WHEN {s} LIKE '(%)' THEN -1 ELSE 1 END) END)")
 
 
 LINES_ONCE_SQL = "(SELECT DISTINCT * FROM order_lines)"
@@ -605,3 +623,11 @@ FROM (SELECT region, CAST(date_trunc('month', sold_at) AS DATE) AS month, count(
              sum({_money_sql('revenue')}) AS revenue
       FROM {LINES_ONCE_SQL} GROUP BY 1, 2)
 """
+
+ORDER_COUNTS_SQL = """
+SELECT grouping(region) = 0 AS by_region, grouping(category) = 0 AS by_category, grouping(month) = 0 AS by_month,
+       region, category, month, count(DISTINCT order_no) AS orders, count(DISTINCT product_id) AS products
+FROM (SELECT region, lower(trim(category)) AS category, CAST(date_trunc('month', sold_at) AS DATE) AS month, order_no, product_id
+      FROM order_lines)
+GROUP BY CUBE (region, category, month)
+"""

@@ -17,9 +17,11 @@ from sheetwise.functions.sqltext import (
     extract_fence, extract_flatten, extract_leading_fence, first_keyword, route,
 )
 from sheetwise.functions.vectors import has_width
+from sheetwise.operators import join_keys
 from sheetwise.operators import questions as qa
 from sheetwise.operators import vectors as vec
 from sheetwise.operators.live_answers import answer_live
+from sheetwise.operators.ordering import running_offsets
 from sheetwise.plans.analytics import schema_context
 from sheetwise.plans.vectors import RETRIEVAL_K, context_from_hits, retrieve_context
 from sheetwise.session import new_run_dir
@@ -76,6 +78,15 @@ def _attempts_for(spark: SparkSession, base: str, questions: DataFrame) -> DataF
     return qa.sql_attempts(spark, questions, _replies(spark, base, "sql"), out, tables=table_session(spark, base))
 
 
+def find_join_keys(spark: SparkSession, base: str) -> DataFrame:
+    """For each column, the key of another table that it most likely refers to, so that prompts can name join conditions."""
+    names = ["products", "order_lines", "questions", "model_replies", "customer", "supplier", "part", "orders", "lineitem",
+             "nation", "region"]
+    path = new_run_dir(spark, "find_join_keys")
+    join_keys.column_values({name: read_table(spark, base, name) for name in names}).write.parquet(path)
+    return join_keys.find_join_keys(spark.read.parquet(path))
+
+
 def sql_attempts(spark: SparkSession, base: str) -> DataFrame:
     """Every execution attempt of the SQL-routed questions, at most three each."""
     routed = _questions(spark, base).where(route("question") == "sql")
@@ -177,6 +188,31 @@ def run_sql(spark: SparkSession, base: str) -> DataFrame:
     """)
 
 
+def reuse_earlier_answers(spark: SparkSession, base: str) -> DataFrame:
+    """For every question the earliest one with the same wording, table hint and data, and that one's answer.
+
+    Upper and lower case and the amount of white space don't matter.  The data's
+    version is the number of files that had arrived when the question was asked:
+    uploads and questions are put in one order of time and counted along it.
+    """
+    arrivals = read_table(spark, base, "upload_history").select(
+        F.col("modified_at").alias("at"), F.lit(1).alias("upload"), F.col("upload_id").alias("id"))
+    questions = _questions(spark, base).where(route("question") != "invalid")
+    events = arrivals.unionByName(questions.select(F.col("asked_at").alias("at"), F.lit(0).alias("upload"), F.col("question_id").alias("id")))
+    versions = running_offsets(events, [F.col("at"), F.desc("upload"), F.col("id")], "upload").where("upload = 0").select(
+        F.col("id").alias("question_id"), F.col("offset").alias("data_version"))
+    wording = F.lower(F.regexp_replace(strip_ws("question"), r"(?U)\s+", " "))
+    asked = questions.join(versions, "question_id").select(
+        "question_id", "data_version", "asked_at", F.coalesce(F.concat(F.lit("="), "table_hint"), F.lit("")).alias("hint"),
+        F.sha2(wording, 256).alias("wording"))
+    same = ["hint", "data_version", "wording"]
+    first = asked.groupBy(*same).agg(F.min_by("question_id", F.struct("asked_at", "question_id")).alias("source_question_id"))
+    answers = review_answers(spark, base).select(F.col("question_id").alias("source_question_id"), F.col("final_answer").alias("answer"))
+    return asked.join(first, same).join(answers, "source_question_id", "left").select(
+        "question_id", "data_version", "source_question_id", (F.col("question_id") != F.col("source_question_id")).alias("reused"),
+        "answer")
+
+
 class TemplateSqlModel:
     """An offline stand-in for a language model that writes SQL.
 
@@ -298,6 +334,16 @@ SELECT question_id,
 FROM questions
 """
 
+REUSE_EARLIER_ANSWERS_SQL = f"""
+WITH q AS (SELECT question_id, table_hint, asked_at,
+                  (SELECT count(*) FROM upload_history u WHERE u.modified_at <= questions.asked_at) AS data_version,
+                  lower(trim(regexp_replace(question, '[\\s\\x0B\\x85\\p{{Z}}]+', ' ', 'g'))) AS wording
+           FROM questions WHERE NOT {_BLANK_SQL})
+SELECT question_id, data_version,
+       first_value(question_id) OVER (PARTITION BY table_hint, data_version, wording ORDER BY asked_at, question_id) AS source_question_id
+FROM q
+"""
+
 REVIEW_ANSWERS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM model_replies),
 a1 AS (SELECT question_id, arg_min(reply, reply_id) AS answer1 FROM r WHERE kind = 'answer' AND attempt = 1 GROUP BY 1),

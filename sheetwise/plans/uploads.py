@@ -106,15 +106,18 @@ def ingest_status(spark: SparkSession, base: str) -> DataFrame:
 def ingest_upload_folder(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load every current upload into one table per file and report each file's status.
 
-    Tables are written as one Parquet dataset partitioned by ``table_name``
-    (record rows with the header kept verbatim); ``open_table`` exposes one as
-    a DataFrame with named columns.  The status table is written beside it.
+    Tables are written as one Parquet dataset partitioned by ``table_name``:
+    a header row with ``row_index`` -1, so that files without data rows have a
+    table too, and the data rows with the header kept verbatim.  ``open_table``
+    exposes one as a DataFrame with named columns.  The status table is written
+    beside it.
     """
     status = ingest_status(spark, base)
     out = out or new_run_dir(spark, "ingest_upload_folder")
     status.write.mode("overwrite").parquet(f"{out}/status")
     written = spark.read.parquet(f"{out}/status")
-    loaded = written.where(F.col("status") == "loaded").select("upload_id", "table_name")
+    owners = written.where(F.col("status") == "loaded")
+    loaded = owners.select("upload_id", "table_name")
     uploads = _uploads(spark, base)
     csv_rec = csv_files.csv_records(
         current_of_type(uploads, "csv").join(loaded.select("upload_id"), "upload_id", "left_semi"),
@@ -122,11 +125,18 @@ def ingest_upload_folder(spark: SparkSession, base: str, out: str | None = None)
     xlsx_rec = workbook_rows(
         current_of_type(uploads, "xlsx").join(loaded.select("upload_id"), "upload_id", "left_semi"),
         first_only=True).where(F.col("row_index") >= 0).select("upload_id", "row_index", "header", "cells")
-    (csv_rec.unionByName(xlsx_rec).join(loaded, "upload_id")
+    headers = owners.select("upload_id", F.lit(-1).cast("long").alias("row_index"), "header",
+                            F.lit(None).cast("array<string>").alias("cells"))
+    (headers.unionByName(csv_rec).unionByName(xlsx_rec).join(loaded, "upload_id")
      .write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/tables"))
     return written.drop("header")
 
 
+def quoted(name: str) -> str:
+    """A table name in SQL text, whatever characters its file name had."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def open_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One ingested table with its header names as columns, values as text.
 
@@ -136,7 +146,7 @@ def open_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     header = records.select("header").first()
     if header is None:
         raise ValueError(f"no ingested table named {name}")
-    return records.select(*[F.col("cells")[i].alias(h) for i, h in enumerate(header["header"])])
+    return records.where("row_index >= 0").select(*[F.col("cells")[i].alias(h) for i, h in enumerate(header["header"])])
 
 
 def register_ingested_tables(spark: SparkSession, run_dir: str) -> list[str]:
@@ -148,7 +158,7 @@ def register_ingested_tables(spark: SparkSession, run_dir: str) -> list[str]:
     status = spark.read.parquet(f"{run_dir}/status").where(F.col("status") == "loaded")
     names = [r["table_name"] for r in status.select("table_name").distinct().collect()]
     for name in names:
-        open_table(spark, f"{run_dir}/tables", name).createOrReplaceTempView(f"`{name}`")
+        open_table(spark, f"{run_dir}/tables", name).createOrReplaceTempView(quoted(name))
     return names
 
 
@@ -197,22 +207,26 @@ def upload_quality_report(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- documents and records
 
 
-def _csv_records_with_paths(spark: SparkSession, base: str) -> DataFrame:
-    files = _current_csv(spark, base)
+def _records_with_paths(uploads: DataFrame) -> DataFrame:
+    files = current_of_type(uploads, "csv").where(F.col("size_bytes") > 0)
     records = csv_files.csv_records(files, csv_files.LOSSY)
     return records.join(files.select("upload_id", "path", "file_name"), "upload_id")
 
 
-def row_documents(spark: SparkSession, base: str) -> DataFrame:
-    """One text document per non-empty CSV row: ``column: value`` lines with its origin."""
-    recs = _csv_records_with_paths(spark, base).where(docs.has_value(F.col("cells")))
+def _row_documents(uploads: DataFrame) -> DataFrame:
+    recs = _records_with_paths(uploads).where(docs.has_value(F.col("cells")))
     return recs.select("upload_id", F.col("path").alias("source"), F.col("file_name").alias("filename"),
                        F.lit("csv").alias("file_type"), "row_index",
                        strip_ws(docs.row_document_text(F.col("header"), F.col("cells"))).alias("text"))
 
 
-def _sheet_document_rows(spark: SparkSession, base: str) -> DataFrame:
-    xlsx = _current_xlsx(spark, base)
+def row_documents(spark: SparkSession, base: str) -> DataFrame:
+    """One text document per non-empty CSV row: ``column: value`` lines with its origin."""
+    return _row_documents(_uploads(spark, base))
+
+
+def _sheet_documents(uploads: DataFrame) -> DataFrame:
+    xlsx = current_of_type(uploads, "xlsx")
     rows = workbook_rows(xlsx).where((F.col("row_index") >= 0) & docs.has_value(F.col("cells")))
     return rows.join(xlsx.select("upload_id", "path", "file_name"), "upload_id").select(
         "upload_id", "path", "file_name", "sheet_index", "sheet_name", "row_index",
@@ -222,15 +236,20 @@ def _sheet_document_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def sheet_documents(spark: SparkSession, base: str) -> DataFrame:
     """One document per non-empty row of every workbook sheet, opening with ``Sheet: name``."""
-    return _sheet_document_rows(spark, base).select(
+    return _sheet_documents(_uploads(spark, base)).select(
         "upload_id", "sheet_name", F.lit("excel").alias("file_type"), "row_index", "text")
 
 
 def corpus(spark: SparkSession, base: str) -> DataFrame:
-    """CSV row documents and sheet documents together, duplicates kept."""
-    csv_docs = row_documents(spark, base).select(
+    """CSV row documents and sheet documents of the upload folder together, duplicates kept."""
+    return documents_of(_uploads(spark, base))
+
+
+def documents_of(uploads: DataFrame) -> DataFrame:
+    """CSV row documents and sheet documents of the current versions among ``uploads``."""
+    csv_docs = _row_documents(uploads).select(
         "source", "filename", "file_type", F.lit(None).cast("string").alias("sheet_name"), "row_index", "text")
-    sheet_docs = _sheet_document_rows(spark, base).select(
+    sheet_docs = _sheet_documents(uploads).select(
         F.col("path").alias("source"), F.col("file_name").alias("filename"), F.lit("excel").alias("file_type"),
         "sheet_name", "row_index", "text")
     return csv_docs.unionByName(sheet_docs)
@@ -249,7 +268,7 @@ def _numbered_records(spark: SparkSession, base: str) -> DataFrame:
     and chunk packing reads the records three times, so materialising them
     decodes each file once and cuts the lineage.
     """
-    recs = _csv_records_with_paths(spark, base).select("upload_id", "file_name", "row_index", "header", "cells")
+    recs = _records_with_paths(_uploads(spark, base)).select("upload_id", "file_name", "row_index", "header", "cells")
     stored = new_run_dir(spark, "csv_records")
     recs.write.mode("overwrite").parquet(stored)
     recs = spark.read.parquet(stored)
@@ -338,8 +357,9 @@ def convert_boolean(spark: SparkSession, base: str) -> DataFrame:
 def clean_uploads_on_load(spark: SparkSession, base: str) -> DataFrame:
     """Type-clean every current CSV upload and report each conversion and fill.
 
-    The cleaned cells (typed value columns per cell, nulls filled) are written
-    partitioned by table name, and the report beside them.
+    Every loaded file's cleaned table is written with the chosen types, its nulls
+    filled, and registered for SQL under its table name; the report is written
+    beside the tables.
     """
     status = ingest_status(spark, base).where(
         F.col("status").isin("loaded", "replaced") & F.lower(F.col("path")).endswith(".csv"))
@@ -347,26 +367,42 @@ def clean_uploads_on_load(spark: SparkSession, base: str) -> DataFrame:
                                                                  "left_semi")
     out = new_run_dir(spark, "clean_uploads_on_load")
     records = csv_files.csv_records(files, csv_files.LOSSY)
-    # The cells feed the vote, the column checks and the conversion: decode once, store, reuse.
-    (csv_files.record_cells(records).select("upload_id", "row_index", "position", "column", "value")
-     .write.mode("overwrite").parquet(f"{out}/cells"))
-    cells = spark.read.parquet(f"{out}/cells")
-    decided = cleaner.detect_types(cells, ["upload_id"], ["row_index"])
-    report = cleaner.cleaning_report(decided, ["upload_id"])
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    typed = cells.join(decided.select("upload_id", "position", "detected"), ["upload_id", "position"])
-    conv = cleaner.convert_cell(F.col("detected"), F.col("value"))
-    (typed.select("upload_id", "row_index", "position", "column", "detected",
-                  F.when(F.col("detected") == "boolean", F.coalesce(conv["bool_value"], F.lit(False))).alias("bool_value"),
-                  F.when(F.col("detected") == "integer", F.coalesce(conv["long_value"], F.lit(0))).alias("long_value"),
-                  F.when(F.col("detected") == "float", F.coalesce(conv["double_value"], F.lit(0.0))).alias("double_value"),
-                  conv["string_value"].alias("string_value"))
-     .join(status.select("upload_id", "table_name"), "upload_id")
-     .write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/tables"))
+    # The records feed the vote, the column checks and the conversion: decode once, store, reuse.
+    records.select("upload_id", "row_index", "header", "cells").write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    cells = csv_files.record_cells(records)
+    cleaner.detect_types(cells, ["upload_id"], ["row_index"]).write.parquet(f"{out}/decided")
+    decided = spark.read.parquet(f"{out}/decided")
+    cleaner.cleaning_report(decided, ["upload_id"]).write.parquet(f"{out}/report")
+    chosen = decided.groupBy("upload_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "detected")))["detected"].alias("types"))
+    owners = status.where(F.col("status") == "loaded").select("upload_id", "table_name", F.col("header").alias("columns"))
+    untyped = F.transform("columns", lambda _: F.lit("string"))  # a file without data rows
+    owners.join(chosen, "upload_id", "left").withColumn("types", F.coalesce("types", untyped)).write.parquet(f"{out}/schemas")
+    schemas = spark.read.parquet(f"{out}/schemas")
+    (records.join(schemas, "upload_id")
+     .select("table_name", "row_index", F.zip_with("cells", "types", cleaner.typed_cell).alias("cells"))
+     .write.partitionBy("table_name").parquet(f"{out}/tables"))
+    register_cleaned_tables(spark, out)
     return spark.read.parquet(f"{out}/report").select(
         "upload_id", "seq", "column", "from_type", "to_type", "action")
 
 
+def register_cleaned_tables(spark: SparkSession, run_dir: str) -> list[str]:
+    """Expose every cleaned table of a run to SQL under its table name, with typed columns.
+
+    The loop runs over the files' column lists; each view is a pruned scan of its table's folder.
+    """
+    schema = spark.read.parquet(f"{run_dir}/schemas").select("table_name", "columns", "types").collect()
+    shape = f"row_index long, cells array<{cleaner.TYPED_CELL}>, table_name string"
+    tables = spark.read.schema(shape).parquet(f"{run_dir}/tables")
+    for name, columns, types in schema:
+        tables.where(F.col("table_name") == name).select(
+            *[F.col("cells")[k][cleaner.VALUE_FIELD[kind]].alias(column) for k, (column, kind) in enumerate(zip(columns, types))]
+        ).createOrReplaceTempView(quoted(name))
+    return [row["table_name"] for row in schema]
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 DISCOVER_FILES_SQL = """

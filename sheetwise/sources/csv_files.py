@@ -9,7 +9,7 @@ task decodes the bytes of its files and yields Arrow batches of record rows:
 arrays with built-in functions (``posexplode``, ``zip_with``, ``to_json``), so
 no later step regroups cells into rows.
 
-Three reading modes share the parser:
+Four reading modes share the parser:
 
 * ``strict``  the default reader: valid UTF-8 only (a byte-order mark is
   removed), a record longer than the header rejects the whole file, and the
@@ -17,7 +17,10 @@ Three reading modes share the parser:
 * ``ragged``  valid UTF-8 only; long records are cut to the header width,
   short ones padded with nulls; only an empty field is null;
 * ``lossy``   as ``ragged``, but invalid bytes decode to U+FFFD instead of
-  rejecting the file.
+  rejecting the file;
+* ``legacy``  files that are not valid UTF-8, as Latin-1, and no others; the
+  missing-value tokens become null.  Long records show more ``n_fields`` than
+  the header has, so that a caller can set them aside.
 
 Quoted fields may hold commas, doubled quotes and newlines; records end at
 LF or CRLF; blank lines are skipped.
@@ -29,6 +32,7 @@ import codecs
 import csv
 import io
 import itertools
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
@@ -40,7 +44,9 @@ from pyspark.sql import functions as F
 from sheetwise.functions.parsing import NA_TOKENS
 from sheetwise.session import ship_package
 
-STRICT, RAGGED, LOSSY = "strict", "ragged", "lossy"
+STRICT, RAGGED, LOSSY, LEGACY = "strict", "ragged", "lossy", "legacy"
+# The CSV reader ends records at every CR; this character, which no decoded file holds, stands in for lone ones.
+_LONE_CR, _HELD_CR = re.compile("\r(?!\n)"), "\udc0d"
 BOM = b"\xef\xbb\xbf"
 BATCH_ROWS = 4096
 
@@ -76,14 +82,14 @@ def is_valid_utf8(content: bytes) -> bool:
         return False
 
 
-def text_stream(content: bytes, lossy: bool) -> io.TextIOWrapper:
+def text_stream(content: bytes, lossy: bool, encoding: str = "utf-8-sig") -> io.TextIOWrapper:
     """The file as a stream of text: a byte-order mark is dropped, line endings are kept.
 
     With ``lossy`` each invalid byte sequence becomes U+FFFD and is counted;
     the text is decoded chunk by chunk, never held whole.
     """
     errors = "sheetwise_count_replace" if lossy else "strict"
-    return io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors=errors, newline="")
+    return io.TextIOWrapper(io.BytesIO(content), encoding=encoding, errors=errors, newline="\n")
 
 
 def header_names(raw: list[str]) -> list[str]:
@@ -106,10 +112,20 @@ def header_names(raw: list[str]) -> list[str]:
 
 
 def _records(stream) -> Iterator[list[str]]:
+    """Non-empty records; only LF and CRLF end one, a lone CR belongs to its cell."""
     csv.field_size_limit(sys.maxsize)  # a cell may be as long as its file
-    for rec in csv.reader(stream):
+    held = False
+
+    def lines() -> Iterator[str]:
+        nonlocal held
+        for line in stream:
+            kept = _LONE_CR.sub(_HELD_CR, line) if "\r" in line else line
+            held = held or kept != line
+            yield kept
+
+    for rec in csv.reader(lines()):
         if rec:
-            yield rec
+            yield [cell.replace(_HELD_CR, "\r") for cell in rec] if held else rec
 
 
 def parse_file(content: bytes, mode: str):
@@ -123,12 +139,16 @@ def parse_file(content: bytes, mode: str):
         yield "file", ("empty", None, 0, None, 0, 0)
         return
     valid = is_valid_utf8(content)
-    if not valid and mode != LOSSY:
+    if valid and mode == LEGACY:
+        yield "file", ("valid_utf8", "utf-8", 0, None, 0, 0)
+        return
+    if not valid and mode not in (LOSSY, LEGACY):
         yield "file", ("invalid_utf8", "invalid", 0, None, 0, 0)
         return
-    encoding = "utf-8" if valid else "utf-8-lossy"
+    encoding = "utf-8" if valid else "latin-1" if mode == LEGACY else "utf-8-lossy"
     _replacements[0] = 0
-    records = _records(text_stream(content, lossy=not valid))
+    legacy = mode == LEGACY
+    records = _records(text_stream(content, not valid and not legacy, "latin-1" if legacy else "utf-8-sig"))
     first = next(records, None)
     if first is None:
         yield "file", ("empty", encoding, _replacements[0], None, 0, 0)
@@ -147,7 +167,7 @@ def parse_file(content: bytes, mode: str):
         yield "file", ("ok", encoding, 0, header, rows, widest)
     else:
         yield "file", ("ok", encoding, None, header, None, None)
-    na = set(NA_TOKENS) if mode == STRICT else set()
+    na = set(NA_TOKENS) if mode in (STRICT, LEGACY) else set()
     for i, rec in enumerate(records):
         cells = [None if (v == "" or v in na) else v for v in rec[:width]]
         if len(cells) < width:

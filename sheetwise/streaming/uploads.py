@@ -49,7 +49,11 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: st
             F.col("row_index") >= 0).select("upload_id", "row_index", "header", "cells")
         paths = fresh.select("upload_id", _path_key(F.col("path")).alias("path_key"))
         if not paths.isEmpty():
-            (csv_rec.unionByName(xlsx_rec).join(paths, "upload_id")
+            # Every new version has a header row, so one without data rows replaces its path's table too.
+            spark.catalog.refreshByPath(log_dir)
+            headers = spark.read.parquet(log_dir).where(F.col("batch") == batch_id).select(
+                "upload_id", F.lit(-1).cast("long").alias("row_index"), "header", F.lit(None).cast("array<string>").alias("cells"))
+            (headers.unionByName(csv_rec).unionByName(xlsx_rec).join(paths, "upload_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("path_key").parquet(tables_dir))
     finally:

@@ -16,7 +16,7 @@ def _one_col(spark, values):
 def test_parse_money_cases(spark):
     cases = {
         "$1,299.00": 1299.0, "1299.00": 1299.0, "1,299": 1299.0, " $12.50 ": 12.5, "USD 12.50": None,
-        "($25.00)": -25.0, "(-5)": None, "45%": 45.0, "€30": 30.0, "1e3": 1000.0, ".5": 0.5,
+        "($25.00)": -25.0, "(-5)": 5.0, "45%": 45.0, "€30": 30.0, "1e3": 1000.0, ".5": 0.5,
         "N/A": None, "": None, "12.": 12.0, "-7": -7.0, " $3.00 ": 3.0, "--5": None,
     }
     df = _one_col(spark, list(cases) + [None]).select("v", parse_money("v").alias("p"))

@@ -21,7 +21,7 @@ def test_schema_context_quotes_awkward_names(spark):
         "Table: items",
         '- "Item Name" (string): e.g. Lamp, Desk',
         '- "Price (USD)" (double): e.g. 2.5, NaN',
-        "- empty (string): e.g. ",
+        "- empty (string)",
         "- qty (bigint): e.g. 1, 2",
     ]
 
