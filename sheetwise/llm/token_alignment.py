@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +30,12 @@ from sheetwise.llm.bytetext import ranges, row_sums
 from sheetwise.llm.hotkeys import join_groups
 from sheetwise.session import new_run_dir, ship_package
 
-#: Characters of text in one block; a longer text is a block of its own.
+#: Characters of text from which a block is full.
 BLOCK_CHARS = 8 << 20
+#: Characters of text aligned at once.
+SLICE_CHARS = 1 << 19
 #: Distinct pieces that a task remembers.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 150_000
 #: A pair of ids is one number: the first id times WIDTH plus the second.
 WIDTH = 1 << 24
 
@@ -46,6 +50,12 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def _counted(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, id and number of occurrences of each distinct id of each group, in order of the groups."""
+    both, count = np.unique(group * WIDTH + ids, return_counts=True)
+    return both // WIDTH, both % WIDTH, count
+
+
 class Aligner:
     """Encodes pieces with a byte-level file of tokenizers and a sentencepiece model, and aligns their tokens."""
 
@@ -58,59 +68,83 @@ class Aligner:
         self._b = SentencePieceProcessor(model_file=sentence_model)
         self._space = self._b.piece_to_id("▁")
         alphabet = byte_alphabet()
-        self._bytes_a = {i: bytes(alphabet[c] for c in token) for token, i in self._a.get_vocab(with_added_tokens=False).items()
-                         if all(c in alphabet for c in token)}
-        self._bytes_b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
-                         for i, p in ((i, self._b.id_to_piece(i)) for i in range(self._b.get_piece_size()))]
+        tokens = [self._a.id_to_token(i) for i in range(self._a.get_vocab_size())]
+        pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        self._bytes = (
+            [bytes(alphabet[c] for c in t) if set(t) <= alphabet.keys() else b"" for t in tokens],
+            [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        self._lengths = tuple(np.array(list(map(len, table)), np.int64) for table in self._bytes)
+        self._n_ids = max(len(tokens), len(pieces))
+        #: Every id as text, followed by each mark that can stand behind it.
+        self._texts = [f"{i}{mark}" for mark in ",|;\n" for i in range(self._n_ids)]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.names: list[str] = []
-        self._facts, self._pairs, self._times, self._sizes = [], [], [], []
+        self._facts, self._pairs, self._times, self._ends = array("q"), array("q"), array("q"), array("q", [0])
 
     def learn(self, pieces: list[str]) -> None:
         """Align pieces that aren't known yet; each starts with a space."""
-        encoded = self._a.encode_batch(pieces, add_special_tokens=False)
+        if not pieces:
+            return
+        a = [e.ids for e in self._a.encode_batch_fast(pieces, add_special_tokens=False)]
         # The model puts a space of its own before every input.
-        other = self._b.encode([p[1:] for p in pieces], num_threads=1)
-        for piece, a, b in zip(pieces, encoded, other):
-            self.known[piece] = len(self.names)
-            self._add(piece.encode(), a.ids, b or [self._space])
-
-    def _add(self, raw: bytes, a: list[int], b: list[int]) -> None:
-        parts_a, parts_b = [self._bytes_a.get(i, b"") for i in a], [self._bytes_b[i] for i in b]
-        groups, times = [], {}
-        whole = b"".join(parts_a) == raw == b"".join(parts_b)
-        i = j = ends_a = ends_b = 0
-        while whole and i < len(a):
-            first_a, first_b = i, j
-            ends_a, ends_b, i, j = ends_a + len(parts_a[i]), ends_b + len(parts_b[j]), i + 1, j + 1
-            while ends_a != ends_b:
-                if ends_a < ends_b:
-                    ends_a, i = ends_a + len(parts_a[i]), i + 1
-                else:
-                    ends_b, j = ends_b + len(parts_b[j]), j + 1
-            groups.append((a[first_a:i], b[first_b:j]))
-        for left, right in groups:
-            right_ids, right_counts = np.unique(right, return_counts=True)
-            for x, n in zip(*np.unique(left, return_counts=True)) if len(left) > 1 else [(left[0], 1)]:
-                for y, m in zip(right_ids.tolist(), right_counts.tolist()):
-                    pair = int(x) * WIDTH + y
-                    times[pair] = times.get(pair, 0) + int(n) * m
-        self.names.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-        self._facts.append((len(a), len(b), len(groups), sum(times.values())) if whole else (-1, 0, 0, 0))
-        self._pairs.extend(times)
-        self._times.extend(times.values())
-        self._sizes.append(len(times))
+        b = [ids or [self._space] for ids in self._b.encode([p[1:] for p in pieces], num_threads=1)]
+        joined = ["".join(pieces).encode(), *(b"".join(table[i] for ids in side for i in ids) for table, side in zip(self._bytes, (a, b)))]
+        broken = np.zeros(len(pieces), bool)
+        if not joined[0] == joined[1] == joined[2]:
+            back = lambda table, ids: b"".join(table[i] for i in ids)
+            broken[:] = [not p.encode() == back(self._bytes[0], x) == back(self._bytes[1], y) for p, x, y in zip(pieces, a, b)]
+        self.known.update(zip(pieces, range(len(self.names), len(self.names) + len(pieces))))
+        whole = np.flatnonzero(~broken)
+        names, facts = [""] * len(pieces), np.zeros((len(pieces), 4), np.int64)
+        facts[broken, 0] = -1
+        piece, pair, times = (self._aligned([a[k] for k in whole], [b[k] for k in whole], whole, names, facts)
+                              if len(whole) else (np.empty(0, np.int64),) * 3)
+        self.names.extend(names)
+        self._facts.frombytes(facts.tobytes())
+        self._ends.frombytes((len(self._pairs) + np.searchsorted(piece, np.arange(len(pieces)), side="right")).tobytes())
+        self._pairs.frombytes(pair.tobytes())
+        self._times.frombytes(times.tobytes())
+
+    def _aligned(self, a, b, whole, names, facts):
+        """Fill names and facts of the pieces ``whole``; returns piece, pair and links, ordered by piece."""
+        sizes = [np.array(list(map(len, side)), np.int64) for side in (a, b)]
+        ids = [np.fromiter((i for one in side for i in one), np.int64, int(n.sum())) for side, n in zip((a, b), sizes)]
+        ends = [np.cumsum(lengths[i]) for lengths, i in zip(self._lengths, ids)]
+        cuts = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(cuts, e) for e in ends]
+        piece = np.searchsorted(ends[0][np.cumsum(sizes[0]) - 1], cuts)
+
+        order = np.lexsort((np.repeat([0, 1], [len(i) for i in ids]), np.concatenate(group)))
+        side, of = (order >= len(ids[0])).astype(np.int64), np.concatenate(group)[order]
+        last = np.append(of[1:] != of[:-1], True)
+        mark = np.where(last, np.where(np.append(piece[of[1:]] != piece[of[:-1]], True), 3, 2), np.append(side[1:] != side[:-1], False))
+        text = "".join(map(self._texts.__getitem__, (mark * self._n_ids + np.concatenate(ids)[order]).tolist()))
+        for k, name in zip(whole.tolist(), text.split("\n")):
+            names[k] = name
+
+        (group_a, id_a, count_a), (group_b, id_b, count_b) = (_counted(g, i) for g, i in zip(group, ids))
+        first = np.searchsorted(group_b, np.arange(len(cuts) + 1))
+        width = np.diff(first)[group_a]
+        at = ranges(first[group_a], width)
+        links = np.repeat(count_a, width) * count_b[at]
+        found, pair = piece[np.repeat(group_a, width)], np.repeat(id_a, width) * WIDTH + id_b[at]
+        facts[whole] = np.column_stack((*sizes, np.bincount(piece, minlength=len(whole)),
+                                        np.bincount(found, links, len(whole)).astype(np.int64)))
+        order = np.lexsort((pair, found))
+        found, pair, links = found[order], pair[order], links[order]
+        new = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (pair[1:] != pair[:-1])))
+        return whole[found[new]], pair[new], np.add.reduceat(links, new)
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Facts of every known piece, its pairs and their link counts, and the bounds of each piece's pairs."""
-        return (np.array(self._facts, np.int64).reshape(-1, 4), np.array(self._pairs, np.int64),
-                np.array(self._times, np.int64), np.concatenate(([0], np.cumsum(self._sizes, dtype=np.int64))))
+        facts, pairs, times, bounds = (np.array(x, np.int64) for x in (self._facts, self._pairs, self._times, self._ends))
+        return facts.reshape(-1, 4), pairs, times, bounds
 
 
-def _align_block(aligner: Aligner, texts: list[str]) -> dict[str, pa.Array]:
+def _align_texts(aligner: Aligner, texts: list[str]) -> dict[str, pa.Array]:
     """Measures of every text and the distinct pairs that it links, with their number of links."""
     pieces = [_CUT.split(" " + t) if t else [] for t in texts]
     new = list({p for one in pieces for p in one if p not in aligner.known})
@@ -148,17 +182,17 @@ def _aligned(texts: DataFrame, byte_level: str, sentence_model: str) -> DataFram
     def align(batches):
         aligner, block, filled = Aligner(byte_level, sentence_model), TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            lengths = np.array([len(t) for t in batch.column(2).to_pylist()])
-            row = 0
+            ends, row = np.cumsum(pc.utf8_length(batch.column(2)).to_numpy(zero_copy_only=False), dtype=np.int64), 0
             while row < len(batch):
-                end = row + max(1, int(np.searchsorted(np.cumsum(lengths[row:]), BLOCK_CHARS - filled, side="right")))
+                before = int(ends[row - 1]) if row else 0
+                end = max(row + 1, int(np.searchsorted(ends, before + min(SLICE_CHARS, BLOCK_CHARS), side="right")))
                 part = batch.slice(row, end - row)
-                found = _align_block(aligner, part.column(2).to_pylist())
+                found = _align_texts(aligner, part.column(2).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(part), block)), part.column(0), part.column(1), *found.values()],
                     ["block", "key", "copies", *found])
-                filled, row = filled + int(lengths[row:end].sum()), end
-                if filled >= BLOCK_CHARS or row < len(batch):
+                filled, row = filled + int(ends[end - 1]) - before, end
+                if filled >= BLOCK_CHARS:
                     block, filled = block + 1, 0
 
     return texts.select("key", "copies", "text").mapInArrow(
