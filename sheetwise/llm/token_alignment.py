@@ -16,8 +16,10 @@ and every block gets the counts of its own pairs.  No task needs them all.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,9 @@ from sheetwise.session import new_run_dir, ship_package
 #: Characters of text from which a block is full.
 BLOCK_CHARS = 8 << 20
 #: Characters of text aligned at once.
-SLICE_CHARS = 1 << 19
+SLICE_CHARS = 1 << 18
 #: Distinct pieces that a task remembers.
-KNOWN_PIECES = 150_000
+KNOWN_PIECES = 100_000
 #: A pair of ids is one number: the first id times WIDTH plus the second.
 WIDTH = 1 << 24
 
@@ -63,6 +65,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
         self._a = Tokenizer.from_file(byte_level)
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_file=sentence_model)
@@ -144,6 +147,12 @@ class Aligner:
         return facts.reshape(-1, 4), pairs, times, bounds
 
 
+@lru_cache(maxsize=1)
+def worker_aligner(byte_level: str, sentence_model: str) -> Aligner:
+    """The aligner of this Python worker, which outlives a task."""
+    return Aligner(byte_level, sentence_model)
+
+
 def _align_texts(aligner: Aligner, texts: list[str]) -> dict[str, pa.Array]:
     """Measures of every text and the distinct pairs that it links, with their number of links."""
     pieces = [_CUT.split(" " + t) if t else [] for t in texts]
@@ -180,7 +189,7 @@ def _align_texts(aligner: Aligner, texts: list[str]) -> dict[str, pa.Array]:
 def _aligned(texts: DataFrame, byte_level: str, sentence_model: str) -> DataFrame:
     """One row per distinct text (key, copies, text): its block, measures, pairs and link counts."""
     def align(batches):
-        aligner, block, filled = Aligner(byte_level, sentence_model), TaskContext.get().partitionId() << 32, 0
+        aligner, block, filled = worker_aligner(byte_level, sentence_model), TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             ends, row = np.cumsum(pc.utf8_length(batch.column(2)).to_numpy(zero_copy_only=False), dtype=np.int64), 0
             while row < len(batch):
