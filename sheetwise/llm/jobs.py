@@ -73,7 +73,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     fixed = F.filter("secrets", lambda s: s["kind"] != KINDS[-1])
     return find_secrets(spark, documents(spark, base_dir)).select(
-        "doc_id", *map(count, KINDS), F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+        "doc_id", *map(count, KINDS[:-1]), F.sha2(joined(fixed), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"), count(KINDS[-1]))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ What is left at the end of a shard becomes sequences of powers of two.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwise.llm.bytetext import ranges
 from sheetwise.llm.tokens import id_type, token_table
 from sheetwise.session import new_run_dir
 
@@ -30,6 +31,10 @@ WINDOW = 2048
 SKETCH, SAMPLED, MOST_SAMPLED = 64, 64, 1 << 18
 #: The usual BM25 constants: saturation of term counts, weight of length.
 K1, B = 1.2, 0.75
+#: Postings are rebuilt when fewer than this part of their documents is unused.
+SHRINK = 0.9
+#: Neighbours that are sorted at first.
+NEAREST = 24
 
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -108,14 +113,28 @@ class Bm25Index:
         self._doc, self._weight = doc[order], weight[order]
         self._first = np.searchsorted(term[order], np.arange(len(documents_with) + 1))
         self._terms, self._bounds = term, np.searchsorted(doc, np.arange(len(lists) + 1))
-        self._size = len(lists)
+        self._size = self._held = len(lists)
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """All documents of the shard, the most similar to ``seed`` first, ties by position."""
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """The ``unused`` documents, the most similar to ``seed`` first, ties by position."""
+        if len(unused) < SHRINK * self._held:
+            self._keep(unused)
         terms = self._terms[self._bounds[seed]: self._bounds[seed + 1]]
-        at = ranges(self._first[terms], self._first[terms + 1] - self._first[terms])
-        scores = np.bincount(self._doc[at], self._weight[at], self._size)
-        return np.argsort(-scores, kind="stable")
+        lists = [slice(a, b) for a, b in zip(self._first[terms].tolist(), self._first[terms + 1].tolist())]
+        scores = np.bincount(np.concatenate([self._doc[x] for x in lists]),
+                             np.concatenate([self._weight[x] for x in lists]), self._size)[unused]
+        # Few neighbours fill a window, so the others are sorted only when they are asked for.
+        least = np.partition(scores, -NEAREST)[-NEAREST] if len(scores) > NEAREST else 0.0
+        for part in (np.flatnonzero(scores >= least), np.flatnonzero(scores < least)):
+            yield from unused[part[np.argsort(-scores[part], kind="stable")]].tolist()
+
+    def _keep(self, docs: np.ndarray) -> None:
+        """Drop all other documents from the postings, which changes no score of these."""
+        wanted = np.zeros(self._size, bool)
+        wanted[docs] = True
+        kept = wanted[self._doc]
+        self._first = np.concatenate(([0], np.cumsum(kept)))[self._first]
+        self._doc, self._weight, self._held = self._doc[kept], self._weight[kept], len(docs)
 
 
 def pack_shard(lists: list[np.ndarray], index: Bm25Index, window: int = WINDOW) -> list[list[tuple[int, int, int]]]:
@@ -127,7 +146,7 @@ def pack_shard(lists: list[np.ndarray], index: Bm25Index, window: int = WINDOW)
     for seed in range(len(lists)):
         while used[seed] < size[seed]:
             taken, room = [], window
-            for doc in (seed, *index.neighbours(seed)):
+            for doc in chain([seed], index.neighbours(seed, np.flatnonzero(used < size))):
                 length = min(room, size[doc] - used[doc])
                 if length > 0:
                     taken.append((int(doc), int(used[doc]), int(length)))

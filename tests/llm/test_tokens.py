@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -122,15 +123,41 @@ def test_packing_holds_every_token_once(spark, make_docs):
         assert [i for _, ids, _ in parts for i in ids] == want
         assert all(total == len(want) for *_, total in parts)
         assert [start for start, *_ in parts] == np.cumsum([0] + [len(ids) for _, ids, _ in parts])[:-1].tolist()
-    mixed = 0
     for parts in sequences.values():
         parts.sort()
         total = sum(length for _, length, _ in parts)
         assert [offset for offset, *_ in parts] == np.cumsum([0] + [length for _, length, _ in parts])[:-1].tolist()
         assert total <= 2048 and total & (total - 1) == 0
-        topics = {d % 2 for *_, d in parts if d >= len(TEXTS)}
-        mixed += total == 2048 and len(topics) > 1
-    assert mixed <= 2  # neighbours share the seed's words; full windows mix topics only where one runs out
+    left = {k: len(ids_of("word_bpe_49k.json", t)) + 1 for k, t in enumerate(texts)}
+    score = plain_bm25([ids_of("word_bpe_49k.json", t) + [1] for t in texts])
+    for k in left:
+        left[k] %= 2048
+    compared = 0
+    for _, parts in sorted(sequences.items()):
+        if len(parts) == 1 and parts[0][1] == 2048:
+            continue  # a window of one document's own tokens
+        if sum(length for _, length, _ in parts) < 2048:
+            break  # the shard's rest
+        seed = parts[0][2]
+        for _, length, doc in parts:
+            if doc != seed:
+                others = [score(seed, k) for k, n in left.items() if n and k != seed]
+                assert score(seed, doc) == pytest.approx(max(others))
+                compared += 1
+            left[doc] -= length
+    assert compared > 20
+
+
+def plain_bm25(lists):
+    """score(seed, doc): how well a document answers the seed's distinct tokens."""
+    holding = Counter(t for one in lists for t in set(one))
+    mean, counts = sum(map(len, lists)) / len(lists), [Counter(one) for one in lists]
+
+    def score(seed, doc):
+        norm = 1.2 * (0.25 + 0.75 * len(lists[doc]) / mean)
+        return sum(math.log(1 + (len(lists) - holding[t] + 0.5) / (holding[t] + 0.5)) * 2.2 * counts[doc][t] / (counts[doc][t] + norm)
+                   for t in counts[seed])
+    return score
 
 
 def test_similar_documents_meet_in_one_of_many_shards(spark, make_docs, monkeypatch):
