@@ -194,7 +194,7 @@ def _top(local: DataFrame, k: int) -> DataFrame:
 # ---------------------------------------------------------------- cell index
 
 
-def _nearest_cells(centers: np.ndarray, n: int):
+def nearest_cells(centers: np.ndarray, n: int):
     """A pandas UDF body: the ``n`` nearest centre indices of each vector, nearest first."""
     c_norms = np.einsum("ij,ij->i", centers, centers)
 
@@ -221,13 +221,13 @@ def assign_cells(vectors: DataFrame, cells: int = 64, seed: int = 7) -> tuple[Da
     spark = vectors.sparkSession
     ship_package(spark)
     data = vectors.select("id", "vector").persist()
-    k = _cluster_count(data, cells, data.count())
+    k = cluster_count(data, cells, data.count())
     model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="features").fit(
         data.withColumn("features", array_to_vector("vector")))
     centers = np.array(model.clusterCenters(), dtype=np.float64)
     assigned, moved = None, True
     while moved:
-        nearest = F.pandas_udf(_nearest_cells(centers, 1), "array<int>")
+        nearest = F.pandas_udf(nearest_cells(centers, 1), "array<int>")
         current = data.withColumn("cell", nearest(F.col("vector"))[0]).persist()
         means = current.withColumn("features", array_to_vector("vector")).groupBy("cell").agg(
             Summarizer.mean(F.col("features")).alias("m"))
@@ -248,7 +248,7 @@ MAX_BLOCK_VECTORS = 20_000
 INDEX_FIT_ROWS = 100_000
 
 
-def _cluster_count(data: DataFrame, wanted: int, n: int) -> int:
+def cluster_count(data: DataFrame, wanted: int, n: int) -> int:
     """``wanted`` clusters, capped by the rows and, for small inputs, by the distinct vectors.
 
     MLlib k-means needs at least as many distinct points as clusters; with
@@ -301,7 +301,7 @@ def index_cells(vectors: DataFrame, cells: int | None = None, seed: int = 7,
     n = data.count()
     if n == 0:
         raise ValueError("no vectors to index")
-    k = _cluster_count(data, min(cells or int(round(n ** 0.5)), 4096), n)
+    k = cluster_count(data, min(cells or int(round(n ** 0.5)), 4096), n)
     fit = data if n <= fit_rows else data.sample(fraction=fit_rows / n, seed=seed)
     model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="features").fit(
         fit.withColumn("features", array_to_vector("vector")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.functions.vectors import DIM, has_width, invalid_reason, is_valid_vector
+from sheetwise.operators import vector_store as store
 from sheetwise.operators import vectors as vec
 from sheetwise.session import job_dir, new_run_dir
 from sheetwise.sources.tables import read_table
@@ -175,18 +176,39 @@ def build_ann_index(spark: SparkSession, base: str) -> DataFrame:
                                              "centroid")
 
 
+def _index_home(spark: SparkSession, base: str) -> str:
+    """Where the index of a data folder's passages lives; another folder once the passages change."""
+    version = _passages(spark, base).agg(F.hex(F.bit_xor(F.xxhash64("passage_id", "embedding")))).first()[0]
+    return job_dir(spark, f"passage_index_{hashlib.md5(base.encode()).hexdigest()[:8]}_{version}")
+
+
 def ann_search(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate top three passages per question, probing the 16 nearest of 64 cells."""
-    assigned, centers = _cell_index(spark, base)
-    out = new_run_dir(spark, "ann_search")
-    assigned.write.mode("overwrite").partitionBy("cell").parquet(f"{out}/vectors")
-    stored = spark.read.parquet(f"{out}/vectors")
-    hits = vec.probe(_search_queries(spark, base), stored, centers, ANN_K, ANN_NPROBE)
+    """Approximate top three passages of every question from the stored index, which the first search makes."""
+    home = _index_home(spark, base)
+    if not store.index_exists(spark, home):
+        store.create_index(spark, _valid_vectors(spark, base), home, CELLS)
+    hits = store.search_index(spark, _search_queries(spark, base), home, ANN_K, ANN_NPROBE)
     texts = _passages(spark, base).select(F.col("passage_id").alias("id"), "text")
     return hits.join(texts, "id").select(F.col("query_id").alias("question_id"), "rank",
                                          F.col("id").alias("passage_id"), F.col("score").alias("distance"), "text")
 
 
+def grow_vector_index(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
+    """Index the passages up to the start of 2025, add the later ones to the stored index, and search it."""
+    home = home or new_run_dir(spark, "growing_index")
+    later = F.col("inserted_at") >= F.lit("2025-01-01").cast("timestamp_ntz")
+    passages = _passages(spark, base).where(is_valid_vector("embedding")).select(
+        F.col("passage_id").alias("id"), F.col("embedding").alias("vector"), later.alias("later"))
+    store.create_index(spark, passages.where("not later").drop("later"), home, CELLS)
+    store.add_to_index(spark, passages.where("later").drop("later"), home)
+    questions = read_table(spark, base, "questions").where(is_valid_vector("embedding")).select(
+        F.col("question_id").alias("query_id"), F.col("embedding").alias("vector"))
+    hits = store.search_index(spark, questions, home, RETRIEVAL_K, ANN_NPROBE)
+    return hits.join(passages.select("id", "later"), "id").select(
+        F.col("query_id").alias("question_id"), "rank", F.col("id").alias("passage_id"), F.col("score").alias("distance"),
+        F.col("later").alias("added_later"))
+
+
 def ann_recall_report(spark: SparkSession, base: str) -> DataFrame:
     """Recall of the cell search against exact top-3 at several probe counts, with timings."""
     queries = _search_queries(spark, base).where(

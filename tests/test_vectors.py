@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sheetwise.functions.vectors import DIM, HashingEmbedder, invalid_reason
+from sheetwise.operators import vector_store
 from sheetwise.operators import vectors as vec
 
 
@@ -110,3 +111,25 @@ def test_equal_vectors_tie_by_id(spark):
             hits = ops.knn(queries, candidates, 7, metric, max_broadcast_bytes=limit).collect()
             for query in (1, 2):
                 assert [h["id"] for h in sorted(hits, key=lambda h: h["rank"]) if h["query_id"] == query] == list(range(7))
+
+
+def test_a_stored_index_grows_and_keeps_its_first_version(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((12, 16)) * 4
+    points = centres[rng.integers(0, 12, 900)] + rng.standard_normal((900, 16))
+    frame = lambda ids: spark.createDataFrame([(int(i), points[i].tolist()) for i in ids], "id long, vector array<float>")
+    home = str(tmp_path / "index")
+    vector_store.create_index(spark, frame(range(600)), home, cells=10)
+    assert vector_store.add_to_index(spark, frame(range(500, 900)), home) == 2
+    assert vector_store.add_to_index(spark, frame(range(900)), home) == 2
+    queries = frame(range(0, 900, 30)).withColumnRenamed("id", "query_id")
+    stored = points.astype(np.float32).astype(float)
+    for version, size in ((None, 900), (1, 600)):
+        hits = vector_store.search_index(spark, queries, home, 5, version=version).collect()
+        got = {(r["query_id"], r["rank"]): r["id"] for r in hits}
+        for q in range(0, 900, 30):
+            nearest = np.argsort(((stored[:size] - stored[q]) ** 2).sum(axis=1), kind="stable")[:5]
+            assert [got[q, k + 1] for k in range(5)] == nearest.tolist()
+    near = vector_store.search_index(spark, queries, home, 5, nprobe=4).select("query_id", "id").collect()
+    exact = {(r["query_id"], r["id"]) for r in vector_store.search_index(spark, queries, home, 5).collect()}
+    assert len(exact & {tuple(r) for r in near}) >= 0.9 * len(exact)
