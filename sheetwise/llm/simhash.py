@@ -72,14 +72,15 @@ def _bit_groups(bits: int) -> list[np.uint64]:
 def _members(nodes: DataFrame, bits: int) -> DataFrame:
     """(bucket, node, print, distances): every distinct fingerprint in each of its buckets, with its pivot row."""
     masks = _bit_groups(bits)
+    starts = mix64(np.arange(1, len(masks) + 1, dtype=np.uint64))
 
     def spread(batches):
         for batch in batches:
             prints = batch.column(1).to_numpy().view(np.uint64)
             table = np.bitwise_count(prints[:, None] ^ _REFERENCES).astype(np.uint8)
             rows = pa.array(list(map(bytes, table)), pa.binary())
-            for k, mask in enumerate(masks):
-                bucket = mix64((prints & mask) + np.uint64(k) * np.uint64(0xD6E8FEB86659FD93))
+            for start, mask in zip(starts, masks):
+                bucket = mix64((prints & mask) + start)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bucket.view(np.int64)), batch.column(0), batch.column(1), rows],
                     ["bucket", "node", "print", "distances"])
