@@ -10,16 +10,19 @@ from __future__ import annotations
 import hashlib
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwise.functions.vectors import DIM, has_width, invalid_reason, is_valid_vector
+from sheetwise.operators import keywords
 from sheetwise.operators import vector_store as store
 from sheetwise.operators import vectors as vec
 from sheetwise.session import job_dir, new_run_dir
 from sheetwise.sources.tables import read_table
 
 RETRIEVAL_K = 7
+#: Passages that each ranking of a hybrid search adds, and the offset that evens out their first ranks.
+FUSED_RANKS, FUSION_OFFSET = 100, 60
 CONTEXT_SEPARATOR = "\n\n---\n\n"
 CELLS = 64
 ANN_K = 3
@@ -137,6 +140,25 @@ def knn_cosine(spark: SparkSession, base: str) -> DataFrame:
                        "score")
 
 
+def hybrid_search(spark: SparkSession, base: str) -> DataFrame:
+    """The seven best passages of every question by meaning and by words together.
+
+    Vectors miss names and numbers, words miss paraphrases.  A passage gets
+    1 / (FUSION_OFFSET + rank) from each of the two rankings that holds it.
+    """
+    asked = read_table(spark, base, "questions").select(F.col("question_id").alias("query_id"), F.col("question").alias("text"))
+    texts = _passages(spark, base).select(F.col("passage_id").alias("id"), "text")
+    near = vec.knn(_search_queries(spark, base), _search_candidates(spark, base), FUSED_RANKS, vec.L2, digits=6)
+    both = near.select("query_id", "id", F.col("rank").alias("meaning_rank")).join(
+        keywords.search(asked, texts, FUSED_RANKS).select("query_id", "id", F.col("rank").alias("word_rank")),
+        ["query_id", "id"], "full")
+    part = lambda rank: F.coalesce(1.0 / (FUSION_OFFSET + F.col(rank)), F.lit(0.0))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    fused = both.withColumn("score", part("meaning_rank") + part("word_rank")).withColumn("rank", F.row_number().over(best))
+    return fused.where(F.col("rank") <= RETRIEVAL_K).select(
+        F.col("query_id").alias("question_id"), "rank", F.col("id").alias("passage_id"), "meaning_rank", "word_rank", "score")
+
+
 def retrieve_context(spark: SparkSession, base: str) -> DataFrame:
     """Per question, the texts of its seven nearest passages joined in rank order."""
     hits = knn_l2(spark, base)
@@ -276,6 +298,32 @@ FROM (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY distance, p
 WHERE rank <= {RETRIEVAL_K}
 """
 
+HYBRID_SEARCH_SQL = f"""
+WITH q AS (SELECT question_id, embedding::DOUBLE[] AS v FROM questions WHERE len(embedding) = {DIM}),
+     p AS (SELECT passage_id, embedding::DOUBLE[] AS v FROM passages WHERE len(embedding) = {DIM}),
+     near AS (SELECT question_id, passage_id, row_number() OVER (
+                PARTITION BY question_id ORDER BY round(pow(list_distance(q.v, p.v), 2), 6), passage_id) AS meaning_rank
+              FROM q, p QUALIFY meaning_rank <= {FUSED_RANKS}),
+     w AS (SELECT passage_id, regexp_extract_all(text, '[A-Za-z0-9]+') AS words FROM passages),
+     f AS (SELECT passage_id, lower(word) AS word, any_value(length) AS length, count(*) AS f
+           FROM (SELECT passage_id, len(words) AS length, unnest(words) AS word FROM w) GROUP BY 1, 2),
+     n AS (SELECT word, count(*) AS n FROM f GROUP BY 1),
+     size AS (SELECT count(*) AS total, avg(len(words)) AS mean FROM w),
+     asked AS (SELECT DISTINCT question_id, lower(unnest(regexp_extract_all(question, '[A-Za-z0-9]+'))) AS word FROM questions),
+     scored AS (SELECT question_id, passage_id, round(sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f
+                         / (f + 1.2 * (0.25 + 0.75 * length / mean))), 6) AS score
+                FROM asked JOIN f USING (word) JOIN n USING (word), size GROUP BY 1, 2),
+     worded AS (SELECT question_id, passage_id, row_number() OVER (
+                  PARTITION BY question_id ORDER BY score DESC, passage_id) AS word_rank
+                FROM scored QUALIFY word_rank <= {FUSED_RANKS}),
+     fused AS (SELECT question_id, passage_id, meaning_rank, word_rank,
+                      coalesce(1 / ({FUSION_OFFSET} + meaning_rank), 0) + coalesce(1 / ({FUSION_OFFSET} + word_rank), 0) AS score
+               FROM near FULL JOIN worded USING (question_id, passage_id))
+SELECT question_id, CAST(row_number() OVER (PARTITION BY question_id ORDER BY score DESC, passage_id) AS INTEGER) AS rank,
+       passage_id, CAST(meaning_rank AS INTEGER) AS meaning_rank, CAST(word_rank AS INTEGER) AS word_rank, score
+FROM fused QUALIFY rank <= {RETRIEVAL_K}
+"""
+
 KNN_COSINE_SQL = f"""
 WITH q AS (SELECT question_id, embedding::DOUBLE[] AS v FROM questions WHERE len(embedding) = {DIM}),
      p AS (SELECT passage_id, embedding::DOUBLE[] AS v FROM passages WHERE len(embedding) = {DIM}),

@@ -6,16 +6,17 @@ version with the latest time is the current one (ties: the larger id).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetwise.functions.parsing import na_to_null, parse_money, to_boolean
+from sheetwise.functions.parsing import money_sum, na_to_null, parse_money, to_boolean
 from sheetwise.operators.ingest import upload_facts
+from sheetwise.operators.timeline import OPEN_END, micros, totals_at
 from sheetwise.session import new_run_dir
 from sheetwise.sources import csv_files
 from sheetwise.sources.catalog import register_view
 from sheetwise.sources.tables import read_table
-from sheetwise.sources.uploads import current_of_type
+from sheetwise.sources.uploads import current_of_type, with_file_facts
 
 #: Columns that make an upload a sales sheet.
 SALES_COLUMNS = ["Order ID", "Product", "Category", "Unit Price", "Quantity", "Revenue", "Cost", "Date", "Paid"]
@@ -54,6 +55,30 @@ def merge_sales_sheets(spark: SparkSession, base: str, view: str = "sales_sheets
     return merged
 
 
+def sales_totals_when_asked(spark: SparkSession, base: str) -> DataFrame:
+    """What the sales sheets said when each question about sales was asked, to check answers given then.
+
+    A version of a file is valid from its upload to the next one of its path, which
+    may be no sales sheet any more.  Every version is decoded once.
+    """
+    history = _history(spark, base)
+    decoded = csv_files.csv_records(with_file_facts(history).where("file_type = 'csv'"), csv_files.LOSSY, headers=True)
+    path = new_run_dir(spark, "sales_totals_when_asked")
+    sales_rows(decoded).groupBy("upload_id").agg(
+        F.count_if(F.col("row_index") >= 0).alias("lines"), money_sum("revenue").alias("revenue")).write.parquet(path)
+
+    arrived = Window.partitionBy("path").orderBy("start", "upload_id")
+    valid = history.select("path", "upload_id", micros(F.col("modified_at")).alias("start")).withColumn(
+        "end", F.coalesce(F.lead("start").over(arrived), F.lit(OPEN_END)))
+    sheets = spark.read.parquet(path).join(valid, "upload_id").select(
+        "start", "end", F.lit(1).alias("sheets"), "lines", "revenue", F.struct("start", "upload_id").alias("newest"))
+    asked = read_table(spark, base, "questions").where("table_hint = 'order_lines'").select(
+        F.col("question_id").alias("id"), micros(F.col("asked_at")).alias("at"))
+    totals = totals_at(asked, sheets, {"sheets": F.sum, "lines": F.sum, "revenue": money_sum, "newest": F.max})
+    return totals.select(F.col("id").alias("question_id"), *(F.coalesce(n, F.lit(0)).alias(n) for n in ("sheets", "lines")),
+                         "revenue", F.col("newest.upload_id").alias("newest_upload_id"))
+
+
 def recover_legacy_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Cells of the current CSV files that aren't valid UTF-8, read as Latin-1 so that accents survive.
 

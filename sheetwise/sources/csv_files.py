@@ -180,7 +180,7 @@ def replacements_so_far() -> int:
     return _replacements[0]
 
 
-def _record_batches(batches: Iterator[pd.DataFrame], mode: str) -> Iterator[pd.DataFrame]:
+def _record_batches(batches: Iterator[pd.DataFrame], mode: str, headers: bool) -> Iterator[pd.DataFrame]:
     buf: dict[str, list] = {"upload_id": [], "row_index": [], "header": [], "cells": [], "n_fields": []}
     for batch in batches:
         for uid, content in zip(batch["upload_id"], batch["content"]):
@@ -188,7 +188,9 @@ def _record_batches(batches: Iterator[pd.DataFrame], mode: str) -> Iterator[pd.D
                 if item[0] != "record":
                     if item[1][0] != "ok":
                         break
-                    continue
+                    if not headers:
+                        continue
+                    item = "record", -1, item[1][3], [], len(item[1][3])
                 _, idx, header, cells, n = item
                 buf["upload_id"].append(int(uid))
                 buf["row_index"].append(idx)
@@ -219,14 +221,15 @@ def _file_batches(batches: Iterator[pd.DataFrame], mode: str) -> Iterator[pd.Dat
                                          "max_fields"])
 
 
-def csv_records(files: DataFrame, mode: str = LOSSY) -> DataFrame:
+def csv_records(files: DataFrame, mode: str = LOSSY, headers: bool = False) -> DataFrame:
     """Record rows of every file in ``files`` (``upload_id``, ``content``).
 
-    Files the mode rejects give no rows.
+    Files the mode rejects give no rows.  With ``headers`` each file also has a row
+    with ``row_index`` -1 and no cells, so that files without data rows are seen.
     """
     ship_package(files.sparkSession)
     return files.select("upload_id", "content").mapInPandas(
-        lambda it: _record_batches(it, mode), RECORD_SCHEMA)
+        lambda it: _record_batches(it, mode, headers), RECORD_SCHEMA)
 
 
 def csv_file_facts(files: DataFrame, mode: str = LOSSY) -> DataFrame:

@@ -31,6 +31,7 @@ PAIRS = [
     (a.late_lines_report, a.LATE_LINES_REPORT_SQL),
     (v.validate_collection_vectors, v.VALIDATE_COLLECTION_VECTORS_SQL),
     (v.collection_stats, v.COLLECTION_STATS_SQL), (v.knn_l2, v.KNN_L2_SQL), (v.knn_cosine, v.KNN_COSINE_SQL),
+    (v.hybrid_search, v.HYBRID_SEARCH_SQL),
     (q.route_questions, q.ROUTE_QUESTIONS_SQL), (q.review_answers, q.REVIEW_ANSWERS_SQL),
     (u.discover_files, u.DISCOVER_FILES_SQL), (v.duplicate_passages, v.DUPLICATE_PASSAGES_SQL),
 ]

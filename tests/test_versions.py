@@ -118,3 +118,28 @@ def test_cleaned_tables_are_typed_and_open_to_sql(spark, tmp_path):
     uploads.ingest_upload_folder(spark, str(tmp_path), out)
     assert set(uploads.register_ingested_tables(spark, out)) == {"pay_list_1", "only"}
     assert spark.table("only").columns == ["A", "B"] and spark.table("only").count() == 0
+
+
+def test_sales_totals_when_asked(spark, sf001):
+    files = duckdb.sql(f"SELECT path, modified_at, upload_id, content FROM '{sf001}/upload_history.parquet'").fetchall()
+    asked = duckdb.sql(f"""SELECT question_id, asked_at FROM '{sf001}/questions.parquet'
+                           WHERE table_hint = 'order_lines'""").fetchall()
+    sheets = {}
+    for path, _, upload_id, content in files:
+        rows = records(content.decode("utf-8-sig", "replace")) if path.lower().endswith(".csv") else []
+        if rows and set(versions.SALES_COLUMNS) <= set(rows[0]):
+            place = rows[0].index("Revenue")
+            amounts = [amount(row[place]) if place < len(row) else None for row in rows[1:]]
+            sheets[upload_id] = len(amounts), [a for a in amounts if a is not None]
+    want = {}
+    for question_id, asked_at in asked:
+        current = {}
+        for path, arrived, upload_id, _ in files:
+            if arrived <= asked_at:
+                current[path] = max(current.get(path, (arrived, upload_id)), (arrived, upload_id))
+        valid = sorted(version for version in current.values() if version[1] in sheets)
+        amounts = [a for _, upload_id in valid for a in sheets[upload_id][1]]
+        want[question_id] = (len(valid), sum(sheets[upload_id][0] for _, upload_id in valid),
+                             pytest.approx(sum(amounts)) if amounts else None, valid[-1][1] if valid else None)
+    got = {r[0]: tuple(r[1:]) for r in versions.sales_totals_when_asked(spark, sf001).collect()}
+    assert len(got) == len(asked) and got == want
