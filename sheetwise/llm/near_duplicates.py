@@ -13,14 +13,15 @@ comparisons as it has nodes.
 A member that its centre does not join can only be linked to others that differ
 from the centre in the same way.  So members are grouped again by centre and
 differing shingle, each group is compared with a centre of its own, and this
-repeats until no new comparison is left.
+repeats until no new comparison is left.  Members that are too far from all
+others of their group, by their distances from the centre, leave it first.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwise.llm.bitfilter import mark, maybe_in, slot_of, without_ids
@@ -91,26 +92,34 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.size("x").alias("size"), F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("differs"))
 
 
-def _next_pairs(compared: DataFrame, done: DataFrame, percent: int) -> DataFrame:
-    """Pairs not in ``done`` of nodes that differ from a common centre in the same shingle.
+def _next_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that may be linked, judged by how both differ from a common centre.
 
-    Linked nodes differ from each other in at most ``spare`` shingles.  So all but
-    ``spare`` of a node's differences are also those of the other one, and both
-    have one in common among their ``spare`` + 1 rarest.  The others are left out.
+    Linked nodes differ from each other in at most ``spare`` shingles.  A node's own
+    differences, which no other member of its centre has, are among them, and so is
+    the gap between both nodes' distances from the centre.  So a node that is
+    ``total`` away and has ``own`` differences of its own is linked only with nodes
+    at most ``spare`` + ``total`` - 2 * ``own`` away.  Both also have a difference in
+    common among their ``spare`` + 1 rarest.  Nodes that ``groups`` already joins need no
+    comparison, unless others share their difference.
     """
-    key = ["b", "way"]
-    ways = compared.select("a", "b", "linked", "size", F.size("differs").alias("total"), F.explode("differs").alias("way"))
-    common = ways.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    spare = F.floor((100 - percent) * F.first("size") / percent)
-    rarest = ways.join(common, key).groupBy("a", "b").agg(
-        F.first("linked").alias("linked"), F.sort_array(F.collect_list(F.struct("n", "way"))).alias("ways"),
-        (spare + 1 - F.first("total") + F.count(F.lit(1))).cast("int").alias("left")).where("left > 0")
-    ways = rarest.select("a", "b", "linked", F.explode(F.slice("ways", F.lit(1), F.col("left"))["way"]).alias("way"))
-    groups = ways.groupBy(*key).agg(F.min(F.struct(~F.col("linked"), "a")).alias("top"), F.count(F.lit(1)).alias("n"),
-                                    F.bool_and("linked").alias("settled")).where("n > 1 and not settled")
-    found = ways.join(groups, key).select("a", F.col("top.a").alias("b")).where("a <> b").distinct()
-    either = done.select("a", "b").union(done.select("b", "a"))
-    return found.join(either, ["a", "b"], "left_anti")
+    group = Window.partitionBy("b", "way")
+    spare = F.floor((100 - percent) * F.col("size") / percent).cast("int")
+    labelled = members.join(groups.withColumnRenamed("node", "a"), "a", "left")
+    ways = labelled.select(
+        "a", "b", "linked", F.coalesce("component", "a").alias("component"), spare.alias("spare"),
+        F.size("differs").alias("total"), F.explode("differs").alias("way"))
+    common = ways.withColumn("n", F.count(F.lit(1)).over(group)).where("n > 1")
+    facts = common.groupBy("a", "b", "linked", "component", "spare", "total").agg(
+        F.sort_array(F.collect_list(F.struct("n", "way"))).alias("ways")).withColumn("own", F.col("total") - F.size("ways"))
+    rarest = facts.where("own <= spare").select(
+        "a", "b", "linked", "component", "total", F.expr("spare + total - 2 * own").alias("reach"),
+        F.explode(F.slice("ways", F.lit(1), F.expr("spare + 1 - own"))["way"]).alias("way"))
+    near = rarest.select("*", F.min("total").over(group).alias("nearest"), F.max("reach").over(group).alias("widest")).where(
+        "total <= widest and reach >= nearest")
+    open_groups = near.select("a", F.min(F.struct(~F.col("linked"), "a")).over(group).alias("top"),
+                              (F.min("component").over(group) != F.max("component").over(group)).alias("open")).where("open")
+    return open_groups.select("a", F.col("top.a").alias("b")).where("a <> b").distinct()
 
 
 def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, text: str = "text",
@@ -160,10 +169,14 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PE
     while turn == 0 or pairs.limit(1).count():
         compared = stored(_compared(pairs, sets, percent), f"compared-{turn}")
         # All rounds' tables are read as one, so that plans don't grow with the rounds.
-        done, turn = spark.read.schema(pairs.schema).parquet(f"{home}/pairs-*"), turn + 1
-        pairs = stored(_next_pairs(compared, done, percent), f"pairs-{turn}")
-    links = spark.read.schema(compared.schema).parquet(f"{home}/compared-*").where("linked").select("a", "b")
-    groups = connected_components(spark, links)
+        done = spark.read.schema(pairs.schema).parquet(f"{home}/pairs-*")
+        # A centre with new members is looked at again with all its members, whenever they were compared.
+        members = spark.read.schema(compared.schema).parquet(f"{home}/compared-*").join(
+            pairs.select("b").distinct(), "b", "left_semi") if turn else compared
+        turn += 1
+        links = spark.read.schema(compared.schema).parquet(f"{home}/compared-*").where("linked").select("a", "b")
+        groups = connected_components(spark, links)
+        pairs = stored(_next_pairs(members, groups, percent).join(done, ["a", "b"], "left_anti"), f"pairs-{turn}")
 
     of_set = nodes.join(groups, "node", "left").select(
         *prints, F.coalesce("component", "node").alias("component"))
