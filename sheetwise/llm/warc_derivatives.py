@@ -2,9 +2,9 @@
 
 Each WARC response gives a ``metadata`` record, whose JSON holds the response's
 own WARC and HTTP headers, digests, title and links, and, for HTML and plain
-text, a ``conversion`` record with the readable text.  Both refer to the
-response; the conversion also names its metadata record.  Ids follow from the
-response's id, so a repeated task writes the same records.
+text, a ``conversion`` record with the readable text.  Both are linked by
+referring to the same response.  Ids follow from the response's id, so a
+repeated task writes the same records.
 """
 
 from __future__ import annotations
@@ -137,13 +137,13 @@ def _digest(data: bytes, like: str | None = None) -> str:
     return f"{label}:{made.hexdigest() if len(value) == 2 * made.digest_size else base64.b32encode(made.digest()).decode()}"
 
 
-def _record(kind: str, response: Response, content_type: str, block: bytes, more: list[tuple[str, str]]) -> tuple:
+def _record(kind: str, response: Response, content_type: str, block: bytes) -> tuple:
     source_id = response.header("WARC-Record-ID")
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source_id}')}>"
     uri, date = response.header("WARC-Target-URI"), response.header("WARC-Date")
     source_digest, digest = response.header("WARC-Payload-Digest"), _digest(block)
     headers = [("WARC-Type", kind), ("WARC-Record-ID", record_id), ("WARC-Refers-To", source_id), ("WARC-Target-URI", uri),
-               ("WARC-Date", date), ("WARC-Block-Digest", digest), *more, ("Content-Type", content_type),
+               ("WARC-Date", date), ("WARC-Block-Digest", digest), ("Content-Type", content_type),
                ("Content-Length", str(len(block)))]
     head = "WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers if v is not None) + "\r\n"
     matches = _digest(response.payload, source_digest).lower() == source_digest.lower() if source_digest else None
@@ -161,10 +161,10 @@ def derivatives(record: bytes | None) -> list[tuple]:
     facts = {"warc_headers": response.headers, "http_status": response.status, "http_headers": response.http_headers,
              "payload_bytes": len(response.payload), "payload_digest": _digest(response.payload)}
     block = json.dumps(facts | (page_facts(source) if is_html else {}), ensure_ascii=False).encode("utf-8", "replace")
-    made = [_record("metadata", response, "application/json", block, [])]
+    made = [_record("metadata", response, "application/json", block)]
     if source is not None:
         text = (readable_text(source) if is_html else source).encode("utf-8", "replace")
-        made.append(_record("conversion", response, "text/plain; charset=utf-8", text, [("WARC-Concurrent-To", made[0][1])]))
+        made.append(_record("conversion", response, "text/plain; charset=utf-8", text))
     return made
 
 

@@ -46,7 +46,7 @@ def test_derived_records(spark):
         assert row["block_digest"] == headers["WARC-Block-Digest"] == digest
         assert row["digest_matches"] == (k != 7)
         if kind == "conversion":
-            assert headers["WARC-Concurrent-To"] == got[k, "metadata"]["record_id"]
+            assert "WARC-Concurrent-To" not in headers and row["refers_to"] == got[k, "metadata"]["refers_to"]
     facts = json.loads(got[0, "metadata"]["text"])
     assert facts["title"] == "A & B" and facts["metas"] == [{"name": "author", "content": "me"}]
     assert facts["links"] == [{"element": "a", "url": "/x?a=1&b=2"}]
