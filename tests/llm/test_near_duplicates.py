@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from sheetwise.llm import near_duplicates
 from sheetwise.llm.components import connected_components
 from sheetwise.llm.near_duplicates import find_near_duplicates
 
@@ -59,6 +60,25 @@ def test_cut_and_extended_copies_are_one_group(spark, make_docs):
     assert got == {k: k // 3 * 3 for k in range(len(texts))}
 
 
+def test_buckets_searched_in_tiles_lose_no_link(spark, make_docs, monkeypatch):
+    words = [f"w{k}" for k in range(400)]
+    monkeypatch.setattr(near_duplicates, "TILE_NODES", 5)
+    texts = [" ".join(words[k:k + 200]) for k in range(0, 200, 8)]
+    got = {r["doc_id"]: r["component_id"] for r in find_near_duplicates(spark, make_docs(texts), percent=85).collect()}
+    assert got == dict.fromkeys(range(len(texts)), 0)
+
+
+def test_comparisons_of_many_variants_end_after_two_searches(spark, make_docs, monkeypatch):
+    rng, runs = random.Random(3), []
+    words = [f"w{k}" for k in range(150)]
+    texts = [edited(rng, words, rng.randrange(1, 7)) for _ in range(150)]
+    monkeypatch.setattr(near_duplicates, "connected_components",
+                        lambda *given: runs.append(1) or connected_components(*given))
+    got = {r["doc_id"]: r["component_id"] for r in find_near_duplicates(spark, make_docs(texts), percent=85).collect()}
+    assert got == components(range(len(texts)), [shingles(t) for t in texts])
+    assert len(runs) == 2
+
+
 def test_rows_without_an_id_and_empty_tables(spark, make_docs):
     docs = make_docs(["a b c d e f"] * 2 + ["x"], [None, 3, None])
     rows = {(r["doc_id"], r["component_id"], r["kept"]) for r in find_near_duplicates(spark, docs).collect()}
