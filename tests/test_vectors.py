@@ -54,6 +54,20 @@ def test_knn_matches_brute_force(spark):
     assert first == [10, 11]
 
 
+def test_many_queries_are_not_copied_to_cells(spark, monkeypatch, capsys):
+    docs, queries, cand, qdf = _frames(spark, n_queries=40)
+    monkeypatch.setattr(vec, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(vec, "TASK_CANDIDATES", 100)
+    for metric, k in (("l2", 7), ("cosine", 3), ("l2", 400)):
+        hits = vec.knn(qdf, cand, k, metric, max_broadcast_bytes=0)
+        hits.explain()
+        assert "explode" not in capsys.readouterr().out
+        got = {}
+        for r in hits.orderBy("query_id", "rank").collect():
+            got.setdefault(r["query_id"], []).append(r["id"])
+        assert got == {q: [i for i, _ in found] for q, found in _brute(docs, queries, k, metric).items()}
+
+
 def test_probe_all_cells_equals_exact(spark):
     docs, queries, cand, qdf = _frames(spark, n_docs=200)
     assigned, centers = vec.assign_cells(cand, cells=8)
