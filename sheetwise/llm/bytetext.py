@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once; the work arrays take about 40 times as much memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 #: ASCII white space.

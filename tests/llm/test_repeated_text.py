@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sheetwise.llm import interval_expansion
+from sheetwise.llm.bytetext import text_slices
 from sheetwise.llm.interval_expansion import shared_prefix_runs
-from sheetwise.llm.repeated_text import remove_repeats
+from sheetwise.llm.repeated_text import _segments, remove_repeats
 
 
 def brute_force(texts):
@@ -86,3 +89,15 @@ def test_interval_expansion_matches_sorted_suffixes(monkeypatch, read_through):
         for k in range(1, len(order)):
             a, b = data[order[k - 1]:][:least], data[order[k]:][:least]
             assert (run[k] == run[k - 1]) == (a == b and len(a) == least)
+
+
+def test_work_arrays_stay_small_beside_the_batch():
+    texts = pa.array([" ".join(str(n) for n in range(at, at + 300)) for at in range(0, 1_500_000, 300)])
+    tracemalloc.start()
+    try:
+        found = sum(len(_segments(data, offsets)[0]) for _, _, data, offsets in text_slices(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 100_000
+    assert peak < 100 << 20
