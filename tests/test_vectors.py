@@ -84,6 +84,27 @@ def test_probe_all_cells_equals_exact(spark):
     assert np.all(nearest[np.arange(len(mat)), cells] <= nearest.min(axis=1) + 1e-9)
 
 
+def test_probe_looks_into_near_cells_without_copying_queries_there(spark, monkeypatch, capsys):
+    docs, queries, cand, qdf = _frames(spark, n_queries=40)
+    monkeypatch.setattr(vec, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(vec, "TASK_CANDIDATES", 100)
+    centers = docs[:6]
+    cells = ((docs[:, None] - centers) ** 2).sum(-1).argmin(axis=1)
+    numbers = spark.createDataFrame([(i, int(c)) for i, c in enumerate(cells)], "id long, cell int")
+    hits = vec.probe(qdf, cand.join(numbers, "id").where("cell != 2"), centers, 5, nprobe=2)
+    hits.explain()
+    assert "explode" not in capsys.readouterr().out
+    got, want = {}, {}
+    for r in hits.orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["id"])
+    for number, q in enumerate(queries):
+        near = sorted(set(cells) - {2}, key=lambda c: ((centers[c] - q) ** 2).sum())[:2]
+        members = np.flatnonzero(np.isin(cells, near))
+        want[1000 + number] = sorted(members, key=lambda i: (((docs[i] - q) ** 2).sum(), i))[:5]
+    assert got == want
+    assert vec.probe(qdf.where("false"), cand.join(numbers, "id"), centers, 5, nprobe=2).isEmpty()
+
+
 def test_cells_settle_however_long_it_takes(spark):
     mat = np.random.default_rng(1).random((12000, 8)).astype(np.float32)
     vectors = spark.createDataFrame([(i, v) for i, v in enumerate(mat.tolist())], "id long, vector array<float>").coalesce(4)
