@@ -29,6 +29,8 @@ SHARD_TOKENS = 1 << 21
 WINDOW = 2048
 #: Numbers in a document's sketch, sampled documents for each shard, and sampled documents in all.
 SKETCH, SAMPLED, MOST_SAMPLED = 64, 64, 1 << 18
+#: Documents whose tokens are counted or sketched at once.
+PORTION = 2048
 #: The usual BM25 constants: saturation of term counts, weight of length.
 K1, B = 1.2, 0.75
 #: Postings are rebuilt when fewer than this part of their documents is unused.
@@ -39,11 +41,23 @@ NEAREST = 24
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, since the arrays over their tokens take many times their size."""
+    for batch in batches:
+        yield from (batch.slice(at, PORTION) for at in range(0, len(batch), PORTION))
+
+
 def _term_counts(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, term, count) of every distinct term of every token list."""
-    doc = np.repeat(np.arange(len(lists), dtype=np.int64), [len(x) for x in lists])
-    pair, count = np.unique((doc << 32) | np.concatenate([np.empty(0, np.int64), *lists]), return_counts=True)
-    return pair >> 32, pair & 0xFFFFFFFF, count
+    # Document and term are sorted as one number, which is half as wide where both fit in 32 bits.
+    narrow = len(lists) <= 1 << 16 and all(x.dtype == np.uint16 for x in lists)
+    kind, bits = (np.uint32, 16) if narrow else (np.int64, 32)
+    pair = np.repeat(np.arange(len(lists), dtype=kind) << kind(bits), [len(x) for x in lists])
+    pair |= np.concatenate([np.empty(0, kind), *lists], dtype=kind, casting="unsafe")
+    pair.sort()
+    first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[: len(pair)])
+    count, pair = np.diff(first, append=len(pair)), pair[first]
+    return (pair >> kind(bits)).astype(np.int64), (pair & kind((1 << bits) - 1)).astype(np.int64), count
 
 
 def _term_weights(lists: list[np.ndarray], documents_with: np.ndarray, documents: int,
@@ -191,7 +205,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
 
     def count(batches):
         found = np.zeros(1 << 8 * np.dtype(kind).itemsize if kind == "<u2" else 1, np.int64)
-        for batch in batches:
+        for batch in _portions(batches):
             term = _term_counts([np.frombuffer(b.as_buffer(), kind) for b in batch.column(0)])[1]
             more = np.bincount(term, minlength=len(found))
             more[: len(found)] += found
@@ -227,12 +241,12 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
         lists_of = lambda column: [np.frombuffer(b.as_buffer(), kind) for b in column]
 
         def sketch(batches):
-            for batch in batches:
+            for batch in _portions(batches):
                 rows = _sketches(lists_of(batch.column(0)), corpus.value)
                 yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float32())), batch.column(1)], ["sketch", "n_tokens"])
 
         def deal(batches):
-            for batch in batches:
+            for batch in _portions(batches):
                 shard = tree.value(_sketches(lists_of(batch.column(2)), corpus.value), batch.column(0).to_numpy())
                 yield pa.RecordBatch.from_arrays([pa.array(shard), *batch.columns[1:]], ["shard", "id", "ids"])
 

@@ -47,6 +47,9 @@ class TokenEncoder:
         steps = settings.get("normalizer") or {}
         kinds = {s["type"] for s in steps.get("normalizers", [steps]) if s}
         self._fold = "Lowercase" in kinds
+        # A special token parts the pieces of one input as if each were an input of its own.
+        self._between = next(((t["content"], t["id"]) for t in settings["added_tokens"] if t["special"] and not (
+            t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"])), None)
         self._odd = _WIDE_SPACES + [t["content"].encode() for t in settings["added_tokens"]]
         self._odd_lead = np.zeros(256, dtype=bool)
         self._odd_lead[[s[0] for s in self._odd]] = True
@@ -56,22 +59,29 @@ class TokenEncoder:
         self._known, self._slot = np.empty(0, np.uint64), np.empty(0, np.int64)
         self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
 
+    def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces and how many each has; no piece affects another."""
+        if self._between:
+            text, mark = self._between
+            ids = np.array(self._tokenizer.encode(text.join(pieces), add_special_tokens=False).ids, np.int32)
+            ends = np.append(np.flatnonzero(ids == mark), len(ids))
+            if len(ends) == len(pieces):  # else a piece holds the mark itself
+                return ids[ids != mark], np.diff(ends, prepend=-1) - 1
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter((i for one in found for i in one), np.int32), np.array(list(map(len, found)), np.int64)
+
     def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Encode pieces not seen before; they go in as one input each, so no piece affects another."""
+        """Encode pieces not seen before."""
         if len(self._known) + len(hashes) > CACHED_PIECES:
             self._forget()
         sizes = ends - starts
         offsets = np.concatenate(([0], np.cumsum(sizes)))
         pieces = pa.LargeStringArray.from_buffers(
             len(sizes), pa.py_buffer(offsets), pa.py_buffer(data[ranges(starts, sizes)])).to_pylist()
-        ids, counts = [], []
-        for at in range(0, len(pieces), 4096):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces[at: at + 4096], add_special_tokens=False)]
-            counts.extend(map(len, found))
-            ids.append(np.fromiter((i for one in found for i in one), np.int32))
+        ids, counts = zip(*(self._encoded(pieces[at: at + 1024]) for at in range(0, len(pieces), 1024)))
         slots = np.arange(len(sizes)) + len(self._bounds) - 1
         self._ids = np.concatenate([self._ids, *ids])
-        self._bounds = np.concatenate((self._bounds, self._bounds[-1] + np.cumsum(counts)))
+        self._bounds = np.concatenate((self._bounds, self._bounds[-1] + np.cumsum(np.concatenate(counts))))
         at = np.searchsorted(self._known, hashes)
         self._known, self._slot = np.insert(self._known, at, hashes), np.insert(self._slot, at, slots)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -54,6 +55,41 @@ def test_encoder_equals_whole_text_encoding(name):
     assert check_odd == [ids_of(name, t) for t in TEXTS]
 
 
+class CountedInputs:
+    """A tokenizer that counts its inputs."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.inputs = tokenizer, 0
+
+    def encode(self, text, **options):
+        self.inputs += 1
+        return self.tokenizer.encode(text, **options)
+
+    def encode_batch_fast(self, texts, **options):
+        self.inputs += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_share_an_input():
+    encoder = TokenEncoder(file("word_bpe_49k.json"))
+    encoder._tokenizer = CountedInputs(encoder._tokenizer)
+    text = " ".join(f"word{k}x" for k in range(5000))
+    [(_, ids, _)] = encoder.encode(pa.array([text]))
+    assert ids.tolist() == ids_of("word_bpe_49k.json", text)
+    assert encoder._tokenizer.inputs < 10
+
+
+def test_counting_terms_takes_little_memory():
+    lists = [np.random.default_rng(k).integers(0, 300, 1000).astype("<u2") for k in range(1000)]
+    tracemalloc.start()
+    doc, term, count = packing._term_counts(lists)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * 1_000_000  # bytes for each token
+    wide = packing._term_counts([x.astype("<u4") for x in lists])
+    assert all((a == b).all() for a, b in zip((doc, term, count), wide)) and count.sum() == 1_000_000
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(0, 60_000), max_size=3000), st.integers(1, 400))
 def test_coder_round_trip(few, times):
