@@ -37,7 +37,7 @@ BLOCK_CHARS = 8 << 20
 #: Characters of text aligned at once.
 SLICE_CHARS = 1 << 18
 #: Distinct pieces that a task remembers.
-KNOWN_PIECES = 100_000
+KNOWN_PIECES = 300_000
 #: A pair of ids is one number: the first id times WIDTH plus the second.
 WIDTH = 1 << 24
 
@@ -87,11 +87,32 @@ class Aligner:
         self.names: list[str] = []
         self._facts, self._pairs, self._times, self._ends = array("q"), array("q"), array("q"), array("q", [0])
 
+    def _byte_level_ids(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece; pieces that don't end in white space are encoded in one input and parted by their bytes.
+
+        Each starts with a space, which then follows other text, so none affects another.
+        """
+        joined = [k for k, p in enumerate(pieces) if not p[-1].isspace()]
+        found: list[list[int] | None] = [None] * len(pieces)
+        for at in range(0, len(joined), 1024):
+            part = joined[at: at + 1024]
+            ids = self._a.encode("".join([pieces[k] for k in part]), add_special_tokens=False).ids
+            ends, wanted = np.cumsum(self._lengths[0][ids]), np.cumsum([len(pieces[k].encode()) for k in part])
+            last = np.searchsorted(ends, wanted)
+            if ends[-1] == wanted[-1] and (ends[last] == wanted).all():
+                first = 0
+                for k, end in zip(part, (last + 1).tolist()):
+                    found[k], first = ids[first:end], end
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, one in zip(others, self._a.encode_batch_fast([pieces[k] for k in others], add_special_tokens=False)):
+            found[k] = one.ids
+        return found
+
     def learn(self, pieces: list[str]) -> None:
         """Align pieces that aren't known yet; each starts with a space."""
         if not pieces:
             return
-        a = [e.ids for e in self._a.encode_batch_fast(pieces, add_special_tokens=False)]
+        a = self._byte_level_ids(pieces)
         # The model puts a space of its own before every input.
         b = [ids or [self._space] for ids in self._b.encode([p[1:] for p in pieces], num_threads=1)]
         joined = ["".join(pieces).encode(), *(b"".join(table[i] for ids in side for i in ids) for table, side in zip(self._bytes, (a, b)))]

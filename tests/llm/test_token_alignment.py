@@ -71,3 +71,25 @@ def test_rows_without_an_id_and_empty_tables(spark, make_docs):
     rows = sorted((r["n_a"], r["count_sum"]) for r in align_tokenizers(spark, docs, *FILES).collect())
     assert rows == [(0, 0), (2, 4), (2, 4)]
     assert align_tokenizers(spark, docs.where("false"), *FILES).count() == 0
+
+
+def test_pieces_share_an_input_of_the_byte_level_tokenizer():
+    aligner = token_alignment.Aligner(*FILES)
+    pieces = [f" word{k}x" for k in range(3000)] + [" end\n", " <|endoftext|>", " \u3000b", "  "]
+    want = [aligner._a.encode(p, add_special_tokens=False).ids for p in pieces]
+
+    class Counted:
+        inputs = 0
+
+        def encode(self, text, tokenizer=aligner._a, **options):
+            self.inputs += 1
+            return tokenizer.encode(text, **options)
+
+        def encode_batch_fast(self, texts, tokenizer=aligner._a, **options):
+            self.inputs += len(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    aligner._a = counted = Counted()
+    aligner.learn(pieces)
+    assert counted.inputs < 10
+    assert aligner._facts[::4].tolist() == list(map(len, want))
