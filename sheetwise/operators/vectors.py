@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -74,14 +75,20 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series]) if len(series) else np.zeros((0, DIM))
 
 
-def _unit_vectors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for vectors in batches:
-        out = []
-        for v in vectors:
-            a = np.asarray(v, dtype=np.float64)
-            n = float(np.sqrt(a @ a))
-            out.append(a / n if n > 0 else None)
-        yield pd.Series(out, dtype=object)
+def _rows(vectors: pa.Array, number: type = np.float64) -> np.ndarray:
+    """Vectors of one width as the rows of a matrix."""
+    if not len(vectors):
+        return np.zeros((0, DIM), dtype=number)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(number, copy=False)
+
+
+def _unit_vectors(vectors: pa.Array) -> pa.Array:
+    """Vectors scaled to length 1; null for a vector of length 0."""
+    rows = _rows(vectors)
+    lengths = np.array([np.sqrt(v @ v) for v in rows])
+    units = rows / np.where(lengths > 0, lengths, 1.0).reshape(-1, 1)
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(units.ravel()), mask=pa.array(lengths == 0, pa.bool_()))
 
 
 MAX_BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
@@ -115,7 +122,7 @@ def knn(queries: DataFrame, candidates: DataFrame, k: int, metric: str = L2, cel
     q = queries.select("query_id", "vector").where(F.col("vector").isNotNull() & is_finite_array("vector"))
     c = candidates.select("id", "vector").where(F.col("vector").isNotNull() & is_finite_array("vector"))
     if metric == COSINE:
-        unit = F.pandas_udf(_unit_vectors, "array<double>")
+        unit = F.arrow_udf(_unit_vectors, "array<double>")
         q = q.select("query_id", unit("vector").alias("vector")).where(F.col("vector").isNotNull())
         c = c.select("id", unit("vector").alias("vector")).where(F.col("vector").isNotNull())
     size = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("d")).first()
@@ -139,42 +146,28 @@ def _unit(digits: int | None) -> float:
 
 def _nearest(ids_q: np.ndarray, mat_q: np.ndarray, ids_c: np.ndarray, mat_c: np.ndarray, k: int,
              digits: int | None = None) -> pd.DataFrame:
-    """The ``k`` nearest candidates of every query by exact squared distance, ties by smaller id.
-
-    A matrix product gives rounded distances.  All candidates up to the k-th of
-    them, plus its rounding error, are measured exactly, so no tie is lost.
-    """
-    norms_c, frames = np.einsum("ij,ij->i", mat_c, mat_c), []
-    tile = max(1, TILE_ENTRIES // len(ids_c))
-    for start in range(0, len(ids_q), tile):
-        q = mat_q[start:start + tile]
-        norms_q = np.einsum("ij,ij->i", q, q)
-        rounded = norms_q[:, None] + norms_c[None, :] - 2.0 * q @ mat_c.T
-        last = min(k, len(ids_c)) - 1
-        error = 1e-12 * (norms_q + norms_c.max()) * max(1, mat_c.shape[1]) + _unit(digits)
-        rows, cols = np.nonzero(rounded <= (np.partition(rounded, last, axis=1)[:, last] + error)[:, None])
-        diff = q[rows] - mat_c[cols]
-        exact = np.einsum("ij,ij->i", diff, diff)
-        frame = pd.DataFrame({"query_id": ids_q[start + rows], "id": ids_c[cols],
-                              "score": exact if digits is None else np.round(exact, digits)})
-        frames.append(frame.sort_values(["query_id", "score", "id"]).groupby("query_id", sort=False).head(k))
-    return pd.concat(frames)
+    """The ``k`` nearest candidates of every query by exact squared distance, ties by smaller id."""
+    nearest = _Nearest(ids_q, mat_q, k, digits)
+    nearest.add(ids_c, mat_c)
+    return nearest.rows()
 
 
 def _local_top(ids_q: np.ndarray, mat_q: np.ndarray, k: int, digits: int | None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = _Nearest(ids_q, mat_q, k, digits)
         for batch in batches:
-            if batch.empty or len(ids_q) == 0:
-                continue
-            yield _nearest(ids_q, mat_q, batch["id"].to_numpy(dtype=np.int64), _stack(batch["vector"]), k, digits)
+            for start in range(0, batch.num_rows, BLOCK_VECTORS):
+                part = batch.slice(start, BLOCK_VECTORS)
+                nearest.add(part["id"].to_numpy(), _rows(part["vector"]))
+        yield pa.RecordBatch.from_pandas(nearest.rows(), preserve_index=False)
     return run
 
 
 def _broadcast_search(q: DataFrame, c: DataFrame, k: int, digits: int | None) -> DataFrame:
     """Queries of checked size travel to every task in the closure; one pass over the candidates."""
     rows = q.toPandas()
-    local = c.mapInPandas(_local_top(rows["query_id"].to_numpy(dtype=np.int64), _stack(rows["vector"]), k, digits),
-                          "query_id long, id long, score double")
+    local = c.mapInArrow(_local_top(rows["query_id"].to_numpy(dtype=np.int64), _stack(rows["vector"]), k, digits),
+                         "query_id long, id long, score double")
     return _top(local, k)
 
 
@@ -186,33 +179,35 @@ def _number(vectors: DataFrame) -> type:
 def _blocks(vectors: DataFrame, name: str) -> DataFrame:
     """(id, vector) rows packed into blocks: a number, the ids, the matrix and, if rows have one, their ``cell`` as bytes."""
     number, celled = _number(vectors), "cell" in vectors.columns
+    names = [f"{name}_block", f"{name}_ids", f"{name}_vectors", f"{name}_cells"]
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first, ids, rows, cells = TaskContext.get().partitionId() << 32, [], [], []
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, parts, held = TaskContext.get().partitionId() << 32, [], 0
 
-        def block() -> pd.DataFrame:
-            return pd.DataFrame({f"{name}_block": [first], f"{name}_ids": [np.array(ids, dtype=np.int64).tobytes()],
-                                 f"{name}_vectors": [np.stack(rows).tobytes()],
-                                 f"{name}_cells": [np.array(cells, dtype=np.int32).tobytes()]})
+        def block() -> pa.RecordBatch:
+            ids = np.concatenate([part["id"].to_numpy() for part in parts])
+            rows = np.concatenate([_rows(part["vector"], number) for part in parts])
+            cells = np.concatenate([part["cell"].to_numpy() for part in parts]).astype(np.int32) if celled else b""
+            return pa.RecordBatch.from_arrays([pa.array([first]), *(pa.array([bytes(x)]) for x in (ids, rows, cells))], names)
 
         for batch in batches:
-            for row_id, vector, cell in zip(batch["id"], batch["vector"], batch["cell"] if celled else batch["id"]):
-                ids.append(row_id)
-                rows.append(np.asarray(vector, dtype=number))
-                if celled:
-                    cells.append(cell)
-                if len(ids) == BLOCK_VECTORS:
+            start = 0
+            while start < batch.num_rows:
+                parts.append(batch.slice(start, BLOCK_VECTORS - held))
+                start, held = start + len(parts[-1]), held + len(parts[-1])
+                if held == BLOCK_VECTORS:
                     yield block()
-                    first, ids, rows, cells = first + 1, [], [], []
-        if ids:
+                    first, parts, held = first + 1, [], 0
+        if held:
             yield block()
 
-    return vectors.mapInPandas(pack, f"{name}_block long, {name}_ids binary, {name}_vectors binary, {name}_cells binary")
+    return vectors.mapInArrow(pack, f"{name}_block long, {name}_ids binary, {name}_vectors binary, {name}_cells binary")
 
 
-def _matrix(ids: bytes, vectors: bytes, number: type) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(ids, dtype=np.int64)
-    return ids, np.frombuffer(vectors, dtype=number).reshape(len(ids), -1).astype(np.float64)
+def _matrix(ids: pa.Scalar, vectors: pa.Scalar, number: type) -> tuple[np.ndarray, np.ndarray]:
+    """Copies of a block's ids and vectors, so that the batch they came in can be freed."""
+    ids = np.frombuffer(ids.as_buffer(), dtype=np.int64).copy()
+    return ids, np.frombuffer(vectors.as_buffer(), dtype=number).reshape(len(ids), -1).astype(np.float64)
 
 
 class _Nearest:
@@ -279,29 +274,35 @@ def _block_search(q: DataFrame, c: DataFrame, k: int, digits: int | None,
     """
     number_q, number_c = _number(q), _number(c)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearest, looks = {}, {}
+
+        def meet(q_block, q_ids, q_vectors, c_ids, c_vectors, c_cells) -> None:
+            block = q_block.as_py()
+            if block not in nearest:
+                nearest[block] = _Nearest(*_matrix(q_ids, q_vectors, number_q), k, digits)
+                looks[block] = probed and probed(nearest[block].vectors)
+            ids, vectors = _matrix(c_ids, c_vectors, number_c)
+            if probed is None:
+                nearest[block].add(ids, vectors)
+                return
+            cells = np.frombuffer(c_cells.as_buffer(), dtype=np.int32)
+            for cell in np.unique(cells):
+                queries = np.flatnonzero((looks[block] == cell).any(axis=1))
+                if len(queries):
+                    nearest[block].add(ids[cells == cell], vectors[cells == cell], queries)
+
         for batch in batches:
-            for row in batch.itertuples():
-                if row.q_block not in nearest:
-                    nearest[row.q_block] = _Nearest(*_matrix(row.q_ids, row.q_vectors, number_q), k, digits)
-                    looks[row.q_block] = probed and probed(nearest[row.q_block].vectors)
-                ids, vectors = _matrix(row.c_ids, row.c_vectors, number_c)
-                if probed is None:
-                    nearest[row.q_block].add(ids, vectors)
-                    continue
-                cells = np.frombuffer(row.c_cells, dtype=np.int32)
-                for cell in np.unique(cells):
-                    queries = np.flatnonzero((looks[row.q_block] == cell).any(axis=1))
-                    if len(queries):
-                        nearest[row.q_block].add(ids[cells == cell], vectors[cells == cell], queries)
+            for row in range(batch.num_rows):
+                meet(*(batch[name][row] for name in ("q_block", "q_ids", "q_vectors", "c_ids", "c_vectors", "c_cells")))
+            del batch  # a batch holds several blocks: free it before the next one is read
         for block in nearest.values():
-            yield block.rows()
+            yield pa.RecordBatch.from_pandas(block.rows(), preserve_index=False)
 
     queries = _blocks(q.withColumnRenamed("query_id", "id"), "q").repartition(max(1, -(-q.count() // BLOCK_VECTORS)))
     candidates = _blocks(c, "c").repartition(max(1, -(-c.count() // TASK_CANDIDATES)))
     pairs = candidates.crossJoin(queries.hint("shuffle_replicate_nl"))
-    return _top(pairs.mapInPandas(search, "query_id long, id long, score double"), k)
+    return _top(pairs.mapInArrow(search, "query_id long, id long, score double"), k)
 
 
 def _cell_search(q: DataFrame, c: DataFrame, k: int, cells: int | None, first_probe: int,

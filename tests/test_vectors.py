@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -168,3 +170,14 @@ def test_a_stored_index_grows_and_keeps_its_first_version(spark, tmp_path):
     near = vector_store.search_index(spark, queries, home, 5, nprobe=4).select("query_id", "id").collect()
     exact = {(r["query_id"], r["id"]) for r in vector_store.search_index(spark, queries, home, 5).collect()}
     assert len(exact & {tuple(r) for r in near}) >= 0.9 * len(exact)
+
+
+def test_equal_distances_take_little_memory():
+    vectors = np.ones((600, DIM))
+    tracemalloc.start()
+    try:
+        found = vec._nearest(np.arange(600), vectors, np.arange(600), vectors, 3, digits=6)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+    assert found["id"].tolist() == [0, 1, 2] * 600 and not found["score"].any()
